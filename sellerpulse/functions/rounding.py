@@ -86,3 +86,30 @@ def double_half_even(value: Column, places: int) -> Column:
     """
     factor = float(10**places)
     return F.rint(value * factor) / factor
+
+
+# The same rounding written as DuckDB SQL text, for reference statements that
+# check the Spark results independently.
+
+
+def half_up_sql(num: str, den: str, places: int, scale: int = 1) -> str:
+    """DuckDB text of ``ratio_half_up``: null when ``den`` is 0."""
+    n = f"(CAST({num} AS HUGEINT) * {scale * 10**places})"
+    d = f"CAST({den} AS HUGEINT)"
+    units = f"(sign({n}) * ((2 * abs({n}) + {d}) // (2 * {d})))"
+    return f"(CASE WHEN {d} <> 0 THEN CAST({units} AS DOUBLE) / CAST({10**places} AS DOUBLE) END)"
+
+
+def half_even_sql(num: str, den: str, places: int, scale: int = 1) -> str:
+    """DuckDB text of ``ratio_half_even``: null when ``den`` is 0."""
+    n = f"(CAST({num} AS HUGEINT) * {scale * 10**places})"
+    d = f"CAST({den} AS HUGEINT)"
+    shifted = f"(2 * abs({n}) + {d})"
+    up = f"({shifted} // (2 * {d}))"
+    even = f"({up} - CASE WHEN {shifted} % (2 * {d}) = 0 AND {up} % 2 = 1 THEN 1 ELSE 0 END)"
+    return f"(CASE WHEN {d} <> 0 THEN CAST(sign({n}) * {even} AS DOUBLE) / CAST({10**places} AS DOUBLE) END)"
+
+
+def cents_sql(amount: str) -> str:
+    """DuckDB text of ``cents``."""
+    return f"CAST({amount} * 100 AS HUGEINT)"

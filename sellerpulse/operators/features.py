@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerpulse.functions import dates
+from sellerpulse.functions import dates, rounding
 from sellerpulse.operators.cleaning import distinct_orders, distinct_returns, normalised_reason
 
 DEFAULT_CUTOFF = dt.date(2024, 3, 31)
@@ -194,31 +194,38 @@ def feature_return_quality(
     )
 
 
+GAP_SCALE = 10**12
+
+
 def catalogue_activity(listings: DataFrame) -> DataFrame:
     """Per seller: listings, listings priced above the competitor, and the mean per-listing gap.
 
     A null competitor price is not above; a zero one is above. The gap mean
-    covers listings with a positive competitor price and is summed as a decimal,
-    so it does not depend on the order rows arrive in.
+    covers listings with a positive competitor price. Each listing's gap percent
+    is rounded to 12 decimals as an integer, so the sum is exact and the mean does
+    not depend on the order rows arrive in.
     """
     listed, comp = F.col("listed_price"), F.col("competitor_price")
-    gap = F.when(
-        comp > 0,
-        ((listed - comp) * 100).cast("decimal(16,2)") / comp.cast("decimal(12,2)"),
-    )
+    lc, cc = rounding.cents(listed), rounding.cents(comp)
+    gap_units = F.when(comp > 0, rounding.div_round_half_up((lc - cc) * F.lit(100 * GAP_SCALE).cast(rounding.BIG), cc))
     return listings.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("n_listings"),
         F.count_if(listed > comp).alias("n_above"),
-        F.avg(gap).alias("mean_gap"),
+        F.sum(gap_units).alias("gap_units"),
+        F.count(gap_units).alias("n_gaps"),
     )
 
 
 def catalogue_columns() -> list[Column]:
     n = _zero("n_listings")
+    mean_gap = F.when(
+        F.col("n_gaps") > 0,
+        F.col("gap_units").cast("double") / (F.col("n_gaps").cast("double") * float(GAP_SCALE)),
+    )
     return [
         n.cast("long").alias("catalogue_size"),
         _pct(_zero("n_above"), n).alias("price_above_competitor_pct"),
-        F.coalesce(F.col("mean_gap").cast("double"), F.lit(0.0)).alias("avg_price_gap_pct"),
+        F.coalesce(mean_gap, F.lit(0.0)).alias("avg_price_gap_pct"),
     ]
 
 

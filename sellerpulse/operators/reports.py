@@ -292,3 +292,118 @@ def approx_monthly_active_sellers(orders: DataFrame, rsd: float = 0.01) -> DataF
         F.approx_count_distinct("seller_id", rsd).cast("long").alias("approx_active_sellers"),
         F.approx_count_distinct("order_id", rsd).cast("long").alias("approx_orders"),
     )
+
+
+# Reference statements in DuckDB SQL over views named after the input tables.
+# They state the same results independently of the Spark plans above and are
+# compared with them in the tests.
+
+_ANCHOR_BOUNDS = """
+bounds AS (
+    SELECT a, a - 30 AS d30, a - 60 AS d60, a - 90 AS d90,
+           CAST(date_trunc('month', a) AS DATE) AS cur,
+           CAST(date_trunc('month', a) - INTERVAL 1 MONTH AS DATE) AS prev
+    FROM (SELECT max(order_date) AS a FROM seller_orders)
+)"""
+
+SELLER_GMV_SUMMARY_SQL = f"""
+WITH {_ANCHOR_BOUNDS},
+o AS (SELECT DISTINCT order_id, seller_id, order_date, gmv FROM seller_orders WHERE seller_id IS NOT NULL),
+agg AS (
+    SELECT o.seller_id,
+           sum(CASE WHEN order_date > d30 AND order_date <= a THEN gmv END) AS g30,
+           sum(CASE WHEN order_date > d60 AND order_date <= a THEN gmv END) AS g60,
+           sum(CASE WHEN order_date > d90 AND order_date <= a THEN gmv END) AS g90,
+           count(CASE WHEN order_date > d30 AND order_date <= a THEN 1 END) AS n30,
+           sum(CASE WHEN order_date >= cur AND order_date <= a THEN gmv END) AS cur_g,
+           sum(CASE WHEN order_date >= prev AND order_date < cur THEN gmv END) AS prev_g,
+           count(CASE WHEN order_date >= cur AND order_date <= a AND gmv IS NOT NULL THEN 1 END) AS cur_n
+    FROM o CROSS JOIN bounds GROUP BY o.seller_id
+)
+SELECT s.seller_id, s.seller_name, s.category,
+       CAST(coalesce(g30, 0) AS DOUBLE) AS gmv_last_30d,
+       CAST(coalesce(g60, 0) AS DOUBLE) AS gmv_last_60d,
+       CAST(coalesce(g90, 0) AS DOUBLE) AS gmv_last_90d,
+       CAST(coalesce(n30, 0) AS BIGINT) AS orders_last_30d,
+       CAST(coalesce(cur_g, 0) AS DOUBLE) AS gmv_cur_month,
+       CAST(coalesce(prev_g, 0) AS DOUBLE) AS gmv_prev_month,
+       CASE WHEN prev_g > 0 AND cur_n > 0 THEN
+           {rounding.half_up_sql(f"({rounding.cents_sql('coalesce(cur_g, 0)')} - {rounding.cents_sql('prev_g')})",
+                                 rounding.cents_sql('prev_g'), 1, 100)}
+       END AS gmv_mom_change_pct
+FROM sellers s LEFT JOIN agg USING (seller_id)
+"""
+
+SELLER_RETURN_RATES_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, seller_id FROM seller_orders WHERE seller_id IS NOT NULL),
+r AS (SELECT DISTINCT return_id, order_id, lower(trim(return_reason)) AS reason FROM order_returns),
+per_order AS (
+    SELECT order_id, count(*) AS n,
+           count(*) FILTER (WHERE reason = 'quality issue') AS q,
+           count(*) FILTER (WHERE reason = 'size issue') AS sz,
+           count(*) FILTER (WHERE reason = 'damaged') AS dm
+    FROM r GROUP BY order_id
+),
+per_seller AS (
+    SELECT o.seller_id, count(*) AS total_orders, coalesce(sum(n), 0) AS total_returns,
+           coalesce(sum(q), 0) AS q, coalesce(sum(sz), 0) AS sz, coalesce(sum(dm), 0) AS dm
+    FROM o LEFT JOIN per_order USING (order_id) GROUP BY o.seller_id
+)
+SELECT s.seller_id, s.seller_name, s.category,
+       CAST(coalesce(total_orders, 0) AS BIGINT) AS total_orders,
+       CAST(coalesce(total_returns, 0) AS BIGINT) AS total_returns,
+       {rounding.half_up_sql('coalesce(total_returns, 0)', 'coalesce(total_orders, 0)', 1, 100)} AS return_rate_pct,
+       CAST(coalesce(q, 0) AS BIGINT) AS quality_returns,
+       CAST(coalesce(sz, 0) AS BIGINT) AS size_returns,
+       CAST(coalesce(dm, 0) AS BIGINT) AS damage_returns
+FROM sellers s LEFT JOIN per_seller USING (seller_id)
+"""
+
+CATEGORY_PRICING_BENCHMARK_SQL = f"""
+WITH st AS (
+    SELECT category, count(*) AS n,
+           sum({rounding.cents_sql('listed_price')}) AS sl,
+           count(competitor_price) AS nc,
+           sum({rounding.cents_sql('competitor_price')}) AS sc,
+           median(CAST(listed_price * 100 AS BIGINT)) AS med
+    FROM product_listings GROUP BY category
+)
+SELECT category,
+       {rounding.half_up_sql('sl', 'n * 100', 2)} AS avg_listed_price,
+       round_even(CAST(med AS DOUBLE), 0) / CAST(100 AS DOUBLE) AS median_listed_price,
+       CASE WHEN nc > 0 THEN {rounding.half_up_sql('sc', 'nc * 100', 2)} END AS avg_competitor_price,
+       CASE WHEN nc > 0 AND sc <> 0 THEN {rounding.half_up_sql('(sl * nc - sc * n)', 'sc * n', 2, 100)} END
+           AS price_gap_pct,
+       CAST(n AS BIGINT) AS num_listings
+FROM st
+"""
+
+SELLER_CATALOGUE_HEALTH_SQL = f"""
+WITH per AS (
+    SELECT seller_id, count(*) AS n, sum({rounding.cents_sql('listed_price')}) AS sl,
+           count(*) FILTER (WHERE listed_price > competitor_price) AS above,
+           count(*) FILTER (WHERE listed_price < competitor_price) AS below
+    FROM product_listings GROUP BY seller_id
+)
+SELECT s.seller_id, s.seller_name, s.account_tier,
+       CAST(coalesce(n, 0) AS BIGINT) AS total_listings,
+       CASE WHEN n > 0 THEN {rounding.half_up_sql('sl', 'n * 100', 2)} END AS avg_listed_price,
+       CASE WHEN n > 0 THEN {rounding.half_up_sql('above', 'n', 1, 100)} END AS pct_priced_above_competitor,
+       CASE WHEN n > 0 THEN {rounding.half_up_sql('below', 'n', 1, 100)} END AS pct_priced_below_competitor
+FROM sellers s LEFT JOIN per USING (seller_id)
+"""
+
+DATASET_SUMMARY_SQL = """
+WITH c AS (
+    SELECT (SELECT count(*) FROM sellers) AS sellers,
+           (SELECT count(DISTINCT order_id) FROM seller_orders) AS orders,
+           (SELECT count(DISTINCT return_id) FROM order_returns) AS returns,
+           (SELECT count(*) FROM product_listings) AS listings,
+           (SELECT count(*) FROM sellers WHERE is_active = 1) AS active_sellers
+)
+SELECT CAST(sellers AS BIGINT) AS sellers, CAST(orders AS BIGINT) AS orders, CAST(returns AS BIGINT) AS returns,
+       CAST(listings AS BIGINT) AS listings,
+       CASE WHEN orders > 0 THEN CAST(returns AS DOUBLE) / CAST(orders AS DOUBLE) ELSE 0.0 END AS return_share,
+       CAST(active_sellers AS BIGINT) AS active_sellers
+FROM c
+"""
