@@ -194,7 +194,7 @@ def feature_return_quality(
     )
 
 
-GAP_SCALE = 10**12
+GAP_SCALE = 10**9
 
 
 def catalogue_activity(listings: DataFrame) -> DataFrame:
@@ -202,7 +202,7 @@ def catalogue_activity(listings: DataFrame) -> DataFrame:
 
     A null competitor price is not above; a zero one is above. The gap mean
     covers listings with a positive competitor price. Each listing's gap percent
-    is rounded to 12 decimals as an integer, so the sum is exact and the mean does
+    is rounded to 9 decimals as an integer, so the sum is exact and the mean does
     not depend on the order rows arrive in.
     """
     listed, comp = F.col("listed_price"), F.col("competitor_price")
@@ -341,3 +341,165 @@ def training_cohort(
 def cohort_matrix(matrix: DataFrame) -> DataFrame:
     """The training rows of a feature matrix: sellers with orders in the 90 days to the cutoff, with ``label``."""
     return matrix.where(F.col("orders_90d") > 0).withColumn("label", (1 - F.col("is_active")).cast("int"))
+
+
+# Reference statements in DuckDB SQL over views named after the input tables,
+# at the default cutoff. They state the features independently of the Spark
+# plans above and are compared with them in the tests.
+
+
+def _reference_ctes(cutoff: dt.date = DEFAULT_CUTOFF, months: int = TREND_MONTHS) -> str:
+    c = cutoff
+    m0 = dates.trailing_months(c, months)[0]
+    lower = min(dates.days_before(c, 90), dates.days_before(m0, 1))
+    d30, d60, d90 = (dates.days_before(c, n) for n in (30, 60, 90))
+    gap_num = f"(({rounding.cents_sql('listed_price')} - {rounding.cents_sql('competitor_price')}) * {100 * GAP_SCALE})"
+    gap_den = rounding.cents_sql("competitor_price")
+    gap_units = f"sign({gap_num}) * ((2 * abs({gap_num}) + {gap_den}) // (2 * {gap_den}))"
+    return f"""
+o AS (
+    SELECT DISTINCT order_id, seller_id, order_date, gmv FROM seller_orders
+    WHERE seller_id IS NOT NULL AND order_date > DATE '{lower}' AND order_date <= DATE '{c}'
+),
+act AS (
+    SELECT seller_id,
+           sum(gmv) FILTER (WHERE order_date > DATE '{d30}') AS g30,
+           sum(gmv) FILTER (WHERE order_date > DATE '{d60}') AS g60,
+           sum(gmv) FILTER (WHERE order_date > DATE '{d90}') AS g90,
+           sum(gmv) FILTER (WHERE order_date > DATE '{d60}' AND order_date <= DATE '{d30}') AS gprev30,
+           count(*) FILTER (WHERE order_date > DATE '{d30}') AS n30,
+           count(*) FILTER (WHERE order_date > DATE '{d90}') AS n90,
+           sum(w * gmv) AS slope_gmv,
+           sum(w) AS slope_orders
+    FROM (
+        SELECT *, CASE WHEN order_date >= DATE '{m0}'
+                  THEN 2 * ((year(order_date) - {m0.year}) * 12 + month(order_date) - {m0.month}) - {months - 1}
+                  END AS w
+        FROM o
+    )
+    GROUP BY seller_id
+),
+r AS (
+    SELECT DISTINCT return_id, seller_id, return_reason FROM order_returns
+    WHERE seller_id IS NOT NULL AND return_date > DATE '{d90}' AND return_date <= DATE '{c}'
+),
+ret AS (
+    SELECT seller_id, count(*) AS ret_cnt,
+           count(*) FILTER (WHERE lower(trim(return_reason)) = 'quality issue') AS qual_cnt
+    FROM r GROUP BY seller_id
+),
+cat AS (
+    SELECT seller_id, count(*) AS n_listings,
+           count(*) FILTER (WHERE listed_price > competitor_price) AS n_above,
+           CAST(sum(CASE WHEN competitor_price > 0 THEN {gap_units} END) AS BIGINT) AS gap_units,
+           count(CASE WHEN competitor_price > 0 THEN 1 END) AS n_gaps
+    FROM product_listings GROUP BY seller_id
+),
+f AS (
+    SELECT s.seller_id, s.is_active, s.category, s.account_tier,
+           coalesce(g30, 0) AS g30, coalesce(g60, 0) AS g60, coalesce(g90, 0) AS g90,
+           coalesce(gprev30, 0) AS gprev30, coalesce(n30, 0) AS n30, coalesce(n90, 0) AS n90,
+           coalesce(ret_cnt, 0) AS ret_cnt, coalesce(qual_cnt, 0) AS qual_cnt,
+           coalesce(n_listings, 0) AS n_listings, coalesce(n_above, 0) AS n_above,
+           CASE WHEN coalesce(gprev30, 0) > 0
+                THEN CAST(100 AS DOUBLE) * CAST(coalesce(g30, 0) - coalesce(gprev30, 0) AS DOUBLE)
+                     / CAST(coalesce(gprev30, 0) AS DOUBLE)
+                ELSE CAST(0 AS DOUBLE) END AS gmv_mom_change,
+           CAST(coalesce(slope_gmv, 0) AS DOUBLE) / CAST({_slope_denominator(months)} AS DOUBLE) AS gmv_trend_slope,
+           CAST(coalesce(slope_orders, 0) AS DOUBLE) / CAST({_slope_denominator(months)} AS DOUBLE)
+               AS order_trend_slope,
+           CASE WHEN coalesce(n90, 0) > 0
+                THEN CAST(100 AS DOUBLE) * CAST(coalesce(ret_cnt, 0) AS DOUBLE) / CAST(n90 AS DOUBLE)
+                ELSE CAST(0 AS DOUBLE) END AS return_rate,
+           CASE WHEN coalesce(ret_cnt, 0) > 0
+                THEN CAST(100 AS DOUBLE) * CAST(coalesce(qual_cnt, 0) AS DOUBLE) / CAST(ret_cnt AS DOUBLE)
+                ELSE CAST(0 AS DOUBLE) END AS quality_return_pct,
+           CASE WHEN coalesce(n_listings, 0) > 0
+                THEN CAST(100 AS DOUBLE) * CAST(coalesce(n_above, 0) AS DOUBLE) / CAST(n_listings AS DOUBLE)
+                ELSE CAST(0 AS DOUBLE) END AS price_above_competitor_pct,
+           CASE WHEN n_gaps > 0
+                THEN CAST(gap_units AS DOUBLE) / (CAST(n_gaps AS DOUBLE) * CAST({GAP_SCALE} AS DOUBLE))
+                ELSE CAST(0 AS DOUBLE) END AS avg_price_gap_pct,
+           coalesce(DATE '{c}' - s.join_date, 0) AS account_tenure_days
+    FROM sellers s
+    LEFT JOIN act USING (seller_id) LEFT JOIN ret USING (seller_id) LEFT JOIN cat USING (seller_id)
+)"""
+
+
+# The categories of the test tables, by flag name.
+REFERENCE_CATEGORIES = ["Accessories", "Activewear", "Casual Wear", "Footwear", "Kidswear", "Occasion Wear"]
+
+
+def _flag_sql(categories: Sequence[str], as_type: str) -> list[str]:
+    tiers = [f"CAST(coalesce(account_tier = '{v}', false) AS {as_type}) AS {k}" for k, v in TIERS.items()]
+    cats = [
+        f"CAST(coalesce(category = '{c}', false) AS {as_type}) AS {category_flag_name(c)}"
+        for c in sorted(categories, key=category_flag_name)
+    ]
+    return tiers + cats
+
+
+FEATURE_TRAILING_ACTIVITY_SQL = f"""
+WITH {_reference_ctes()}
+SELECT seller_id, CAST(g30 AS DOUBLE) AS gmv_30d, CAST(g60 AS DOUBLE) AS gmv_60d, CAST(g90 AS DOUBLE) AS gmv_90d,
+       CAST(n30 AS BIGINT) AS orders_30d, CAST(n90 AS BIGINT) AS orders_90d
+FROM f
+"""
+
+FEATURE_GMV_MOMENTUM_SQL = f"""
+WITH {_reference_ctes()}
+SELECT seller_id, CAST(g30 AS DOUBLE) AS gmv_30d, CAST(gprev30 AS DOUBLE) AS gmv_prev30, gmv_mom_change FROM f
+"""
+
+FEATURE_TREND_SLOPES_SQL = f"""
+WITH {_reference_ctes()}
+SELECT seller_id, gmv_trend_slope, order_trend_slope FROM f
+"""
+
+FEATURE_RETURN_QUALITY_SQL = f"""
+WITH {_reference_ctes()}
+SELECT seller_id, CAST(ret_cnt AS BIGINT) AS ret_cnt, CAST(qual_cnt AS BIGINT) AS qual_cnt,
+       CAST(n90 AS BIGINT) AS orders_90d, return_rate, quality_return_pct
+FROM f
+"""
+
+FEATURE_CATALOGUE_PRICING_SQL = f"""
+WITH {_reference_ctes()}
+SELECT seller_id, CAST(n_listings AS BIGINT) AS catalogue_size, price_above_competitor_pct, avg_price_gap_pct FROM f
+"""
+
+FEATURE_TENURE_SQL = f"""
+SELECT seller_id, CAST(coalesce(DATE '{DEFAULT_CUTOFF}' - join_date, 0) AS BIGINT) AS account_tenure_days
+FROM sellers
+"""
+
+FEATURE_ONE_HOT_SQL = f"""
+SELECT seller_id, {", ".join(_flag_sql(REFERENCE_CATEGORIES, "INTEGER"))} FROM sellers
+"""
+
+_MATRIX_NAMES = feature_names(REFERENCE_CATEGORIES)
+
+FEATURE_MATRIX_SQL = f"""
+WITH {_reference_ctes()},
+m AS (
+    SELECT seller_id, CAST(is_active AS INTEGER) AS is_active, CAST(n90 AS BIGINT) AS orders_90d,
+           CAST(g30 AS DOUBLE) AS gmv_30d, CAST(g60 AS DOUBLE) AS gmv_60d, CAST(g90 AS DOUBLE) AS gmv_90d,
+           gmv_mom_change, gmv_trend_slope, return_rate, quality_return_pct,
+           CAST(n30 AS DOUBLE) AS orders_30d, order_trend_slope, price_above_competitor_pct, avg_price_gap_pct,
+           CAST(n_listings AS DOUBLE) AS catalogue_size, CAST(account_tenure_days AS DOUBLE) AS account_tenure_days,
+           {", ".join(_flag_sql(REFERENCE_CATEGORIES, "DOUBLE"))}
+    FROM f
+)
+SELECT *, [{", ".join(_MATRIX_NAMES)}] AS features FROM m
+"""
+
+TRAINING_COHORT_SQL = f"""
+WITH o AS (
+    SELECT DISTINCT order_id, seller_id FROM seller_orders
+    WHERE seller_id IS NOT NULL
+      AND order_date > DATE '{dates.days_before(DEFAULT_CUTOFF, COHORT_GATE_DAYS)}' AND order_date <= DATE '{DEFAULT_CUTOFF}'
+)
+SELECT s.seller_id, CAST(count(*) AS BIGINT) AS orders_90d, CAST(1 - s.is_active AS INTEGER) AS label
+FROM o JOIN sellers s USING (seller_id)
+GROUP BY s.seller_id, s.is_active
+"""
