@@ -134,3 +134,102 @@ def classification_report(predictions: DataFrame) -> DataFrame:
 def roc_auc(scored: DataFrame, score: str = "churn_probability") -> DataFrame:
     """One row, ``auc``: exact area under the ROC curve, ties counting one half; null with one class."""
     return exact_auc(scored, "label", score)
+
+
+# Reference statements in DuckDB SQL for the stand-in scores of the training
+# cohort at the default cutoff; compared with the Spark results in the tests.
+
+
+def _predictions_cte() -> str:
+    from sellerpulse.operators.scoring import SCORES_CTES
+
+    return f"""{SCORES_CTES},
+pred AS (
+    SELECT seller_id, CAST(1 - is_active AS INTEGER) AS label, churn_probability,
+           CASE WHEN churn_probability >= CAST(0.5 AS DOUBLE) THEN 1 ELSE 0 END AS prediction
+    FROM tiered
+),
+cm AS (
+    SELECT count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+           count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+           count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
+           count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn
+    FROM pred
+)"""
+
+
+def _safe_sql(num: str, den: str) -> str:
+    return f"(CASE WHEN ({den}) > 0 THEN CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) ELSE CAST(0 AS DOUBLE) END)"
+
+
+CLASS_BALANCE_SQL = f"""
+WITH {_predictions_cte()},
+c AS (SELECT count(*) FILTER (WHERE label = 1) AS n_pos, count(*) FILTER (WHERE label = 0) AS n_neg FROM pred)
+SELECT CAST(n_pos AS BIGINT) AS n_pos, CAST(n_neg AS BIGINT) AS n_neg,
+       CAST(greatest(n_pos, n_neg) AS DOUBLE) / CAST(greatest(least(n_pos, n_neg), 1) AS DOUBLE) AS imbalance,
+       CAST(greatest(n_pos, n_neg) AS DOUBLE) / CAST(greatest(least(n_pos, n_neg), 1) AS DOUBLE) > {IMBALANCE_LIMIT}
+           AS use_oversampling
+FROM c
+"""
+
+CLASSIFICATION_METRICS_SQL = f"""
+WITH {_predictions_cte()}
+SELECT {_safe_sql('tp + tn', 'tp + fp + fn + tn')} AS accuracy,
+       {_safe_sql('tp', 'tp + fp')} AS precision,
+       {_safe_sql('tp', 'tp + fn')} AS recall
+FROM cm
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {_predictions_cte()}
+SELECT 0 AS actual, 0 AS predicted, CAST(tn AS BIGINT) AS sellers FROM cm
+UNION ALL SELECT 0, 1, CAST(fp AS BIGINT) FROM cm
+UNION ALL SELECT 1, 0, CAST(fn AS BIGINT) FROM cm
+UNION ALL SELECT 1, 1, CAST(tp AS BIGINT) FROM cm
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH {_predictions_cte()},
+k AS (
+    SELECT {_safe_sql('tn', 'tn + fn')} AS p0, {_safe_sql('tn', 'tn + fp')} AS r0, tn + fp AS s0,
+           {_safe_sql('tp', 'tp + fp')} AS p1, {_safe_sql('tp', 'tp + fn')} AS r1, tp + fn AS s1,
+           tp + fp + fn + tn AS n, {_safe_sql('tp + tn', 'tp + fp + fn + tn')} AS acc
+    FROM cm
+),
+g AS (
+    SELECT *,
+           CASE WHEN p0 + r0 > 0 THEN CAST(2 AS DOUBLE) * p0 * r0 / (p0 + r0) ELSE CAST(0 AS DOUBLE) END AS f0,
+           CASE WHEN p1 + r1 > 0 THEN CAST(2 AS DOUBLE) * p1 * r1 / (p1 + r1) ELSE CAST(0 AS DOUBLE) END AS f1
+    FROM k
+)
+SELECT 'active' AS label, p0 AS precision, r0 AS recall, f0 AS f1, CAST(s0 AS BIGINT) AS support FROM g
+UNION ALL SELECT 'churned', p1, r1, f1, CAST(s1 AS BIGINT) FROM g
+UNION ALL SELECT 'accuracy', NULL, NULL, acc, CAST(n AS BIGINT) FROM g
+UNION ALL SELECT 'macro avg', (p0 + p1) / CAST(2 AS DOUBLE), (r0 + r1) / CAST(2 AS DOUBLE),
+                 (f0 + f1) / CAST(2 AS DOUBLE), CAST(n AS BIGINT) FROM g
+UNION ALL SELECT 'weighted avg',
+                 CASE WHEN n > 0 THEN (p0 * CAST(s0 AS DOUBLE) + p1 * CAST(s1 AS DOUBLE)) / CAST(n AS DOUBLE)
+                      ELSE CAST(0 AS DOUBLE) END,
+                 CASE WHEN n > 0 THEN (r0 * CAST(s0 AS DOUBLE) + r1 * CAST(s1 AS DOUBLE)) / CAST(n AS DOUBLE)
+                      ELSE CAST(0 AS DOUBLE) END,
+                 CASE WHEN n > 0 THEN (f0 * CAST(s0 AS DOUBLE) + f1 * CAST(s1 AS DOUBLE)) / CAST(n AS DOUBLE)
+                      ELSE CAST(0 AS DOUBLE) END,
+                 CAST(n AS BIGINT) FROM g
+"""
+
+ROC_AUC_SQL = f"""
+WITH {_predictions_cte()},
+per AS (
+    SELECT churn_probability AS s, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+    FROM pred GROUP BY churn_probability
+),
+run AS (
+    SELECT pos, neg,
+           coalesce(sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+    FROM per
+),
+t AS (SELECT sum(pos * (2 * below + neg)) AS w, sum(pos) AS p, sum(neg) AS n FROM run)
+SELECT CASE WHEN p > 0 AND n > 0
+            THEN CAST(w AS DOUBLE) / (CAST(2 AS DOUBLE) * CAST(p AS DOUBLE) * CAST(n AS DOUBLE)) END AS auc
+FROM t
+"""

@@ -275,3 +275,183 @@ def watchlist(selected: DataFrame) -> DataFrame:
         "recommended_action",
     )
     return with_position(rows, [F.col("churn_probability").desc(), F.col("seller_id").asc()], "position")
+
+
+# Reference statements in DuckDB SQL over views named after the input tables,
+# for the views over the stand-in scores with empty selections (the filtered
+# view uses the example selection); compared with the Spark results in the tests.
+
+
+def _enriched_cte() -> str:
+    from sellerpulse.operators.scoring import SCORES_CTES
+
+    return f"""{SCORES_CTES},
+enriched AS (SELECT sc.*, s.city, s.account_tier FROM scores sc LEFT JOIN sellers s USING (seller_id))"""
+
+
+def _money_sum_sql(expr: str) -> str:
+    return f"coalesce(CAST(sum(CAST({expr} AS DECIMAL(18, 2))) AS DOUBLE), CAST(0 AS DOUBLE))"
+
+
+SCORES_ENRICHED_SQL = f"""
+WITH {_enriched_cte()}
+SELECT * FROM enriched
+"""
+
+FILTER_OPTIONS_SQL = f"""
+WITH {_enriched_cte()}
+SELECT category, CAST(row_number() OVER (ORDER BY category) AS INTEGER) AS position
+FROM (SELECT DISTINCT category FROM scores)
+"""
+
+PORTFOLIO_FILTER_SQL = f"""
+WITH {_enriched_cte()}
+SELECT * FROM enriched WHERE category IN ('Footwear', 'Kidswear') AND risk_tier IN ('High', 'Medium')
+"""
+
+PORTFOLIO_KPIS_SQL = f"""
+WITH {_enriched_cte()},
+k AS (
+    SELECT CAST(count(*) AS BIGINT) AS sellers, {_money_sum_sql('gmv_30d')} AS gmv_30d_total,
+           CAST(count(*) FILTER (WHERE risk_tier = '{HIGH}') AS BIGINT) AS high_sellers,
+           {_money_sum_sql(f"CASE WHEN risk_tier = '{HIGH}' THEN gmv_30d END")} AS high_gmv_30d
+    FROM enriched
+)
+SELECT *, CASE WHEN gmv_30d_total <> 0 THEN CAST(100 AS DOUBLE) * high_gmv_30d / gmv_30d_total
+               ELSE CAST(0 AS DOUBLE) END AS high_gmv_pct
+FROM k
+"""
+
+RISK_MAP_SQL = f"""
+WITH {_enriched_cte()}
+SELECT seller_id, return_rate, gmv_30d, orders_30d, risk_tier, category, churn_probability FROM enriched
+"""
+
+TIER_DISTRIBUTION_SQL = f"""
+WITH {_enriched_cte()},
+t AS (SELECT * FROM (VALUES ('{HIGH}', 1), ('{MEDIUM}', 2), ('{LOW}', 3)) v(risk_tier, tier_order)),
+c AS (SELECT risk_tier, count(*) AS n FROM enriched GROUP BY risk_tier),
+total AS (SELECT count(*) AS n FROM enriched)
+SELECT t.risk_tier, CAST(coalesce(c.n, 0) AS BIGINT) AS sellers,
+       CASE WHEN total.n > 0 THEN CAST(100 AS DOUBLE) * CAST(coalesce(c.n, 0) AS DOUBLE) / CAST(total.n AS DOUBLE)
+            ELSE CAST(0 AS DOUBLE) END AS share_pct,
+       CAST(t.tier_order AS INTEGER) AS tier_order
+FROM t LEFT JOIN c USING (risk_tier) CROSS JOIN total
+"""
+
+PROBABILITY_HISTOGRAM_SQL = f"""
+WITH {_enriched_cte()}
+SELECT CAST(least(floor(CAST(churn_probability AS DECIMAL(10, 4)) * {HISTOGRAM_BINS}) + 1, {HISTOGRAM_BINS})
+            AS INTEGER) AS bin,
+       risk_tier, CAST(count(*) AS BIGINT) AS sellers
+FROM enriched GROUP BY 1, 2
+"""
+
+ACTION_WORKLOAD_SQL = f"""
+WITH {_enriched_cte()}
+SELECT recommended_action, CAST(count(*) AS BIGINT) AS sellers FROM enriched GROUP BY 1
+"""
+
+MONTHLY_GMV_BY_CATEGORY_SQL = f"""
+WITH {_enriched_cte()},
+anchor AS (SELECT max(order_date) AS a FROM seller_orders),
+months AS (
+    SELECT strftime(CAST(date_trunc('month', a) - to_months(CAST(k AS INTEGER)) AS DATE), '%Y-%m') AS month
+    FROM anchor, range(0, {reports.TREND_MONTHS}) t(k)
+),
+o6 AS (
+    SELECT DISTINCT order_id, seller_id, order_date, gmv FROM seller_orders, anchor
+    WHERE seller_id IS NOT NULL AND order_date <= a
+      AND order_date >= CAST(date_trunc('month', a) - to_months({reports.TREND_MONTHS - 1}) AS DATE)
+),
+mg AS (SELECT seller_id, strftime(order_date, '%Y-%m') AS month, sum(gmv) AS gmv FROM o6 GROUP BY 1, 2),
+long AS (
+    SELECT ts.seller_id, m.month, coalesce(mg.gmv, 0) AS gmv
+    FROM (SELECT DISTINCT seller_id FROM o6) ts CROSS JOIN months m
+    LEFT JOIN mg ON mg.seller_id = ts.seller_id AND mg.month = m.month
+)
+SELECT long.month, e.category, {_money_sum_sql('long.gmv')} AS gmv
+FROM long JOIN enriched e USING (seller_id) GROUP BY 1, 2
+"""
+
+REVENUE_AT_RISK_BY_CATEGORY_SQL = f"""
+WITH {_enriched_cte()},
+a AS (
+    SELECT category, {_money_sum_sql('gmv_30d')} AS total,
+           {_money_sum_sql(f"CASE WHEN risk_tier = '{HIGH}' THEN gmv_30d END")} AS at_risk
+    FROM enriched GROUP BY category
+)
+SELECT category, '{TOTAL_SERIES}' AS series, total AS gmv FROM a
+UNION ALL SELECT category, '{AT_RISK_SERIES}', at_risk FROM a
+"""
+
+GMV_BY_ACCOUNT_TIER_SQL = f"""
+WITH {_enriched_cte()},
+t AS (SELECT * FROM (VALUES {", ".join(f"('{t}')" for t in ACCOUNT_TIERS)}) v(account_tier))
+SELECT t.account_tier, {_money_sum_sql('e.gmv_30d')} AS gmv_30d
+FROM t LEFT JOIN enriched e USING (account_tier) GROUP BY t.account_tier
+"""
+
+TOP_SELLERS_AT_RISK_SQL = f"""
+WITH {_enriched_cte()}
+SELECT CAST(row_number() OVER (ORDER BY gmv_30d DESC, seller_id) AS INTEGER) AS rank,
+       seller_id, category, gmv_30d, churn_probability, risk_tier
+FROM enriched WHERE risk_tier IN ('{HIGH}', '{MEDIUM}')
+QUALIFY rank <= 10
+"""
+
+RETURN_REASON_MIX_SQL = f"""
+WITH {_enriched_cte()},
+kept AS (
+    SELECT lower(trim(return_reason)) AS return_reason
+    FROM (SELECT DISTINCT return_id, seller_id, return_reason FROM order_returns) r
+    WHERE seller_id IN (SELECT seller_id FROM enriched) AND return_reason IS NOT NULL
+),
+c AS (SELECT return_reason, count(*) AS returns FROM kept GROUP BY 1)
+SELECT return_reason, CAST(returns AS BIGINT) AS returns,
+       CAST(100 AS DOUBLE) * CAST(returns AS DOUBLE) / CAST(sum(returns) OVER () AS DOUBLE) AS share_pct
+FROM c
+"""
+
+CATEGORY_RETURN_RATE_SQL = f"""
+WITH {_enriched_cte()},
+rr AS ({reports.SELLER_RETURN_RATES_SQL}),
+c AS (
+    SELECT category, sum(total_orders) AS orders, sum(total_returns) AS returns
+    FROM rr WHERE seller_id IN (SELECT seller_id FROM enriched) GROUP BY category
+)
+SELECT category, CAST(orders AS BIGINT) AS orders, CAST(returns AS BIGINT) AS returns,
+       {rounding.half_even_sql('returns', 'orders', 1, 100)} AS return_rate
+FROM c WHERE (SELECT sum(orders) FROM c) > 0
+"""
+
+PRICING_WITH_COMPETITOR_MEDIAN_SQL = f"""
+WITH b AS ({reports.CATEGORY_PRICING_BENCHMARK_SQL}),
+m AS (
+    SELECT category, round_even(CAST(median(CAST(competitor_price * 100 AS BIGINT)) AS DOUBLE), 0)
+               / CAST(100 AS DOUBLE) AS competitor_median_price
+    FROM product_listings WHERE competitor_price IS NOT NULL GROUP BY category
+)
+SELECT b.*, m.competitor_median_price FROM b LEFT JOIN m USING (category)
+"""
+
+PRICE_COMPARISON_SQL = f"""
+WITH p AS ({PRICING_WITH_COMPETITOR_MEDIAN_SQL})
+SELECT category, '{LISTED_SERIES}' AS series, avg_listed_price AS price FROM p
+UNION ALL SELECT category, '{COMPETITOR_SERIES}', competitor_median_price FROM p
+"""
+
+PRICE_GAP_DIRECTION_SQL = f"""
+WITH p AS ({PRICING_WITH_COMPETITOR_MEDIAN_SQL})
+SELECT category, price_gap_pct,
+       CASE WHEN price_gap_pct >= 0 THEN '{ABOVE}' ELSE '{BELOW}' END AS direction,
+       CAST(row_number() OVER (ORDER BY price_gap_pct ASC NULLS LAST, category) AS INTEGER) AS position
+FROM p
+"""
+
+WATCHLIST_SQL = f"""
+WITH {_enriched_cte()}
+SELECT seller_id, category, gmv_30d, return_rate, churn_probability, risk_tier, recommended_action,
+       CAST(row_number() OVER (ORDER BY churn_probability DESC, seller_id) AS INTEGER) AS position
+FROM enriched WHERE risk_tier IN ('{HIGH}', '{MEDIUM}')
+"""

@@ -210,3 +210,71 @@ def high_risk_hits(scores: DataFrame, sellers: DataFrame) -> DataFrame:
         )
         .where(F.col("flagged") > 0)
     )
+
+
+# Reference statements in DuckDB SQL over views named after the input tables,
+# for the stand-in score table at the default cutoff; compared in the tests.
+
+_ACTIONS_SQL = f"""CASE WHEN risk_tier = '{LOW}' THEN '{NO_ACTION}'
+                WHEN risk_tier = '{MEDIUM}' THEN '{MONITOR}'
+                WHEN return_rate_raw >= 20 THEN '{QUALITY_AUDIT}'
+                WHEN gmv_trend_slope < 0 THEN '{ENGAGEMENT}'
+                WHEN price_above_competitor_pct > 50 THEN '{PRICING_REVIEW}'
+                ELSE '{ENGAGEMENT}' END"""
+
+_TIER_SQL = f"""CASE WHEN churn_probability > CAST({HIGH_ABOVE} AS DOUBLE) THEN '{HIGH}'
+                WHEN churn_probability >= CAST({MEDIUM_FROM} AS DOUBLE) THEN '{MEDIUM}'
+                ELSE '{LOW}' END"""
+
+STAND_IN_SQL = "CAST((37 * CAST(regexp_extract(seller_id, '^SL-(\\d+)$', 1) AS BIGINT)) % 101 AS DOUBLE) / CAST(100 AS DOUBLE)"
+
+SCORES_CTES = f"""{X._reference_ctes()},
+inputs AS (
+    SELECT seller_id, category, is_active, g30, n30, ret_cnt, n90, return_rate AS return_rate_raw,
+           gmv_trend_slope, price_above_competitor_pct,
+           round_even({STAND_IN_SQL} * CAST(10000 AS DOUBLE), 0) / CAST(10000 AS DOUBLE) AS churn_probability
+    FROM f WHERE n90 > 0
+),
+tiered AS (SELECT *, {_TIER_SQL} AS risk_tier FROM inputs),
+scores AS (
+    SELECT seller_id, category, CAST(g30 AS DOUBLE) AS gmv_30d, CAST(n30 AS BIGINT) AS orders_30d,
+           coalesce({rounding.half_even_sql('ret_cnt', 'n90', 1, 100)}, CAST(0 AS DOUBLE)) AS return_rate,
+           churn_probability, risk_tier, {_ACTIONS_SQL} AS recommended_action
+    FROM tiered
+)"""
+
+SELLER_RISK_SCORES_SQL = f"""
+WITH {SCORES_CTES}
+SELECT * FROM scores
+"""
+
+RISK_TIER_SQL = f"""
+WITH {SCORES_CTES}
+SELECT seller_id, churn_probability, risk_tier FROM tiered
+"""
+
+RECOMMENDED_ACTION_SQL = f"""
+WITH {SCORES_CTES}
+SELECT seller_id, risk_tier, return_rate_raw AS return_rate, gmv_trend_slope, price_above_competitor_pct,
+       {_ACTIONS_SQL} AS recommended_action
+FROM tiered
+"""
+
+RISK_SUMMARY_SQL = f"""
+WITH {SCORES_CTES}
+SELECT CAST(count(*) FILTER (WHERE risk_tier = '{HIGH}') AS BIGINT) AS high_sellers,
+       CAST(count(*) FILTER (WHERE risk_tier = '{MEDIUM}') AS BIGINT) AS medium_sellers,
+       CAST(count(*) FILTER (WHERE risk_tier = '{LOW}') AS BIGINT) AS low_sellers,
+       CAST(count(*) AS BIGINT) AS total_scored,
+       coalesce(CAST(sum(CAST(gmv_30d AS DECIMAL(18, 2))) FILTER (WHERE risk_tier = '{HIGH}') AS DOUBLE),
+                CAST(0 AS DOUBLE)) AS high_gmv_30d
+FROM scores
+"""
+
+HIGH_RISK_HITS_SQL = f"""
+WITH {SCORES_CTES}
+SELECT CAST(count(*) AS BIGINT) AS flagged, CAST(count(*) FILTER (WHERE s.is_active = 0) AS BIGINT) AS caught
+FROM scores JOIN sellers s USING (seller_id)
+WHERE risk_tier = '{HIGH}'
+HAVING count(*) > 0
+"""
