@@ -9,8 +9,15 @@ as report anchor, and, for the dashboard views, the stand-in score table.
 
 from __future__ import annotations
 
+import os
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sellerpulse.model import explain
+from sellerpulse.model import sampling as S
+from sellerpulse.model.churn import ChurnModelRun
+
 from sellerpulse.operators import evaluation as E
 from sellerpulse.operators import features as X
 from sellerpulse.operators import portfolio as D
@@ -243,3 +250,58 @@ def price_gap_direction(spark: SparkSession, base: str) -> DataFrame:
 
 def watchlist(spark: SparkSession, base: str) -> DataFrame:
     return D.watchlist(_all_selected(spark, base))
+
+
+# The churn model. Fits are kept per session and input folder, so the views
+# below share one hold-out model and one set of fold models.
+
+_RUNS: dict[tuple[int, str], ChurnModelRun] = {}
+_RUNS_LOCK = threading.Lock()
+
+
+def churn_run(spark: SparkSession, base: str) -> ChurnModelRun:
+    key = (id(spark), os.path.abspath(base))
+    with _RUNS_LOCK:
+        if key not in _RUNS:
+            _RUNS[key] = ChurnModelRun.prepare(spark, _t(spark, base))
+        return _RUNS[key]
+
+
+def stratified_split(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return S.stratified_split(X.training_cohort(t.sellers, t.orders))
+
+
+def stratified_folds(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return S.stratified_folds(X.training_cohort(t.sellers, t.orders))
+
+
+def smote_oversample(spark: SparkSession, base: str) -> DataFrame:
+    return churn_run(spark, base).oversampled_train()
+
+
+def train_gbt(spark: SparkSession, base: str) -> DataFrame:
+    return churn_run(spark, base).model_summary()
+
+
+def predict_churn(spark: SparkSession, base: str) -> DataFrame:
+    return churn_run(spark, base).holdout_predictions()
+
+
+def out_of_fold_predictions(spark: SparkSession, base: str) -> DataFrame:
+    return churn_run(spark, base).out_of_fold()
+
+
+def train_and_evaluate(spark: SparkSession, base: str) -> DataFrame:
+    run = churn_run(spark, base)
+    run.fit_all()
+    return run.evaluation()
+
+
+def shap_values(spark: SparkSession, base: str) -> DataFrame:
+    return churn_run(spark, base).shap_values()
+
+
+def churn_drivers(spark: SparkSession, base: str) -> DataFrame:
+    return explain.churn_drivers(churn_run(spark, base).shap_values())
