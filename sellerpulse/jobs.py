@@ -14,15 +14,22 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sellerpulse import session
 from sellerpulse.model import explain
 from sellerpulse.model import sampling as S
 from sellerpulse.model.churn import ChurnModelRun
-
 from sellerpulse.operators import evaluation as E
 from sellerpulse.operators import features as X
 from sellerpulse.operators import portfolio as D
 from sellerpulse.operators import reports as Q
 from sellerpulse.operators import scoring as R
+from sellerpulse.plans import churn_run as P_churn
+from sellerpulse.plans import csv_export as P_csv
+from sellerpulse.plans import dashboard as P_dashboard
+from sellerpulse.plans import ingest as P_ingest
+from sellerpulse.plans import report_stage as P_reports
+from sellerpulse.plans import upsert as P_upsert
+from sellerpulse.sources import schemas
 from sellerpulse.sources.tables import SellerTables, load_tables
 
 # The selection shown by the filtered portfolio view.
@@ -305,3 +312,37 @@ def shap_values(spark: SparkSession, base: str) -> DataFrame:
 
 def churn_drivers(spark: SparkSession, base: str) -> DataFrame:
     return explain.churn_drivers(churn_run(spark, base).shap_values())
+
+
+# Batch jobs that write their outputs under the session's work folder.
+
+
+def ingest_raw_tables(spark: SparkSession, base: str) -> DataFrame:
+    return P_ingest.ingest_raw_tables(spark, _t(spark, base), session.job_dir(spark, "ingest_raw_tables"))
+
+
+def orders_upsert_merge(spark: SparkSession, base: str) -> DataFrame:
+    target = session.job_dir(spark, "orders_upsert_merge", "target")
+    return P_upsert.orders_upsert_merge(spark, _t(spark, base).orders, target)
+
+
+def report_stage_run(spark: SparkSession, base: str) -> DataFrame:
+    return P_reports.report_stage_run(spark, _t(spark, base), session.job_dir(spark, "report_stage_run"))
+
+
+def reports_csv_export(spark: SparkSession, base: str) -> DataFrame:
+    path = session.job_dir(spark, "reports_csv_export", "seller_return_rates")
+    return P_csv.round_trip(spark, seller_return_rates(spark, base), path, schemas.SELLER_RETURN_RATES)
+
+
+def dashboard_tables_refresh(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    scores = R.stand_in_scores(t.sellers, t.orders, t.returns, t.listings)
+    return P_dashboard.dashboard_tables_refresh(
+        spark, t, scores, session.job_dir(spark, "dashboard_tables_refresh")
+    )
+
+
+def churn_model_run(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return P_churn.churn_model_run(spark, t, churn_run(spark, base), session.job_dir(spark, "churn_model_run"))
