@@ -31,6 +31,7 @@ from sellerpulse.plans import report_stage as P_reports
 from sellerpulse.plans import upsert as P_upsert
 from sellerpulse.sources import schemas
 from sellerpulse.sources.tables import SellerTables, load_tables
+from sellerpulse.streaming import jobs as SJ
 
 # The selection shown by the filtered portfolio view.
 EXAMPLE_CATEGORIES = ("Footwear", "Kidswear")
@@ -346,3 +347,18 @@ def dashboard_tables_refresh(spark: SparkSession, base: str) -> DataFrame:
 def churn_model_run(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return P_churn.churn_model_run(spark, t, churn_run(spark, base), session.job_dir(spark, "churn_model_run"))
+
+
+# Streaming jobs over the feeds under ``base``; state and sinks live under the work folder.
+
+
+def streaming_orders_dedup(spark: SparkSession, base: str) -> DataFrame:
+    return SJ.orders_dedup(spark, base)
+
+
+def streaming_seller_daily_gmv(spark: SparkSession, base: str) -> DataFrame:
+    return SJ.seller_daily_gmv(spark, base)
+
+
+def streaming_return_reason_counts(spark: SparkSession, base: str) -> DataFrame:
+    return SJ.return_reason_counts(spark, base)

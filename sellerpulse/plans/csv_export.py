@@ -1,9 +1,10 @@
-"""CSV export of a report, read back with its declared schema.
+r"""CSV export of a report, read back with its declared schema.
 
 Every value is quoted and surrounding white space is kept, quotes are doubled,
-and nulls are written as empty unquoted fields while empty strings are written
-as ``""``, so names with spaces, tabs, quotes, line breaks or non-ASCII letters
-and null ratios all survive the round trip. Reading fails on any malformed row.
+nulls are written as the conventional ``\N`` marker and empty strings as
+``""``, so names with spaces, tabs, quotes, line breaks or non-ASCII letters,
+empty names and null ratios all survive the round trip. (A text value that is
+exactly ``\N`` would read back as null.) Reading fails on any malformed row.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ CSV_OPTIONS = {
     "quoteAll": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -127,3 +127,32 @@ def ingest_raw_tables(spark: SparkSession, tables: SellerTables, out_dir: str) -
     for c in counted[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference statement in DuckDB SQL of the counts, over views named after the
+# input tables; compared with the job's result in the tests.
+
+INGEST_COUNTS_SQL = """
+WITH known_sellers AS (SELECT DISTINCT seller_id FROM sellers),
+known_orders AS (SELECT DISTINCT order_id FROM seller_orders),
+o AS (SELECT DISTINCT * FROM seller_orders),
+r AS (SELECT DISTINCT * FROM order_returns),
+l AS (SELECT DISTINCT * FROM product_listings),
+c AS (
+    SELECT 'sellers' AS table_name, (SELECT count(*) FROM sellers) AS rows_read,
+           (SELECT count(*) FROM (SELECT DISTINCT * FROM sellers)) AS distinct_rows, 0 AS bad
+    UNION ALL
+    SELECT 'seller_orders', (SELECT count(*) FROM seller_orders), (SELECT count(*) FROM o),
+           (SELECT count(*) FROM o WHERE seller_id IS NULL OR seller_id NOT IN (SELECT seller_id FROM known_sellers)
+                OR gmv IS NULL OR gmv < 0 OR num_items IS NULL OR num_items < 1)
+    UNION ALL
+    SELECT 'order_returns', (SELECT count(*) FROM order_returns), (SELECT count(*) FROM r),
+           (SELECT count(*) FROM r WHERE order_id NOT IN (SELECT order_id FROM known_orders))
+    UNION ALL
+    SELECT 'product_listings', (SELECT count(*) FROM product_listings), (SELECT count(*) FROM l),
+           (SELECT count(*) FROM l WHERE listed_price <= 0 OR seller_id NOT IN (SELECT seller_id FROM known_sellers))
+)
+SELECT table_name, CAST(rows_read AS BIGINT) AS rows_read, CAST(rows_read - distinct_rows AS BIGINT) AS rows_repeated,
+       CAST(bad AS BIGINT) AS rows_quarantined, CAST(distinct_rows - bad AS BIGINT) AS rows_kept
+FROM c
+"""

@@ -56,3 +56,20 @@ def report_stage_run(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference statement in DuckDB SQL of the manifest; compared in the tests.
+
+REPORT_MANIFEST_SQL = f"""
+WITH a AS (SELECT max(order_date) AS a FROM seller_orders)
+SELECT 'seller_gmv_summary' AS report_name, CAST(count(*) AS BIGINT) AS row_count, (SELECT a FROM a) AS anchor_date
+FROM sellers
+UNION ALL SELECT 'seller_return_rates', CAST(count(*) AS BIGINT), (SELECT a FROM a) FROM sellers
+UNION ALL SELECT 'category_pricing_benchmark', CAST(count(DISTINCT category) AS BIGINT), (SELECT a FROM a)
+    FROM product_listings
+UNION ALL SELECT 'seller_monthly_trend', CAST(count(DISTINCT seller_id) AS BIGINT), (SELECT a FROM a)
+    FROM seller_orders, a
+    WHERE seller_id IS NOT NULL AND order_date <= a.a
+      AND order_date >= CAST(date_trunc('month', a.a) - to_months({Q.TREND_MONTHS - 1}) AS DATE)
+UNION ALL SELECT 'seller_catalogue_health', CAST(count(*) AS BIGINT), (SELECT a FROM a) FROM sellers
+"""

@@ -106,3 +106,11 @@ def orders_upsert_merge(spark: SparkSession, orders: DataFrame, target: str) ->
     """Apply every pending batch of ``orders`` to ``target`` and return the compacted table."""
     apply_batches(spark, orders, target)
     return compact(spark, target)
+
+
+# Reference statement in DuckDB SQL of the merged table: with repeated
+# deliveries being exact copies, the distinct rows of the feed.
+
+MERGED_ORDERS_SQL = f"""
+SELECT DISTINCT {", ".join(ORDER_COLUMNS)} FROM seller_orders
+"""

@@ -33,11 +33,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def read_feed(spark: SparkSession, base: str, table: str, schema: StructType | None = None) -> DataFrame:
-    """The ``<base>/<table>.parquet`` file(s) as a stream, one file per trigger."""
+    """The files ``<base>/<table>*.parquet`` as a stream, one file per trigger, oldest first."""
     return (
         spark.readStream.schema(schema or schemas.TABLE_SCHEMAS[table])
         .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", f"{table}.parquet")
+        .option("pathGlobFilter", f"{table}*.parquet")
         .parquet(base)
     )
 

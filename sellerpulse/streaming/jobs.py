@@ -116,3 +116,29 @@ def return_reason_counts(spark: SparkSession, base: str, work: str | None = None
         spark, target, ["week_start", "return_reason"], ["week_start", "return_reason", "returns"]
     )
     return result.select("week_start", "return_reason", F.col("returns").cast("long"))
+
+
+# Reference statements in DuckDB SQL of the final results over the whole feeds,
+# compared with the streaming results in the tests.
+
+ORDERS_DEDUP_SQL = f"""
+SELECT DISTINCT {", ".join(ORDER_COLUMNS)} FROM seller_orders
+"""
+
+SELLER_DAILY_GMV_SQL = f"""
+WITH o AS (
+    SELECT DISTINCT order_id, seller_id, order_date, gmv FROM seller_orders
+    WHERE seller_id IS NOT NULL
+      AND ingested_at < timezone('UTC', CAST(order_date + {LATE_DAYS + 1} AS TIMESTAMP))
+)
+SELECT seller_id, order_date, CAST(count(*) AS BIGINT) AS orders,
+       CAST(coalesce(sum(gmv), 0) AS DECIMAL(18, 2)) AS gmv
+FROM o GROUP BY seller_id, order_date
+"""
+
+RETURN_REASON_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT return_id, return_date, return_reason FROM order_returns)
+SELECT CAST(date_trunc('week', return_date) AS DATE) AS week_start, lower(trim(return_reason)) AS return_reason,
+       CAST(count(*) AS BIGINT) AS returns
+FROM r GROUP BY 1, 2
+"""

@@ -25,7 +25,6 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="sellerpulse-test-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("sellerpulse-tests")
@@ -33,15 +32,24 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # The cluster's shared folder when the session names one; a private one otherwise.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sellerpulse-test-"))
     yield session
     session.stop()
 
 
+@pytest.fixture()
+def scratch(spark) -> str:
+    """A folder no other test or run uses, under the session's work folder."""
+    from sellerpulse.session import fresh_dir
+
+    return fresh_dir(spark, "tests")
+
+
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
