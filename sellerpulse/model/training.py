@@ -35,6 +35,9 @@ class GBTSettings:
     row_sampling: float = 0.9
     feature_sampling: float = 0.9
     seed: int = sampling.SEED
+    # Rounds between checkpoints of the boosting state: bounds the lineage a lost
+    # executor must recompute without paying a checkpoint every few rounds.
+    checkpoint_every: int = 50
 
     def estimator(self) -> GBTClassifier:
         return GBTClassifier(
@@ -47,6 +50,7 @@ class GBTSettings:
             featureSubsetStrategy=str(self.feature_sampling),
             lossType="logistic",
             seed=self.seed,
+            checkpointInterval=self.checkpoint_every,
         )
 
 
