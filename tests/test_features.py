@@ -36,6 +36,9 @@ def test_feature_matches_reference(spark, request, which, name, sql):
     assert_same(getattr(jobs, name)(spark, base), duck(base), sql)
 
 
+# Rows built below are made up for the tests.
+
+
 def _order(oid, sid, day, gmv):
     return (oid, sid, day, None if gmv is None else Decimal(gmv), 1, "Footwear", dt.datetime(2024, 7, 1))
 

@@ -20,6 +20,9 @@ from sellerpulse.operators import portfolio as D
 from sellerpulse.operators import scoring as R
 
 
+# Rows built below are made up for the tests.
+
+
 def _cohort(spark, n_pos, n_neg, dims=3, seed=7):
     rng = random.Random(seed)
     rows = [

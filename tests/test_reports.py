@@ -30,6 +30,9 @@ def test_report_matches_reference(spark, request, which, name, sql):
     assert_same(getattr(jobs, name)(spark, base), duck(base), sql)
 
 
+# Rows built below are made up for the tests.
+
+
 def _orders(spark, rows):
     return spark.createDataFrame(rows, schemas.SELLER_ORDERS)
 
