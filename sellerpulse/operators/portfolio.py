@@ -189,15 +189,23 @@ def top_sellers_at_risk(selected: DataFrame, k: int = 10) -> DataFrame:
 
 
 def return_reason_mix(returns: DataFrame, selected: DataFrame) -> DataFrame:
-    """Lifetime count and percent share of each normalised reason among the selected sellers' returns."""
-    kept = distinct_returns(returns, "seller_id", "return_reason").join(
-        selected.select("seller_id"), "seller_id", "left_semi"
+    """Lifetime count and percent share of each normalised reason among the selected sellers' returns.
+
+    Returns are reduced to (seller, reason) counts before they meet the
+    selection, so the join carries one row per seller and reason rather than
+    every return of a large seller.
+    """
+    per_seller = (
+        distinct_returns(returns, "seller_id", "return_reason")
+        .select("seller_id", normalised_reason().alias("return_reason"))
+        .where(F.col("return_reason").isNotNull() & F.col("seller_id").isNotNull())
+        .groupBy("seller_id", "return_reason")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     counts = (
-        kept.select(normalised_reason().alias("return_reason"))
-        .where(F.col("return_reason").isNotNull())
+        per_seller.join(selected.select("seller_id"), "seller_id", "left_semi")
         .groupBy("return_reason")
-        .agg(F.count(F.lit(1)).cast("long").alias("returns"))
+        .agg(F.sum("n").cast("long").alias("returns"))
     )
     # One row per reason: a small domain, so a global total over it is cheap.
     total = F.sum("returns").over(Window.partitionBy())
