@@ -65,3 +65,40 @@ def small_position(order: Sequence[Column]) -> Column:
     Use only for tables with one row per category, feature, tier or bin.
     """
     return F.row_number().over(Window.orderBy(*order))
+
+
+def with_running_total(
+    df: DataFrame,
+    order: Sequence[Column],
+    weight: str,
+    name: str = "running_total",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows up to and including this one in ``order``.
+
+    ``order`` must be a total order. Rows are range-partitioned, each range sums
+    its own rows, and one offset per range (a prefix sum over at most
+    ``partitions`` totals) is added, so no single task holds the whole table.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
+    within = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("__local", F.sum(weight).over(within))
+    # One row per range: bounded by ``n``.
+    offsets = (
+        ranged.groupBy(_PID)
+        .agg(F.sum(weight).alias("__t"))
+        .withColumn(
+            _OFFSET,
+            F.coalesce(
+                F.sum("__t").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ),
+        )
+        .select(_PID, _OFFSET)
+    )
+    return (
+        local.join(F.broadcast(offsets), _PID)
+        .withColumn(name, F.col(_OFFSET) + F.col("__local"))
+        .drop(_PID, _OFFSET, "__local")
+    )

@@ -2,7 +2,8 @@
 
 Both helpers first collapse equal values into (value, count) pairs with a
 partial aggregate, so a hot group costs one row per distinct value rather than
-one row per input row.
+one row per input row, and then order those pairs with range partitioning, so
+even a group with very many distinct values is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sellerpulse.functions.ranking import with_running_total
+
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: Column, name: str = "median") -> DataFrame:
     """Per group of ``keys``, the exact median of the non-null ``value``.
@@ -27,9 +30,17 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: Column, name: str =
         .groupBy(*keys, "__v")
         .agg(F.count(F.lit(1)).alias("__c"))
     )
-    by_key = Window.partitionBy(*keys)
-    running = by_key.orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.withColumn("__cum", F.sum("__c").over(running)).withColumn("__n", F.sum("__c").over(by_key))
+    # Running count over (keys, value) across all groups, then each group's own start.
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("__v").asc()]
+    running = with_running_total(hist, order, "__c", "__run")
+    sizes = hist.groupBy(*keys).agg(F.sum("__c").alias("__n"))
+    # One row per group (a category domain); the start of each group is a prefix sum over them.
+    group_order = [F.col(k).asc_nulls_first() for k in keys]
+    starts = sizes.withColumn(
+        "__start",
+        F.coalesce(F.sum("__n").over(Window.orderBy(*group_order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    ranked = running.join(starts, keys, "inner").withColumn("__cum", F.col("__run") - F.col("__start"))
     lo_rank = F.floor((F.col("__n") + 1) / 2)
     hi_rank = F.floor(F.col("__n") / 2) + 1
     return ranked.groupBy(*keys).agg(

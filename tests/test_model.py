@@ -12,7 +12,7 @@ from helpers import rows_of
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sellerpulse.functions.ranking import with_position
+from sellerpulse.functions.ranking import with_position, with_running_total
 from sellerpulse.functions.stats import exact_auc
 from sellerpulse.model import explain, sampling, training
 from sellerpulse.operators import evaluation as E
@@ -60,6 +60,15 @@ def test_position_matches_global_row_number(spark):
     assert rows_of(mine.select("k", "v", "pos")) == rows_of(ref.select("k", "v", "pos"))
 
 
+def test_running_total_matches_global_window(spark):
+    rng = random.Random(2)
+    df = spark.createDataFrame([(f"k{i:03d}", rng.randint(0, 5), rng.randint(1, 9)) for i in range(300)], "k string, g int, w int")
+    order = [F.col("g").asc(), F.col("k").asc()]
+    mine = with_running_total(df, order, "w", "run", partitions=5)
+    ref = df.withColumn("run", F.sum("w").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
+    assert rows_of(mine.select("k", "g", "w", "run")) == rows_of(ref.select("k", "g", "w", "run"))
+
+
 def test_nearest_neighbours_are_exact(spark):
     rng = random.Random(5)
     pts = [(f"p{i}", [float(rng.randint(0, 6)), rng.uniform(0, 3), rng.uniform(0, 100)]) for i in range(60)]
