@@ -62,10 +62,12 @@ def exact_auc(df: DataFrame, label: str, score: str, buckets: int = 64) -> DataF
     Scores are split into value ranges at approximate quantiles so the running
     count of negatives is summed per range, never in a single task.
     """
+    # One row per distinct score, written once to the checkpoint folder so the
+    # quantile pass and the main pass do not both recompute the inputs.
     per_score = df.groupBy(F.col(score).alias("__s")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("__pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("__neg"),
-    )
+    ).checkpoint(eager=True)
     probs = [i / buckets for i in range(1, buckets)]
     # ``buckets − 1`` range bounds: the only values taken to the driver.
     bounds = [b for b in per_score.approxQuantile("__s", probs, 0.001) if b is not None]

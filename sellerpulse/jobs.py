@@ -156,8 +156,7 @@ def high_risk_hits(spark: SparkSession, base: str) -> DataFrame:
 def _cohort_predictions(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     cohort = X.training_cohort(t.sellers, t.orders)
-    scored = R.cohort_tiers(t.sellers, t.orders).select("seller_id", "churn_probability")
-    return E.with_prediction(cohort.join(scored, "seller_id", "inner"))
+    return E.with_prediction(R.with_stand_in_probability(cohort))
 
 
 def class_balance(spark: SparkSession, base: str) -> DataFrame:

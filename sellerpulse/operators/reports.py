@@ -187,10 +187,10 @@ def seller_monthly_trend(orders: DataFrame, anchor: dt.date | None = None, month
         "seller_id",
         "order_date",
         "gmv",
-    ).withColumn("month", dates.month_key(od))
+    ).withColumn("month", F.trunc(od, "month"))
     # Conditional sums are a pivot with a fixed column list, aggregated in one pass.
     wide = recent.groupBy("seller_id").agg(
-        *[F.sum(F.when(F.col("month") == lab, F.col("gmv"))).alias(lab) for lab in labels]
+        *[F.sum(F.when(F.col("month") == F.lit(m), F.col("gmv"))).alias(lab) for m, lab in zip(starts, labels)]
     )
     return wide.select("seller_id", *[_money(F.col(f"`{lab}`")).alias(lab) for lab in labels])
 
@@ -288,10 +288,13 @@ def approx_monthly_active_sellers(orders: DataFrame, rsd: float = 0.01) -> DataF
     HyperLogLog++ sketches merge across partitions and ignore repeated rows, so
     the whole feed is scanned once with no deduplication shuffle.
     """
-    return orders.groupBy(dates.month_key(F.col("order_date")).alias("order_month")).agg(
+    per_month = orders.groupBy(F.trunc("order_date", "month").alias("m")).agg(
         F.approx_count_distinct("seller_id", rsd).cast("long").alias("approx_active_sellers"),
         F.approx_count_distinct("order_id", rsd).cast("long").alias("approx_orders"),
     )
+    return per_month.select(
+        dates.month_key(F.col("m")).alias("order_month"), "approx_active_sellers", "approx_orders"
+    )
 
 
 # Reference statements in DuckDB SQL over views named after the input tables.

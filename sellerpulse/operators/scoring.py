@@ -143,11 +143,15 @@ def stand_in_scores(
     return score_table(inputs, probs)
 
 
+def with_stand_in_probability(rows: DataFrame) -> DataFrame:
+    """Add the stand-in ``churn_probability``, rounded half to even to four places, to rows with ``seller_id``."""
+    return rows.withColumn("churn_probability", rounding.double_half_even(stand_in_probability(), 4))
+
+
 def cohort_tiers(sellers: DataFrame, orders: DataFrame, cutoff: dt.date = X.DEFAULT_CUTOFF) -> DataFrame:
     """Per cohort seller: the stand-in probability rounded to four places and its tier."""
-    cohort = X.training_cohort(sellers, orders, cutoff)
-    p = rounding.double_half_even(stand_in_probability(), 4)
-    return cohort.select("seller_id", p.alias("churn_probability")).withColumn(
+    cohort = with_stand_in_probability(X.training_cohort(sellers, orders, cutoff))
+    return cohort.select("seller_id", "churn_probability").withColumn(
         "risk_tier", risk_tier(F.col("churn_probability"))
     )
 
