@@ -4,13 +4,18 @@ A run persists the point-in-time feature matrix of the training cohort as a
 Parquet table under the session's work folder, so the six fits and every
 scoring pass read a short lineage that survives lost executors. The
 oversampling decision is taken once on the whole cohort; oversampling itself
-happens only inside training data. Models are fitted on first use and kept for
-the life of the run.
+happens only inside training data.
+
+Models are fitted on first use and saved in a model store under the work
+folder, keyed by a checksum of the cohort matrix and the settings. A later run
+over the same cohort with the same settings loads them instead of refitting;
+any change to the data or the settings gives a new key.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -18,6 +23,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.ml.classification import GBTClassificationModel
+
 from sellerpulse import session
 from sellerpulse.model import explain, sampling, training
 from sellerpulse.model.training import FittedModel, GBTSettings
@@ -35,6 +42,7 @@ class ChurnModelRun:
     folds: DataFrame
     scratch: str
     settings: GBTSettings = GBTSettings()
+    store: str | None = None
     _holdout: FittedModel | None = None
     _folds: dict[int, FittedModel] | None = None
     _holdout_lock: threading.Lock = field(default_factory=threading.Lock)
@@ -72,18 +80,40 @@ class ChurnModelRun:
             assigned.select("seller_id", "label", "fold"),
             scratch,
             settings,
+            model_store(spark, cohort, settings),
         )
 
+    def _stored(self, name: str, fit) -> FittedModel:
+        """Load model ``name`` from the store, or fit it and save it there."""
+        if self.store is None:
+            return fit()
+        path = f"{self.store}/{name}"
+        loaded = load_fitted(self.spark, path)
+        if loaded is not None:
+            return loaded
+        fitted = fit()
+        save_fitted(self.spark, fitted, path)
+        return fitted
+
     def holdout_model(self) -> FittedModel:
         with self._holdout_lock:
             if self._holdout is None:
-                self._holdout = training.fit_holdout(self.cohort, self.split, self.oversample, self.settings)
+                self._holdout = self._stored(
+                    "holdout", lambda: training.fit_holdout(self.cohort, self.split, self.oversample, self.settings)
+                )
             return self._holdout
 
     def fold_models(self) -> dict[int, FittedModel]:
         with self._folds_lock:
             if self._folds is None:
-                self._folds = training.fit_folds(self.cohort, self.folds, self.oversample, self.settings)
+                stored = {f: load_fitted(self.spark, f"{self.store}/fold-{f}") for f in range(sampling.FOLDS)}
+                if self.store is not None and all(m is not None for m in stored.values()):
+                    self._folds = stored
+                else:
+                    self._folds = training.fit_folds(self.cohort, self.folds, self.oversample, self.settings)
+                    if self.store is not None:
+                        for f, m in self._folds.items():
+                            save_fitted(self.spark, m, f"{self.store}/fold-{f}")
             return self._folds
 
     def fit_all(self) -> None:
@@ -140,3 +170,42 @@ class ChurnModelRun:
             F.element_at(importances, F.col("i") + 1).alias("importance"),
             F.coalesce(F.col("split_nodes"), F.lit(0)).cast("long").alias("split_nodes"),
         )
+
+
+def model_store(spark: SparkSession, cohort: DataFrame, settings: GBTSettings) -> str:
+    """Store folder for models of this cohort and these settings.
+
+    The key is the row count and an order-independent sum of row hashes of the
+    cohort matrix, plus a hash of the settings.
+    """
+    row = cohort.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("seller_id", "label", "features").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    digest = hashlib.sha1(f"{row['n']}:{row['h']}:{settings!r}".encode()).hexdigest()[:20]
+    return session.job_dir(spark, "churn_model", "models", digest)
+
+
+def save_fitted(spark: SparkSession, fitted: FittedModel, path: str) -> None:
+    """Save a fitted model (or the prior of a one-class model) and mark it complete."""
+    if fitted.model is not None:
+        fitted.model.write().overwrite().save(f"{path}/model")
+    spark.createDataFrame(
+        [(fitted.model is not None, fitted.prior, fitted.n_rows)], "has_model boolean, prior double, n_rows long"
+    ).coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
+
+
+def load_fitted(spark: SparkSession, path: str | None) -> FittedModel | None:
+    """The model saved at ``path``, or None when nothing complete is stored there."""
+    if path is None:
+        return None
+    try:
+        meta = spark.read.parquet(f"{path}/meta").first()
+    except Exception as err:  # nothing stored yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    if meta is None:
+        return None
+    model = GBTClassificationModel.load(f"{path}/model") if meta["has_model"] else None
+    return FittedModel(model, prior=meta["prior"], n_rows=int(meta["n_rows"]))

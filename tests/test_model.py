@@ -208,3 +208,19 @@ def test_single_class_fold_scores_with_prior(spark):
     assert fitted.model is None and fitted.prior == 0.0
     scored = training.score(fitted, train).select("churn_probability").collect()
     assert [r[0] for r in scored] == [0.0, 0.0]
+
+
+def test_model_store_round_trip(spark, scratch):
+    from sellerpulse.model import churn
+
+    train = _cohort(spark, 10, 20, dims=3)
+    fitted = training.fit_churn_model(train, training.GBTSettings(rounds=5))
+    churn.save_fitted(spark, fitted, f"{scratch}/m")
+    loaded = churn.load_fitted(spark, f"{scratch}/m")
+    a = rows_of(training.score(fitted, train).select("seller_id", "churn_probability"))
+    b = rows_of(training.score(loaded, train).select("seller_id", "churn_probability"))
+    assert a == b
+    assert churn.load_fitted(spark, f"{scratch}/nothing-here") is None
+    prior = training.fit_churn_model(train.where("label = 1"))
+    churn.save_fitted(spark, prior, f"{scratch}/p")
+    assert churn.load_fitted(spark, f"{scratch}/p").prior == 1.0
