@@ -172,17 +172,23 @@ class ChurnModelRun:
         )
 
 
+# Raise when the way models are trained changes, so stored models of the old way are not reused.
+MODEL_FORMAT = 1
+
+
 def model_store(spark: SparkSession, cohort: DataFrame, settings: GBTSettings) -> str:
     """Store folder for models of this cohort and these settings.
 
     The key is the row count and an order-independent sum of row hashes of the
-    cohort matrix, plus a hash of the settings.
+    cohort matrix, the feature layout, the settings and ``MODEL_FORMAT``.
     """
     row = cohort.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("seller_id", "label", "features").cast("decimal(38,0)")).alias("h"),
     ).first()
-    digest = hashlib.sha1(f"{row['n']}:{row['h']}:{settings!r}".encode()).hexdigest()[:20]
+    layout = ",".join(cohort.columns)
+    key = f"{MODEL_FORMAT}:{row['n']}:{row['h']}:{layout}:{settings!r}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:20]
     return session.job_dir(spark, "churn_model", "models", digest)
 
 
