@@ -35,12 +35,15 @@ def _first_rule(rules: list[tuple[str, Column]]) -> Column:
 
 def tag_rows(tables: SellerTables) -> dict[str, DataFrame]:
     """Per table: one row per key with a ``rule`` column, null for rows that are kept."""
-    seller_ids = tables.sellers.select("seller_id").distinct().withColumn("__known", F.lit(True))
-    order_ids = tables.orders.select("order_id").distinct().withColumn("__order_known", F.lit(True))
+    one_seller = _one_per_key(tables.sellers, "seller_id")
+    one_order = _one_per_key(tables.orders, "order_id")
+    # Known keys come from the deduplicated frames, already partitioned by key.
+    seller_ids = one_seller.select("seller_id").distinct().withColumn("__known", F.lit(True))
+    order_ids = one_order.select("order_id").distinct().withColumn("__order_known", F.lit(True))
 
-    sellers = _one_per_key(tables.sellers, "seller_id").withColumn("rule", F.lit(None).cast("string"))
+    sellers = one_seller.withColumn("rule", F.lit(None).cast("string"))
 
-    orders = _one_per_key(tables.orders, "order_id").join(seller_ids, "seller_id", "left")
+    orders = one_order.join(seller_ids, "seller_id", "left")
     orders = orders.withColumn(
         "rule",
         _first_rule(
@@ -97,7 +100,11 @@ def ingest_raw_tables(spark: SparkSession, tables: SellerTables, out_dir: str) -
     clean returns the reason is trimmed and lower-cased.
     """
     counted = []
-    for name, tagged in tag_rows(tables).items():
+    for name, tagging in tag_rows(tables).items():
+        # Tag once, then split the staged rows into the clean and quarantine tables.
+        staged = os.path.join(out_dir, "_tagged", name)
+        tagging.write.mode("overwrite").parquet(staged)
+        tagged = spark.read.parquet(staged)
         clean = tagged.where(F.col("rule").isNull()).drop("rule")
         if name == "order_returns":
             clean = clean.withColumn("return_reason", normalised_reason())

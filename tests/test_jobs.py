@@ -10,7 +10,6 @@ from helpers import assert_same, rows_of
 from pyspark.sql import functions as F
 
 from sellerpulse import jobs
-from sellerpulse.operators import reports as Q
 from sellerpulse.plans import csv_export, ingest, report_stage, upsert
 from sellerpulse.sources import schemas
 from sellerpulse.sources.tables import load_tables
