@@ -15,9 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``order_id`` with the requested columns (copies are identical)."""
+def distinct_orders(orders: DataFrame, *columns: str, unique: bool = False) -> DataFrame:
+    """One row per ``order_id`` with the requested columns (copies are identical).
+
+    ``unique=True`` declares that ``orders`` already holds one row per
+    ``order_id`` (for example a table deduplicated earlier in the same job), and
+    skips the shuffle.
+    """
     cols = ["order_id", *[c for c in columns if c != "order_id"]]
+    if unique:
+        return orders.select(*cols)
     # Hash on the key only: the distinct reuses that partitioning, and so does a
     # later join on order_id.
     return orders.select(*cols).repartition("order_id").distinct()

@@ -31,7 +31,9 @@ def _money(col) -> F.Column:
     return F.coalesce(col, F.lit(0)).cast("double")
 
 
-def seller_gmv_summary(sellers: DataFrame, orders: DataFrame, anchor: dt.date | None = None) -> DataFrame:
+def seller_gmv_summary(
+    sellers: DataFrame, orders: DataFrame, anchor: dt.date | None = None, orders_unique: bool = False
+) -> DataFrame:
     """Per seller: trailing 30/60/90-day GMV, 30-day orders and calendar month-over-month change.
 
     Windows are ``(anchor − N days, anchor]``. The month-over-month change is
@@ -49,6 +51,7 @@ def seller_gmv_summary(sellers: DataFrame, orders: DataFrame, anchor: dt.date |
         "seller_id",
         "order_date",
         "gmv",
+        unique=orders_unique,
     )
     in_cur = od >= F.lit(cur_start)
     in_prev = (od >= F.lit(prev_start)) & (od < F.lit(cur_start))
@@ -91,14 +94,16 @@ def returns_per_order(returns: DataFrame) -> DataFrame:
     )
 
 
-def seller_return_rates(sellers: DataFrame, orders: DataFrame, returns: DataFrame) -> DataFrame:
+def seller_return_rates(
+    sellers: DataFrame, orders: DataFrame, returns: DataFrame, orders_unique: bool = False
+) -> DataFrame:
     """Per seller, lifetime: distinct orders, returns matched through those orders, rate and reasons.
 
     A return counts for the seller of its order, whatever its own ``seller_id``;
     an order returned twice adds two; orphan returns count nowhere. The rate is
     rounded half away from zero to one place on the exact integer ratio.
     """
-    order_sellers = distinct_orders(orders.where(F.col("seller_id").isNotNull()), "seller_id")
+    order_sellers = distinct_orders(orders.where(F.col("seller_id").isNotNull()), "seller_id", unique=orders_unique)
     # Both sides are keyed (and partitioned) by order_id, so the join needs no extra shuffle.
     per_seller = (
         order_sellers.join(returns_per_order(returns), "order_id", "left")
@@ -172,7 +177,9 @@ def competitor_median_price(listings: DataFrame) -> DataFrame:
     return median.select("category", (F.bround(F.col("median_cents"), 0) / 100.0).alias("competitor_median_price"))
 
 
-def seller_monthly_trend(orders: DataFrame, anchor: dt.date | None = None, months: int = TREND_MONTHS) -> DataFrame:
+def seller_monthly_trend(
+    orders: DataFrame, anchor: dt.date | None = None, months: int = TREND_MONTHS, orders_unique: bool = False
+) -> DataFrame:
     """Wide monthly GMV: one row per seller with an order in the last ``months`` calendar months.
 
     Columns are ``seller_id`` and one ``YYYY-MM`` column per month, oldest first,
@@ -187,6 +194,7 @@ def seller_monthly_trend(orders: DataFrame, anchor: dt.date | None = None, month
         "seller_id",
         "order_date",
         "gmv",
+        unique=orders_unique,
     ).withColumn("month", F.trunc(od, "month"))
     # Conditional sums are a pivot with a fixed column list, aggregated in one pass.
     wide = recent.groupBy("seller_id").agg(

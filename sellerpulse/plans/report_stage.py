@@ -1,37 +1,42 @@
 """The report stage: five seller and category reports written as one batch job.
 
-The anchor (latest order date) is computed once and shared by all reports.
-Each report is written to its own folder with overwrite, sorted for reading,
-so a rerun after a stop replaces partial output. The manifest counts the rows
-read back from each written report.
+The anchor (latest order date) is computed once and shared by all reports, and
+the order feed is deduplicated once into a staged table that the three
+order-based reports read, so the stage shuffles the feed once rather than
+three times. Each report is written to its own folder with overwrite, sorted
+for reading, so a rerun after a stop replaces partial output. The manifest
+counts the rows read back from each written report.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerpulse.operators import reports as Q
+from sellerpulse.operators.cleaning import distinct_orders
 from sellerpulse.sources.tables import SellerTables
 
 
-def build_reports(tables: SellerTables, anchor: dt.date) -> dict[str, DataFrame]:
+def build_reports(tables: SellerTables, anchor: dt.date, orders_unique: bool = False) -> dict[str, DataFrame]:
     """The five reports at one anchor, each sorted as it is presented."""
     t = tables
+    u = orders_unique
     return {
-        "seller_gmv_summary": Q.seller_gmv_summary(t.sellers, t.orders, anchor).orderBy(
+        "seller_gmv_summary": Q.seller_gmv_summary(t.sellers, t.orders, anchor, orders_unique=u).orderBy(
             F.col("gmv_last_30d").desc(), "seller_id"
         ),
-        "seller_return_rates": Q.seller_return_rates(t.sellers, t.orders, t.returns).orderBy(
+        "seller_return_rates": Q.seller_return_rates(t.sellers, t.orders, t.returns, orders_unique=u).orderBy(
             F.col("return_rate_pct").desc_nulls_last(), "seller_id"
         ),
         "category_pricing_benchmark": Q.category_pricing_benchmark(t.listings).orderBy(
             F.col("price_gap_pct").desc_nulls_last(), "category"
         ),
-        "seller_monthly_trend": Q.seller_monthly_trend(t.orders, anchor).orderBy("seller_id"),
+        "seller_monthly_trend": Q.seller_monthly_trend(t.orders, anchor, orders_unique=u).orderBy("seller_id"),
         "seller_catalogue_health": Q.seller_catalogue_health(t.sellers, t.listings).orderBy(
             F.col("total_listings").desc(), "seller_id"
         ),
@@ -43,8 +48,11 @@ def report_stage_run(
 ) -> DataFrame:
     """Write every report under ``out_dir/<report>``; return ``report_name, row_count, anchor_date``."""
     a = anchor or Q.latest_order_date(tables.orders)
+    staged = os.path.join(out_dir, "_unique_orders")
+    distinct_orders(tables.orders, "seller_id", "order_date", "gmv").write.mode("overwrite").parquet(staged)
+    unique = replace(tables, orders=spark.read.parquet(staged))
     parts = []
-    for name, df in build_reports(tables, a).items():
+    for name, df in build_reports(unique, a, orders_unique=True).items():
         path = os.path.join(out_dir, name)
         df.write.mode("overwrite").parquet(path)
         parts.append(
