@@ -93,11 +93,13 @@ def test_csv_keeps_awkward_names_and_nulls(spark, scratch):
     assert rows_of(back) == rows_of(df)
 
 
-def test_stream_results_match_reference(spark, sf01, scratch):
-    con = duck(sf01)
-    assert_same(SJ.orders_dedup(spark, sf01, os.path.join(scratch, "d")), con, SJ.ORDERS_DEDUP_SQL)
-    assert_same(SJ.seller_daily_gmv(spark, sf01, os.path.join(scratch, "g")), con, SJ.SELLER_DAILY_GMV_SQL)
-    assert_same(SJ.return_reason_counts(spark, sf01, os.path.join(scratch, "r")), con, SJ.RETURN_REASON_COUNTS_SQL)
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_stream_results_match_reference(spark, request, which, scratch):
+    base = request.getfixturevalue(which)
+    con = duck(base)
+    assert_same(SJ.orders_dedup(spark, base, os.path.join(scratch, "d")), con, SJ.ORDERS_DEDUP_SQL)
+    assert_same(SJ.seller_daily_gmv(spark, base, os.path.join(scratch, "g")), con, SJ.SELLER_DAILY_GMV_SQL)
+    assert_same(SJ.return_reason_counts(spark, base, os.path.join(scratch, "r")), con, SJ.RETURN_REASON_COUNTS_SQL)
 
 
 def test_streams_survive_restarts_and_batch_sizes(spark, odd, scratch):
