@@ -134,3 +134,22 @@ def test_streams_survive_restarts_and_batch_sizes(spark, odd, scratch):
         resumed = run(spark, feed, os.path.join(scratch, "work", key))
         whole = run(spark, odd, os.path.join(scratch, "whole", key))
         assert rows_of(resumed) == rows_of(whole), key
+
+
+def test_dashboard_refresh_writes_every_view(spark, sf01, scratch):
+    from sellerpulse.operators import scoring
+    from sellerpulse.plans import dashboard
+
+    t = load_tables(spark, sf01)
+    scores = scoring.stand_in_scores(t.sellers, t.orders, t.returns, t.listings)
+    manifest = {
+        r.view: r.rows
+        for r in dashboard.dashboard_tables_refresh(spark, t, scores, scratch, ["Footwear"], ["High", "Medium"]).collect()
+    }
+    views = dashboard.dashboard_views(t, scores, ["Footwear"], ["High", "Medium"])
+    assert set(manifest) == set(views)
+    for name, df in views.items():
+        assert manifest[name] == df.count(), name
+        assert rows_of(spark.read.parquet(os.path.join(scratch, name))) == rows_of(df), name
+    # The pricing views ignore the tier selection and keep only the chosen category.
+    assert {r.category for r in spark.read.parquet(os.path.join(scratch, "price_comparison")).collect()} == {"Footwear"}
