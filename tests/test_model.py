@@ -224,3 +224,33 @@ def test_model_store_round_trip(spark, scratch):
     prior = training.fit_churn_model(train.where("label = 1"))
     churn.save_fitted(spark, prior, f"{scratch}/p")
     assert churn.load_fitted(spark, f"{scratch}/p").prior == 1.0
+
+
+def test_model_run_laws(spark, sf01, scratch):
+    """A short model run over the test tables keeps the laws of the full one."""
+    from sellerpulse.model.churn import ChurnModelRun
+    from sellerpulse.sources.tables import load_tables
+
+    t = load_tables(spark, sf01)
+    run = ChurnModelRun.prepare(spark, t, settings=training.GBTSettings(rounds=5), scratch=f"{scratch}/run")
+    run.store = None
+    run.fit_all()
+    cohort_n = run.cohort.count()
+    oof = run.out_of_fold()
+    assert oof.count() == cohort_n == oof.select("seller_id").distinct().count()
+    folds = {r.seller_id: r.fold for r in run.folds.collect()}
+    assert all(folds[r.seller_id] == r.fold for r in oof.collect())
+    assert all(0.0 <= r.churn_probability <= 1.0 for r in oof.collect())
+    ev = run.evaluation().collect()
+    assert len(ev) == 8 and all(0.0 <= r.value <= 1.0 for r in ev)
+    test_ids = {r.seller_id for r in run.split.where("split = 'test'").collect()}
+    preds = run.holdout_predictions().collect()
+    assert {r.seller_id for r in preds} == test_ids
+    shap = run.shap_values()
+    per = shap.groupBy("seller_id").agg(F.sum("shap_value").alias("s"), F.first("base_value").alias("b"),
+                                        F.first("margin").alias("m")).collect()
+    assert {r.seller_id for r in per} == test_ids
+    assert all(math.isclose(r.s + r.b, r.m, rel_tol=1e-6, abs_tol=1e-9) for r in per)
+    summary = run.model_summary().collect()
+    assert len(summary) == len(run.feature_names)
+    assert math.isclose(sum(r.importance for r in summary), 1.0, rel_tol=1e-6)
