@@ -10,10 +10,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHIPPED = "sellerpulse_package.zip"
 
 # Settings every job relies on: UTC dates, adaptive execution with skew handling.
 DEFAULT_CONF = {
@@ -60,3 +62,19 @@ def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A location no earlier run used, for scratch output of one run of ``job``."""
     return job_dir(spark, job, "run-" + uuid.uuid4().hex[:12])
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per application, so their Python workers can import it."""
+    context = spark.sparkContext
+    if any(os.path.basename(path) == SHIPPED for path in context._python_includes):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="sellerpulse-code-"), SHIPPED)
+    with zipfile.ZipFile(archive, "w") as out:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(root)))
+    context.addPyFile(archive)
