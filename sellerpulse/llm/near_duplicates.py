@@ -11,9 +11,10 @@ are linked when their sets of runs really overlap enough.
 Large groups never meet pairwise. Texts with equal sets of runs are merged
 first. Then the most central text of every band bucket is compared with the
 others and joins most of them into one class. Only pairs from different classes
-are still open after that; once they are few for the number of texts, all of
-them are compared, and until then further centres reduce them. So every pair
-that shares a bucket ends up in one class or is known to be unlike.
+are still open after that. A bucket with few of them compares them all; a
+crowded one compares its next centre and is then split by the texts' next bands, again
+and again until its parts are small. So a link between two texts that are
+both unlike every centre is found where they agree on several bands in a row.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ from sellerpulse.llm.words import mix, words
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
-# Open pairs per bucket entry that are compared at once.
-OPEN_PAIRS = 10
+# A bucket with more open pairs than this per text is crowded.
+OPEN_PAIRS = 5
 # Runs are told apart by 48 bits; the other 16 number the texts that are sorted together.
 RUN_BITS = 48
 
@@ -143,12 +144,17 @@ def connected_components(spark: SparkSession, links: DataFrame, folder: str) ->
             return labels
 
 
-def _centre_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of every bucket's most central text with those of other classes, and the buckets without their centres."""
+def _centred(members: DataFrame) -> DataFrame:
+    """``members`` with the most central text of their bucket (``other``) and its class."""
     centre = members.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "class_id")).alias("centre"))
-    centred = members.join(centre, "bucket").withColumn("other", -F.col("centre.id"))
-    pairs = centred.where("class_id != centre.class_id").select("doc_id", "other")
-    return pairs, centred.where("doc_id != other").select("bucket", "doc_id", "weight")
+    named = centre.select("bucket", (-F.col("centre.id")).alias("other"), F.col("centre.class_id").alias("other_class"))
+    return members.join(named, "bucket")
+
+
+def _split(members: DataFrame, bands: DataFrame, first: int) -> DataFrame:
+    """The same texts in finer buckets: those that also agree on as many bands more as they agreed on before, ``first``."""
+    more = [F.col("bands")[(F.col("band") + step) % BANDS] for step in range(first, min(2 * first, BANDS))]
+    return members.join(bands, "doc_id").withColumn("bucket", F.xxhash64("bucket", *more)).select("bucket", "band", "doc_id", "weight")
 
 
 def _open_pairs(members: DataFrame) -> DataFrame:
@@ -174,39 +180,40 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     # One representative per set of runs stands for all its copies.
     kept = sketched.where("content is not null").groupBy("content").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("rep_id"))
     kept = _written(kept, folder, "representatives")
-    rows = kept.select(F.explode("bands").alias("bucket"), F.col("rep_id").alias("doc_id"))
+    rows = kept.select(F.posexplode("bands").alias("band", "bucket"), F.col("rep_id").alias("doc_id"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = _written(rows.join(shared, "bucket"), folder, "members")
     company = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     company = _written(company, folder, "company")
-    members = _written(members.select("bucket", "doc_id").join(company, "doc_id"), folder, "weighted")
+    members = _written(members.select("bucket", "band", "doc_id").join(company, "doc_id"), folder, "weighted")
 
     candidates = company.select(F.col("doc_id").alias("candidate"))
     wanted = texts.join(candidates.hint("shuffle_hash"), texts["doc_id"] == candidates["candidate"], "left_semi")
     runs = _written(wanted.mapInArrow(_shingle_sets, "doc_id long, runs array<long>"), folder, "runs")
 
-    members = members.select("bucket", "doc_id", "weight")
+    bands = kept.select(F.col("rep_id").alias("doc_id"), "bands")
     links = classes = None
-    turn, finished = 0, False
-    while not finished:
-        turn += 1
+    turn, agreed = 0, 1
+    while True:
         if classes is None:
             placed = members.withColumn("class_id", F.col("doc_id"))
         else:
             placed = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
         spread = placed.groupBy("bucket", "class_id").agg(F.count("*").alias("n")).groupBy("bucket")
         spread = spread.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("settled")).where("n * n > settled")
-        spread = _written(spread, folder, f"open-{turn}")
-        pairs_left, entries = spread.agg(F.sum((F.col("n") * F.col("n") - F.col("settled")) / 2), F.sum("n")).first()
-        if not entries:
+        crowded = (F.col("n") * F.col("n") - F.col("settled")) / 2 > OPEN_PAIRS * F.col("n") if 0 < turn and agreed < BANDS else F.lit(turn == 0)
+        placed = _written(placed.join(spread.select("bucket", crowded.alias("crowded")), "bucket"), folder, f"open-{turn}")
+        if placed.isEmpty():
             break
-        placed = placed.join(spread.select("bucket"), "bucket", "left_semi")
-        finished = pairs_left <= OPEN_PAIRS * entries
-        if finished:
-            pairs = _open_pairs(placed)
+        centred = _centred(placed.where("crowded"))
+        pairs = centred.where("class_id != other_class").select("doc_id", "other").union(_open_pairs(placed.where("not crowded")))
+        if turn == 0:
+            members = placed.select("bucket", "band", "doc_id", "weight")
         else:
-            pairs, members = _centre_pairs(placed)
-            members = _written(members, folder, f"members-{turn}")
+            rest = centred.where("doc_id != other").select("bucket", "band", "doc_id", "weight")
+            members = _written(_split(rest, bands, agreed), folder, f"members-{turn}")
+            agreed *= 2
+        turn += 1
         pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
         pairs = pairs.join(runs.select(F.col("doc_id").alias("a"), F.col("runs").alias("runs_a")), "a")
         pairs = pairs.join(runs.select(F.col("doc_id").alias("b"), F.col("runs").alias("runs_b")), "b")
