@@ -33,7 +33,7 @@ from sellerpulse.llm.words import mix
 
 SHARPNESS = 1.0
 # Python strings are decoded in runs of about this many characters.
-CHUNK_CHARS = 8 << 20
+CHUNK_CHARS = 1 << 20
 # Letters of distinct pre-tokens whose pieces are looked up at once.
 LOOKUP_LETTERS = 1 << 17
 _STEP = np.uint64(0x9E3779B97F4A7C15)
