@@ -13,11 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sellerpulse import session
+
 _PID = "__range_id"
 _LOCAL = "__range_row"
 _OFFSET = "__range_offset"
 
 
+def _written_ranges(ranged: DataFrame) -> DataFrame:
+    """The table as written once: sampling a range partitioning again could deal the rows out differently."""
+    path = session.fresh_dir(ranged.sparkSession, "ranges")
+    ranged.write.parquet(path)
+    return ranged.sparkSession.read.schema(ranged.schema).parquet(path)
+
+
 def with_position(
     df: DataFrame,
     order: Sequence[Column],
@@ -31,9 +40,7 @@ def with_position(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The range shuffle feeds both the per-range counts and the numbering; Spark
-    # reuses the one exchange, so both see the same assignment of rows to ranges.
-    ranged = (
+    ranged = _written_ranges(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
@@ -82,7 +89,7 @@ def with_running_total(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
+    ranged = _written_ranges(df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id()))
     within = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("__local", F.sum(weight).over(within))
     # One row per range: bounded by ``n``.

@@ -31,6 +31,7 @@ from sellerpulse.plans import report_stage as P_reports
 from sellerpulse.plans import upsert as P_upsert
 from sellerpulse.sources import schemas
 from sellerpulse.sources.tables import SellerTables, load_tables
+from sellerpulse.streaming import feeds as SF
 from sellerpulse.streaming import jobs as SJ
 
 # The selection shown by the filtered portfolio view.
@@ -322,7 +323,7 @@ def ingest_raw_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orders_upsert_merge(spark: SparkSession, base: str) -> DataFrame:
-    target = session.job_dir(spark, "orders_upsert_merge", "target")
+    target = SF.stream_dir(spark, "orders_upsert_merge", base)  # one target per source folder
     return P_upsert.orders_upsert_merge(spark, _t(spark, base).orders, target)
 
 

@@ -39,4 +39,4 @@ def distinct_returns(returns: DataFrame, *columns: str) -> DataFrame:
 def normalised_reason(col: Column | str = "return_reason") -> Column:
     """Return reason trimmed of white space and lower-cased; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.regexp_replace(c, r"(?U)\A\s+|\s+\z", ""))

@@ -194,6 +194,7 @@ def feature_return_quality(
     )
 
 
+# Gaps are summed as integers of this many units per percent.
 GAP_SCALE = 10**9
 
 
@@ -202,12 +203,14 @@ def catalogue_activity(listings: DataFrame) -> DataFrame:
 
     A null competitor price is not above; a zero one is above. The gap mean
     covers listings with a positive competitor price. Each listing's gap percent
-    is rounded to 9 decimals as an integer, so the sum is exact and the mean does
-    not depend on the order rows arrive in.
+    is rounded to 9 decimals and summed as a wide integer, so the sum is exact for
+    prices of any size and the mean does not depend on the order rows arrive in.
     """
     listed, comp = F.col("listed_price"), F.col("competitor_price")
     lc, cc = rounding.cents(listed), rounding.cents(comp)
-    gap_units = F.when(comp > 0, rounding.div_round_half_up((lc - cc) * F.lit(100 * GAP_SCALE).cast(rounding.BIG), cc))
+    gap = ((lc - cc) * 100).cast("decimal(22,0)") / cc.cast("decimal(18,0)")
+    units = gap.cast("decimal(29,9)") * F.lit(GAP_SCALE).cast("decimal(10,0)")
+    gap_units = F.when(comp > 0, units.cast(rounding.BIG))
     return listings.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("n_listings"),
         F.count_if(listed > comp).alias("n_above"),

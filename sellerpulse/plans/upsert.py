@@ -27,21 +27,24 @@ from pyspark.sql import functions as F
 ORDER_COLUMNS = ["order_id", "seller_id", "order_date", "gmv", "num_items", "category", "ingested_at"]
 
 
+FILES_PER_DAY = 4
+
+
 def ingest_day(col: str = "ingested_at") -> F.Column:
     """UTC calendar day of an ingestion timestamp."""
     return F.to_date(F.to_utc_timestamp(F.col(col), F.current_timezone()))
 
 
-def committed_days(spark: SparkSession, target: str) -> set[dt.date]:
-    """Batch days already recorded in the commit log (one value per day)."""
+def committed_deliveries(spark: SparkSession, target: str) -> set[tuple[dt.date, str]]:
+    """Arrival days and content marks already recorded in the commit log (one value per delivery)."""
     log = os.path.join(target, "_commits")
     try:
-        rows = spark.read.parquet(log).select("ingest_day").distinct().collect()
+        rows = spark.read.parquet(log).select("ingest_day", "delivery").distinct().collect()
     except Exception as err:  # the log does not exist before the first commit
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return set()
         raise
-    return {r[0] for r in rows}
+    return {(r[0], r[1]) for r in rows}
 
 
 def apply_batches(
@@ -53,31 +56,34 @@ def apply_batches(
 ) -> list[dt.date]:
     """Apply the uncommitted batch days of ``orders`` (or the given ``days``) in day order.
 
-    Returns the days applied by this call. Already committed days are skipped,
-    so calling it again, or after a stop, changes nothing that was committed.
+    Returns the days applied by this call. What a day delivered is marked by its
+    number of rows and a checksum over them: the same delivery is applied once,
+    and a day that brings other rows later is applied again beside its earlier
+    ones.
     """
     staged = orders.select(*ORDER_COLUMNS).withColumn("ingest_day", ingest_day())
-    # One value per arrival day: the batch list.
-    pending = sorted(r[0] for r in staged.select("ingest_day").distinct().collect())
-    if days is not None:
-        wanted = set(days)
-        pending = [d for d in pending if d in wanted]
-    done = committed_days(spark, target)
-    pending = [d for d in pending if d not in done]
-    for start in range(0, len(pending), days_per_commit):
-        group = pending[start : start + days_per_commit]
-        batch = staged.where(F.col("ingest_day").isin(group))
+    mark = F.concat_ws("-", F.count("*"), F.sum(F.xxhash64(*ORDER_COLUMNS).cast("decimal(38,0)")))
+    # One row per arrival day: the batch list.
+    found = staged.groupBy("ingest_day").agg(mark.alias("delivery")).collect()
+    done = committed_deliveries(spark, target)
+    wanted = None if days is None else set(days)
+    fresh = sorted((r["ingest_day"], r["delivery"]) for r in found if (r["ingest_day"], r["delivery"]) not in done)
+    fresh = [d for d in fresh if wanted is None or d[0] in wanted]
+    pending = [day for day, _ in fresh]
+    for start in range(0, len(fresh), days_per_commit):
+        group = fresh[start : start + days_per_commit]
+        log = spark.createDataFrame(group, "ingest_day date, delivery string")
+        # A day's rows go to several tasks, so a busy day is no bottleneck.
+        spread = F.pmod(F.xxhash64("order_id"), F.lit(FILES_PER_DAY))
         (
-            batch.repartition("ingest_day")
+            staged.join(F.broadcast(log), "ingest_day")
+            .repartition("ingest_day", spread)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingest_day")
+            .partitionBy("ingest_day", "delivery")
             .parquet(os.path.join(target, "batches"))
         )
-        log = spark.createDataFrame([(d,) for d in group], "ingest_day date").withColumn(
-            "committed_at", F.current_timestamp()
-        )
-        log.write.mode("append").parquet(os.path.join(target, "_commits"))
+        log.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(os.path.join(target, "_commits"))
     return pending
 
 
@@ -87,8 +93,8 @@ def merged_view(spark: SparkSession, target: str) -> DataFrame:
     Ties keep the row of the earliest batch. Uncommitted partitions are ignored.
     """
     batches = spark.read.parquet(os.path.join(target, "batches"))
-    committed = spark.read.parquet(os.path.join(target, "_commits")).select("ingest_day").distinct()
-    rows = batches.join(committed, "ingest_day", "left_semi")
+    committed = spark.read.parquet(os.path.join(target, "_commits")).select("ingest_day", "delivery").distinct()
+    rows = batches.join(committed, ["ingest_day", "delivery"], "left_semi")
     rank = Window.partitionBy("order_id").orderBy(
         F.col("ingested_at").desc(), F.col("ingest_day").asc(), *[F.col(c).asc_nulls_first() for c in ORDER_COLUMNS]
     )

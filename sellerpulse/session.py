@@ -2,12 +2,14 @@
 
 Jobs that write tables, checkpoints or stream state put them under the folder
 the cluster names in ``spark.checkpoint.dir``, which every executor can reach.
-Only when a session has none (a laptop or a test) does the library create one.
+Only a session in local mode may do without one; the library then creates a
+private folder.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -41,14 +43,15 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for this session's outputs and checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set, a new private folder is created and registered as both.
+    neither is set, local mode gets a new private folder and a cluster an error.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="sellerpulse-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured

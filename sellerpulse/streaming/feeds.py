@@ -1,7 +1,7 @@
 """Streaming sources over the order and return feeds, and an idempotent upsert sink.
 
-The feeds are read with the file source, one file per micro-batch, in the
-order the files are listed. Aggregates are emitted in update mode through
+The feeds are read with the file source, a bounded number of files per
+micro-batch, in the order the files are listed. Aggregates are emitted in update mode through
 ``foreachBatch``: each micro-batch writes its changed rows to its own
 ``batch_id`` partition with a dynamic overwrite, so a batch replayed after a
 restart rewrites the same rows, and the result is the latest row per key.
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from sellerpulse import session
 from sellerpulse.sources import schemas
 
+FILES_PER_BATCH = 1000
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -32,13 +33,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def read_feed(spark: SparkSession, base: str, table: str, schema: StructType | None = None) -> DataFrame:
-    """The files ``<base>/<table>*.parquet`` as a stream, one file per trigger, oldest first."""
+def read_feed(
+    spark: SparkSession, base: str, table: str, schema: StructType | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The files ``<base>/<table>*.parquet``, or the files in folders of such names, as a stream, oldest first."""
     return (
         spark.readStream.schema(schema or schemas.TABLE_SCHEMAS[table])
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .parquet(base)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{base}/{table}*.parquet")
     )
 
 

@@ -23,13 +23,7 @@ from sellerpulse.operators.cleaning import normalised_reason
 from sellerpulse.streaming import feeds
 from sellerpulse.plans.upsert import ORDER_COLUMNS
 
-# Deliveries of one order share their ingestion time, so a short delay bounds
-# the deduplication state without dropping any first delivery.
-DEDUP_DELAY = "1 hour"
 LATE_DAYS = 7
-# Event-time delay of the daily aggregate: longer than the lateness rule, so a
-# row the rule accepts is never dropped as late by the watermark.
-DAILY_DELAY = f"{LATE_DAYS + 2} days"
 
 
 def _midnight_utc(day: F.Column) -> F.Column:
@@ -40,11 +34,9 @@ def orders_dedup(spark: SparkSession, base: str, work: str | None = None) -> Dat
     """Each ``order_id`` of the order feed once, as first delivered, all columns unchanged."""
     work = work or feeds.stream_dir(spark, "streaming_orders_dedup", base)
     sink, checkpoint = os.path.join(work, "sink"), os.path.join(work, "checkpoint")
-    stream = (
-        feeds.read_feed(spark, base, "seller_orders")
-        .withWatermark("ingested_at", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["order_id"])
-    )
+    feeds.use_rocksdb_state(spark)
+    # Files written side by side overlap in time, so every key stays in state, on disk.
+    stream = feeds.read_feed(spark, base, "seller_orders").dropDuplicates(["order_id"])
     query = (
         stream.writeStream.format("parquet")
         .option("path", sink)
@@ -66,18 +58,15 @@ def seller_daily_gmv(spark: SparkSession, base: str, work: str | None = None) ->
     on_time = orders.where(
         F.col("seller_id").isNotNull()
         & (F.col("ingested_at") < _midnight_utc(F.date_add(F.col("order_date"), LATE_DAYS + 1)))
-    ).withColumn("order_day_ts", _midnight_utc(F.col("order_date")))
-    # One event-time watermark on the order day drives both the deduplication
-    # state and the daily groups. Rows arrive in ingestion order, so a row the
-    # lateness rule accepts is always above it.
-    deduped = on_time.withWatermark("order_day_ts", DAILY_DELAY).dropDuplicatesWithinWatermark(["order_id"])
-    daily = deduped.groupBy("seller_id", "order_day_ts", "order_date").agg(
+    )
+    # Lateness is judged row by row above. A watermark would also drop accepted rows of files that overlap in time.
+    deduped = on_time.dropDuplicates(["order_id"])
+    daily = deduped.groupBy("seller_id", "order_date").agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("gmv"), F.lit(0)).cast("decimal(18,2)").alias("gmv"),
     )
     query = (
-        daily.drop("order_day_ts")
-        .writeStream.outputMode("update")
+        daily.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(feeds.upsert_batches(target))
         .trigger(availableNow=True)

@@ -11,6 +11,7 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 TABLES = ["sellers", "seller_orders", "order_returns", "product_listings"]
@@ -25,8 +26,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # The cluster's shared folder when the settings name one; a private one otherwise.
+    shared = SparkConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="sellerpulse-test-")
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.checkpoint.dir", shared)
         .appName("sellerpulse-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
@@ -35,9 +39,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # The cluster's shared folder when the session names one; a private one otherwise.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sellerpulse-test-"))
     yield session
     session.stop()
 

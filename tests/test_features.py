@@ -143,3 +143,12 @@ def test_repartitioning_never_changes_features(spark, sf001):
 def test_windows_nest(spark, sf01):
     for r in jobs.feature_trailing_activity(spark, sf01).collect():
         assert r.gmv_30d <= r.gmv_60d <= r.gmv_90d
+
+
+def test_price_gap_of_extreme_prices(spark):
+    # Made-up listing whose price is far above the competitor's.
+    rows = spark.createDataFrame([("S1", "1000000.00", "0.01")], "seller_id string, listed string, comp string").select(
+        "seller_id", F.col("listed").cast("decimal(18,2)").alias("listed_price"), F.col("comp").cast("decimal(18,2)").alias("competitor_price")
+    )
+    row = X.catalogue_activity(rows).first()
+    assert row.gap_units == 9_999_999_900 * X.GAP_SCALE

@@ -10,6 +10,7 @@ from helpers import assert_same, rows_of
 from pyspark.sql import functions as F
 
 from sellerpulse import jobs
+from sellerpulse.functions.ranking import with_position
 from sellerpulse.plans import csv_export, ingest, report_stage, upsert
 from sellerpulse.sources import schemas
 from sellerpulse.sources.tables import load_tables
@@ -84,7 +85,7 @@ def test_csv_round_trip_is_exact(spark, request, which, scratch):
 
 def test_csv_keeps_awkward_names_and_nulls(spark, scratch):
     # Made-up names for the test: spaces, tabs, quotes, a line break, non-ASCII and an empty string.
-    names = ["  padded  ", "tab\there", 'say "hi"', "two\nlines", "Ünïcødé", "", None, "x" * 600]
+    names = ["\\N", "\\", "\\\\N", "  padded  ", "tab\there", 'say "hi"', "two\nlines", "Ünïcødé", "", None, "x" * 600]
     df = spark.createDataFrame(
         [(f"S{i}", n, "C", i, 0, None if i % 2 else 1.5, 0, 0, 0) for i, n in enumerate(names)],
         schemas.SELLER_RETURN_RATES,
@@ -153,3 +154,28 @@ def test_dashboard_refresh_writes_every_view(spark, sf01, scratch):
         assert rows_of(spark.read.parquet(os.path.join(scratch, name))) == rows_of(df), name
     # The pricing views ignore the tier selection and keep only the chosen category.
     assert {r.category for r in spark.read.parquet(os.path.join(scratch, "price_comparison")).collect()} == {"Footwear"}
+
+
+def test_upsert_keeps_rows_that_a_day_delivers_later(spark, sf001, scratch):
+    orders = load_tables(spark, sf001).orders
+    half = orders.where(F.pmod(F.xxhash64("order_id"), F.lit(2)) == 0)
+    upsert.orders_upsert_merge(spark, half, scratch)
+    merged = upsert.orders_upsert_merge(spark, orders, scratch)
+    assert_same(merged, duck(sf001), upsert.MERGED_ORDERS_SQL)
+
+
+def test_streams_read_folders_whose_files_overlap_in_time(spark, sf001, scratch):
+    """The order feed as a folder of part files, each with rows of all days."""
+    feed = os.path.join(scratch, "parts")
+    load_tables(spark, sf001).orders.repartition(3, "seller_id").write.parquet(os.path.join(feed, "seller_orders.parquet"))
+    con = duck(sf001)
+    assert_same(SJ.orders_dedup(spark, feed, os.path.join(scratch, "d2")), con, SJ.ORDERS_DEDUP_SQL)
+    assert_same(SJ.seller_daily_gmv(spark, feed, os.path.join(scratch, "g2")), con, SJ.SELLER_DAILY_GMV_SQL)
+
+
+def test_positions_of_many_rows_with_other_columns(spark):
+    """Rows with a payload column, where the numbering and its offsets use different columns."""
+    rows = spark.range(50_000).select(F.xxhash64("id").alias("key"), "id", F.repeat(F.lit("x"), 50).alias("payload"))
+    placed = with_position(rows, [F.col("key")], partitions=8)
+    expected = {r.id: i for i, r in enumerate(sorted(rows.select("key", "id").collect(), key=lambda r: r.key), 1)}
+    assert {r.id: r.position for r in placed.select("id", "position").collect()} == expected
