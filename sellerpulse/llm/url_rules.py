@@ -56,7 +56,8 @@ def token_frequencies(places: DataFrame, tokens: list[str]) -> dict[str, int]:
     """In how many rows of ``places`` (``host``, ``path``) each of the given tokens occurs."""
     words = F.array_distinct(F.regexp_extract_all(F.concat("host", "path"), F.lit(f"({TOKEN.pattern})"), F.lit(1)))
     wanted = places.sparkSession.createDataFrame([(t,) for t in tokens], "token string")
-    counts = places.select(F.explode(words).alias("token")).join(wanted, "token", "left_semi").groupBy("token").count()
+    # The rules travel to every task anyway, so their tokens can too; a token in most URLs then stays spread out.
+    counts = places.select(F.explode(words).alias("token")).join(F.broadcast(wanted), "token", "left_semi").groupBy("token").count()
     return {row["token"]: row["count"] for row in counts.collect()}
 
 
