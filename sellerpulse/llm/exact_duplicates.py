@@ -38,6 +38,8 @@ def update_state(spark, folder: str) -> DataFrame:
     overwrites its own rows.
     """
     use_rocksdb_state(spark)
+    # Otherwise every state partition reserves megabytes of disk for its logs, however small it is.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/state/batch={batch_id}")
