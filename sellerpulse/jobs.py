@@ -9,7 +9,6 @@ as report anchor, and, for the dashboard views, the stand-in score table.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from sellerpulse import session
 from sellerpulse.model import explain
 from sellerpulse.model import sampling as S
 from sellerpulse.model.churn import ChurnModelRun
+from sellerpulse.operators import cohorts as C
 from sellerpulse.operators import evaluation as E
 from sellerpulse.operators import features as X
 from sellerpulse.operators import portfolio as D
@@ -27,10 +27,13 @@ from sellerpulse.plans import churn_run as P_churn
 from sellerpulse.plans import csv_export as P_csv
 from sellerpulse.plans import dashboard as P_dashboard
 from sellerpulse.plans import ingest as P_ingest
+from sellerpulse.plans import input_profile as P_profile
 from sellerpulse.plans import report_stage as P_reports
+from sellerpulse.plans import revisions as P_revisions
+from sellerpulse.plans import sql_reports as P_sql
 from sellerpulse.plans import upsert as P_upsert
 from sellerpulse.sources import schemas
-from sellerpulse.sources.tables import SellerTables, load_tables
+from sellerpulse.sources.tables import SellerTables, delivery_mark, load_tables, table_path
 from sellerpulse.streaming import feeds as SF
 from sellerpulse.streaming import jobs as SJ
 
@@ -69,6 +72,16 @@ def seller_catalogue_health(spark: SparkSession, base: str) -> DataFrame:
     return Q.seller_catalogue_health(t.sellers, t.listings)
 
 
+def seller_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return C.seller_retention_cohorts(t.sellers, t.orders)
+
+
+def feature_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return C.feature_drift_report(t.sellers, t.orders, t.returns, t.listings, Q.latest_order_date(t.orders))
+
+
 def dataset_summary(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return Q.dataset_summary(t.sellers, t.orders, t.returns, t.listings)
@@ -260,18 +273,19 @@ def watchlist(spark: SparkSession, base: str) -> DataFrame:
     return D.watchlist(_all_selected(spark, base))
 
 
-# The churn model. Fits are kept per session and input folder, so the views
-# below share one hold-out model and one set of fold models.
+# The churn model. Fits are kept per session, input folder and delivery, so the views
+# below share one hold-out model and one set of fold models until the tables change.
 
-_RUNS: dict[tuple[int, str], ChurnModelRun] = {}
+_RUNS: dict[tuple[int, str, str], ChurnModelRun] = {}
 _RUNS_LOCK = threading.Lock()
 
 
 def churn_run(spark: SparkSession, base: str) -> ChurnModelRun:
-    key = (id(spark), os.path.abspath(base))
+    tables = _t(spark, base)
+    key = (id(spark), base, delivery_mark(tables))
     with _RUNS_LOCK:
         if key not in _RUNS:
-            _RUNS[key] = ChurnModelRun.prepare(spark, _t(spark, base))
+            _RUNS[key] = ChurnModelRun.prepare(spark, tables)
         return _RUNS[key]
 
 
@@ -346,7 +360,43 @@ def dashboard_tables_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 def churn_model_run(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return P_churn.churn_model_run(spark, t, churn_run(spark, base), session.job_dir(spark, "churn_model_run"))
+    return P_churn.churn_model_run(spark, t, churn_run(spark, base), SF.stream_dir(spark, "churn_model_run", base))
+
+
+def model_risk_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The cohort's score table with the churn model's out-of-fold probabilities."""
+    return P_churn.write_scores(spark, _t(spark, base), churn_run(spark, base), SF.stream_dir(spark, "churn_model_run", base))
+
+
+def portfolio_views_on_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every dashboard table refreshed from the model's scores; returns the figures about sellers."""
+    target = SF.stream_dir(spark, "portfolio_views_on_model_scores", base)
+    return P_dashboard.refresh_on_scores(spark, _t(spark, base), model_risk_scores(spark, base), target)
+
+
+def score_current_sellers(spark: SparkSession, base: str) -> DataFrame:
+    """Today's sellers scored with the model of the whole past cohort."""
+    t = _t(spark, base)
+    target = SF.stream_dir(spark, "score_current_sellers", base)
+    return P_churn.score_sellers(spark, t, churn_run(spark, base), Q.latest_order_date(t.orders), target)
+
+
+def orders_upsert_merge_replay(spark: SparkSession, base: str) -> DataFrame:
+    """The newest version of every order, from the order feed and the files of revisions."""
+    revisions = spark.read.schema(schemas.ORDER_REVISIONS).parquet(table_path(base, "order_revisions"))
+    target = SF.stream_dir(spark, "orders_upsert_merge_replay", base)
+    return P_revisions.merge_revisions(spark, _t(spark, base).orders, revisions, target)
+
+
+def csv_inputs_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Profile of every input column after a trip through CSV files."""
+    return P_profile.csv_inputs_profile(spark, base, SF.stream_dir(spark, "csv_inputs_profile", base))
+
+
+def sql_reports_on_named_tables(spark: SparkSession, base: str) -> DataFrame:
+    """The city report, asked in SQL over the named tables."""
+    P_sql.register_tables(_t(spark, base))
+    return P_sql.sql_report(spark, P_sql.CITY_REPORT, P_sql.latest_order_date(spark))
 
 
 # Streaming jobs over the feeds under ``base``; state and sinks live under the work folder.
@@ -360,5 +410,9 @@ def streaming_seller_daily_gmv(spark: SparkSession, base: str) -> DataFrame:
     return SJ.seller_daily_gmv(spark, base)
 
 
+def streaming_corrected_gmv(spark: SparkSession, base: str) -> DataFrame:
+    return SJ.corrected_gmv(spark, base)
+
+
 def streaming_return_reason_counts(spark: SparkSession, base: str) -> DataFrame:
     return SJ.return_reason_counts(spark, base)

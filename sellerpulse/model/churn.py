@@ -123,6 +123,13 @@ class ChurnModelRun:
             for j in jobs:
                 j.result()
 
+    def cohort_model(self) -> FittedModel:
+        """The model fitted on the whole cohort, as saved: the one that scores sellers outside it."""
+        rows = self.cohort.select("seller_id", "label", "features")
+        fit = lambda: training.fit_churn_model(training.oversampled(rows, self.oversample, self.settings.seed), self.settings)
+        fitted = self._stored("cohort", fit)
+        return fitted if self.store is None else load_fitted(self.spark, f"{self.store}/cohort")
+
     def train_rows(self) -> DataFrame:
         return self.cohort.join(
             self.split.where(F.col("split") == "train").select("seller_id"), "seller_id", "left_semi"

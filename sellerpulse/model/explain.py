@@ -1,7 +1,7 @@
 """Tree Shapley attributions of the boosted-tree churn score.
 
-Implements the path-dependent TreeSHAP algorithm (Lundberg, Erion and Lee,
-2018): for each tree, the expectation of the tree given a subset of features
+Values are those of path-dependent TreeSHAP (Lundberg, Erion and Lee, 2018),
+computed leaf by leaf for a whole batch of rows: for each tree, the expectation of the tree given a subset of features
 follows the known features and weights the other branches by the training
 cover (``rawCount``) of each node. Values are in log-odds: MLlib's margin is
 ``F = Σ w_t · tree_t(x)`` and the churn log-odds are ``2F``.
@@ -19,6 +19,7 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -42,12 +43,6 @@ class Tree:
     cover: np.ndarray
     weight: float = 1.0
 
-    def predict(self, x: np.ndarray) -> float:
-        j = 0
-        while self.left[j] >= 0:
-            j = self.left[j] if x[self.feature[j]] <= self.threshold[j] else self.right[j]
-        return float(self.value[j])
-
     def expected_value(self) -> float:
         leaves = self.left < 0
         return float(np.sum(self.value[leaves] * self.cover[leaves]) / self.cover[0])
@@ -91,69 +86,75 @@ def read_trees(spark: SparkSession, model_path: str) -> list[Tree]:
     return trees
 
 
-def _extend(path: list[list[float]], pz: float, po: float, pi: int) -> list[list[float]]:
-    """Grow the path by one feature, updating the permutation weights."""
-    m = [list(e) for e in path]
-    depth = len(m)
-    m.append([pi, pz, po, 1.0 if depth == 0 else 0.0])
-    for i in range(depth - 1, -1, -1):
-        m[i + 1][3] += po * m[i][3] * (i + 1) / (depth + 1)
-        m[i][3] = pz * m[i][3] * (depth - i) / (depth + 1)
-    return m
-
-
-def _unwind(path: list[list[float]], i: int) -> list[list[float]]:
-    """Undo the extension of element ``i`` of the path."""
-    m = [list(e) for e in path]
-    depth = len(m) - 1
-    n = m[depth][3]
-    zi, oi = m[i][1], m[i][2]
-    for j in range(depth - 1, -1, -1):
-        if oi != 0:
-            t = m[j][3]
-            m[j][3] = n * (depth + 1) / ((j + 1) * oi)
-            n = t - m[j][3] * zi * (depth - j) / (depth + 1)
-        else:
-            m[j][3] = m[j][3] * (depth + 1) / (zi * (depth - j))
-    for j in range(i, depth):
-        m[j][0], m[j][1], m[j][2] = m[j + 1][0], m[j + 1][1], m[j + 1][2]
-    return m[:depth]
-
-
-def tree_shap(tree: Tree, x: np.ndarray, phi: np.ndarray, scale: float = 1.0) -> None:
-    """Add ``scale`` times the tree's Shapley values for ``x`` to ``phi``."""
-
-    def recurse(j: int, path: list[list[float]], pz: float, po: float, pi: int) -> None:
-        path = _extend(path, pz, po, pi)
-        if tree.left[j] < 0:
-            for i in range(1, len(path)):
-                w = sum(e[3] for e in _unwind(path, i))
-                phi[int(path[i][0])] += scale * w * (path[i][2] - path[i][1]) * tree.value[j]
-            return
-        f = int(tree.feature[j])
-        hot, cold = (
-            (tree.left[j], tree.right[j]) if x[f] <= tree.threshold[j] else (tree.right[j], tree.left[j])
-        )
-        iz, io = 1.0, 1.0
-        k = next((i for i in range(1, len(path)) if int(path[i][0]) == f), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        cover = tree.cover[j]
-        recurse(int(hot), path, iz * tree.cover[hot] / cover, io, f)
-        recurse(int(cold), path, iz * tree.cover[cold] / cover, 0.0, f)
-
-    recurse(0, [], 1.0, 1.0, -1)
-
-
-def ensemble_shap(trees: Sequence[Tree], x: np.ndarray, n_features: int, log_odds_scale: float = 2.0):
-    """Shapley values, base value and margin of the weighted ensemble for one row, in log-odds."""
-    phi = np.zeros(n_features)
+@lru_cache(maxsize=None)
+def _subset_weights(features: int) -> np.ndarray:
+    """Matrix from the payoffs of all subsets of a few features (as bit masks) to the features' Shapley values."""
+    weights = np.zeros((1 << features, features))
+    for subset in range(1 << features):
+        size = subset.bit_count()
+        for i in range(features):
+            if subset >> i & 1:
+                weights[subset, i] = 1 / (features * math.comb(features - 1, size - 1))
+            else:
+                weights[subset, i] = -1 / (features * math.comb(features - 1, size))
+    return weights
+
+
+def _leaf_paths(tree: Tree) -> Iterator[tuple[int, dict[int, tuple[float, float, float]]]]:
+    """Every leaf with the features that its path asks for: value above, value up to, and share of the cover that passes."""
+    open_nodes = [(0, {})]
+    while open_nodes:
+        node, asked = open_nodes.pop()
+        if tree.left[node] < 0:
+            yield node, asked
+            continue
+        feature, limit = int(tree.feature[node]), float(tree.threshold[node])
+        above, up_to, share = asked.get(feature, (-math.inf, math.inf, 1.0))
+        for child, bounds in ((tree.left[node], (above, min(up_to, limit))), (tree.right[node], (max(above, limit), up_to))):
+            passed = share * tree.cover[child] / tree.cover[node]
+            open_nodes.append((int(child), {**asked, feature: (*bounds, passed)}))
+
+
+def tree_shap(tree: Tree, rows: np.ndarray, phi: np.ndarray, scale: float = 1.0) -> None:
+    """Add ``scale`` times the tree's Shapley values for all ``rows`` to ``phi`` (both: row by feature).
+
+    A leaf pays its value times, for each feature on its path, whether the row
+    passes (feature known) or the share of the cover that does (unknown). The
+    Shapley values of that small game depend only on which features pass, so they
+    are tabled once per leaf and looked up for all rows. The table grows with two
+    to the power of twice the depth: this is made for shallow trees.
+    """
+    for leaf, asked in _leaf_paths(tree):
+        if not asked or tree.value[leaf] == 0:
+            continue
+        count = len(asked)
+        features = np.array(list(asked))
+        above, up_to, share = np.array(list(asked.values())).T
+        bits = np.arange(1 << count)[:, None] >> np.arange(count) & 1
+        payoff = np.where(bits[None, :, :] == 1, bits[:, None, :], share).prod(axis=2)
+        table = scale * tree.value[leaf] * (payoff @ _subset_weights(count))
+        values = rows[:, features]
+        passing = ((values > above) & (values <= up_to)) @ (1 << np.arange(count))
+        phi[:, features] += table[passing]
+
+
+def tree_predictions(tree: Tree, rows: np.ndarray) -> np.ndarray:
+    """The tree's value for every row."""
+    node = np.zeros(len(rows), np.int64)
+    while (inner := np.flatnonzero(tree.left[node] >= 0)).size:
+        at = node[inner]
+        node[inner] = np.where(rows[inner, tree.feature[at]] <= tree.threshold[at], tree.left[at], tree.right[at])
+    return tree.value[node]
+
+
+def ensemble_shap(trees: Sequence[Tree], rows: np.ndarray, log_odds_scale: float = 2.0) -> tuple[np.ndarray, float, np.ndarray]:
+    """Shapley values (row by feature), base value and margins of the weighted ensemble, in log-odds."""
+    phi = np.zeros(rows.shape)
+    margin = np.zeros(len(rows))
     for t in trees:
-        tree_shap(t, x, phi, log_odds_scale * t.weight)
-    base = log_odds_scale * sum(t.weight * t.expected_value() for t in trees)
-    margin = log_odds_scale * sum(t.weight * t.predict(x) for t in trees)
-    return phi, base, margin
+        tree_shap(t, rows, phi, log_odds_scale * t.weight)
+        margin += log_odds_scale * t.weight * tree_predictions(t, rows)
+    return phi, log_odds_scale * sum(t.weight * t.expected_value() for t in trees), margin
 
 
 def brute_force_shap(tree: Tree, x: np.ndarray, n_features: int) -> np.ndarray:
@@ -212,21 +213,21 @@ def shap_values(
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     forest_arrays = [t.__dict__.copy() for t in read_trees(spark, model_path)]
     trees = spark.sparkContext.broadcast(forest_arrays)
-    n_features = len(names)
-    columns = ["seller_id", "feature", "shap_value", "base_value", "margin"]
 
     def explain_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         forest = [Tree(**arrays) for arrays in trees.value]
         for pdf in batches:
-            out = []
-            for sid, feats in zip(pdf["seller_id"], pdf["features"]):
-                phi, base, margin = ensemble_shap(forest, np.asarray(feats, dtype=float), n_features)
-                out.append(
-                    pd.DataFrame(
-                        {"seller_id": sid, "feature": names, "shap_value": phi, "base_value": base, "margin": margin}
-                    )
-                )
-            yield pd.concat(out) if out else pd.DataFrame({c: [] for c in columns})
+            values = np.array(pdf["features"].tolist(), dtype=float).reshape(len(pdf), len(names))
+            phi, base, margin = ensemble_shap(forest, values)
+            yield pd.DataFrame(
+                {
+                    "seller_id": np.repeat(pdf["seller_id"].to_numpy(), len(names)),
+                    "feature": np.tile(names, len(pdf)),
+                    "shap_value": phi.ravel(),
+                    "base_value": base,
+                    "margin": np.repeat(margin, len(names)),
+                }
+            )
 
     return rows.select("seller_id", "features").mapInPandas(explain_batches, schema)
 

@@ -10,12 +10,15 @@ scores replacing the previous table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sellerpulse.model import explain
+from sellerpulse.model import explain, training
 from sellerpulse.model.churn import ChurnModelRun
+from sellerpulse.operators import features as X
 from sellerpulse.operators import scoring as R
 from sellerpulse.sources.tables import SellerTables
 
@@ -26,16 +29,36 @@ def model_scores(run: ChurnModelRun, tables: SellerTables) -> DataFrame:
     return R.score_table(inputs, run.out_of_fold().select("seller_id", "churn_probability"))
 
 
+def write_scores(spark: SparkSession, tables: SellerTables, run: ChurnModelRun, out_dir: str) -> DataFrame:
+    """Write the score table to ``out_dir/scores``, replacing the previous one, and return it read back."""
+    path = os.path.join(out_dir, "scores")
+    model_scores(run, tables).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def score_sellers(spark: SparkSession, tables: SellerTables, run: ChurnModelRun, as_of: dt.date, out_dir: str) -> DataFrame:
+    """Score the sellers with an order in the 90 days to ``as_of`` with the model of the whole past cohort.
+
+    Their features are taken at ``as_of``. The table replaces the previous one.
+    """
+    matrix = X.cohort_matrix(X.feature_matrix(tables.sellers, tables.orders, tables.returns, tables.listings, as_of))
+    probabilities = training.score(run.cohort_model(), matrix.select("seller_id", "features"))
+    inputs = R.scoring_inputs(tables.sellers, tables.orders, tables.returns, tables.listings, as_of)
+    scores = R.score_table(inputs, probabilities)
+    path = os.path.join(out_dir, "current_scores")
+    scores.select("seller_id", F.lit(as_of).alias("as_of"), *scores.columns[1:]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def churn_model_run(spark: SparkSession, tables: SellerTables, run: ChurnModelRun, out_dir: str) -> DataFrame:
     """Fit, evaluate, explain and score; write every output under ``out_dir``; return the scores read back."""
     run.fit_all()
     outputs = {
         "metrics": run.evaluation(),
         "shap_values": run.shap_values(),
-        "scores": model_scores(run, tables),
     }
     for name, df in outputs.items():
         df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
     drivers = explain.churn_drivers(spark.read.parquet(os.path.join(out_dir, "shap_values")))
     drivers.write.mode("overwrite").parquet(os.path.join(out_dir, "churn_drivers"))
-    return spark.read.parquet(os.path.join(out_dir, "scores"))
+    return write_scores(spark, tables, run, out_dir)

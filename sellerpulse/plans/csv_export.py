@@ -1,59 +1,11 @@
-r"""CSV export of a report, read back with its declared schema.
-
-Every value is quoted and surrounding white space is kept, quotes are doubled,
-nulls are written as the conventional ``\N`` marker and empty strings as
-``""``, so names with spaces, tabs, quotes, line breaks or non-ASCII letters,
-empty names and null ratios all survive the round trip. A text that begins with
-a backslash gets another one in front, so no text reads back as null. Reading
-fails on any malformed row.
-"""
+"""CSV export of a report, read back with its declared schema."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
-
-CSV_OPTIONS = {
-    "header": "true",
-    "quoteAll": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "\\N",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-}
-
-
-def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
-    """``df`` with ``change`` applied to every text column."""
-    return df.select(*[change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else f.name for f in df.schema])
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder at ``path``, replacing earlier output."""
-    guarded = _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
-    guarded.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a folder written by ``write_csv`` with a declared schema, failing on malformed rows."""
-    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("quoteAll", "emptyValue")}
-    rows = (
-        spark.read.schema(schema)
-        .options(**options)
-        .option("emptyValue", "")
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", "false")
-        .csv(path)
-    )
-    return _texts(rows, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
+from sellerpulse.sources.csv_files import read_csv, write_csv
 
 
 def round_trip(spark: SparkSession, df: DataFrame, path: str, schema: StructType) -> DataFrame:

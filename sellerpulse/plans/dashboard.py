@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerpulse import session
 from sellerpulse.operators import portfolio as D
 from sellerpulse.operators import reports as Q
 from sellerpulse.sources.tables import SellerTables
@@ -27,8 +28,7 @@ def dashboard_views(
     tiers: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Every dashboard table for the selection, by name."""
-    enriched = D.scores_enriched(scores, tables.sellers)
-    selected = D.portfolio_filter(enriched, categories, tiers)
+    selected = D.portfolio_filter(D.scores_enriched(scores, tables.sellers), categories, tiers)
     pricing = D.pricing_with_competitor_median(tables.listings)
     return {
         "filter_options": D.filter_options(scores),
@@ -60,6 +60,10 @@ def dashboard_tables_refresh(
     tiers: Sequence[str] = (),
 ) -> DataFrame:
     """Write each view under ``out_dir/<view>``; return ``view, rows`` for what was written."""
+    # All views read the scores; written once, they are not computed again for each.
+    stored = session.fresh_dir(spark, "dashboard-scores")
+    scores.write.parquet(stored)
+    scores = spark.read.parquet(stored)
     parts = []
     for name, df in dashboard_views(tables, scores, categories, tiers).items():
         path = os.path.join(out_dir, name)
@@ -73,3 +77,37 @@ def dashboard_tables_refresh(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Views about sellers as (item, series, value); a view without series has only two columns here.
+FIGURES = {
+    "tier_distribution": ("risk_tier", "sellers"),
+    "probability_histogram": ("bin", "risk_tier", "sellers"),
+    "action_workload": ("recommended_action", "sellers"),
+    "monthly_gmv_by_category": ("month", "category", "gmv"),
+    "revenue_at_risk_by_category": ("category", "series", "gmv"),
+    "gmv_by_account_tier": ("account_tier", "gmv_30d"),
+    "top_sellers_at_risk": ("rank", "seller_id", "gmv_30d"),
+    "return_reason_mix": ("return_reason", "returns"),
+    "category_return_rate": ("category", "return_rate"),
+    "watchlist": ("position", "seller_id", "churn_probability"),
+}
+
+
+def _figures(name: str, view: DataFrame, item: str, *rest: str) -> DataFrame:
+    series = F.col(rest[0]) if len(rest) == 2 else F.lit("")
+    return view.select(
+        F.lit(name).alias("view"), F.col(item).cast("string").alias("item"), series.alias("series"), F.col(rest[-1]).cast("double").alias("value")
+    )
+
+
+def refresh_on_scores(spark: SparkSession, tables: SellerTables, scores: DataFrame, out_dir: str) -> DataFrame:
+    """Refresh all views from a stored score table and return the figures about sellers in one long table."""
+    dashboard_tables_refresh(spark, tables, scores, out_dir)
+    figures = _figures("model_risk_scores", scores, "seller_id", "risk_tier", "churn_probability")
+    headline = spark.read.parquet(os.path.join(out_dir, "portfolio_kpis"))
+    headline = headline.select(*[F.col(c).cast("double") for c in headline.columns]).unpivot([], headline.columns, "item", "value")
+    figures = figures.union(_figures("portfolio_kpis", headline, "item", "value"))
+    for name, columns in FIGURES.items():
+        figures = figures.union(_figures(name, spark.read.parquet(os.path.join(out_dir, name)), *columns))
+    return figures

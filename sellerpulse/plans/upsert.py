@@ -20,14 +20,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 ORDER_COLUMNS = ["order_id", "seller_id", "order_date", "gmv", "num_items", "category", "ingested_at"]
 
-
-FILES_PER_DAY = 4
+# A batch's rows go to several tasks, so a busy day is no bottleneck.
+FILES_PER_BATCH = 4
 
 
 def ingest_day(col: str = "ingested_at") -> F.Column:
@@ -35,11 +37,11 @@ def ingest_day(col: str = "ingested_at") -> F.Column:
     return F.to_date(F.to_utc_timestamp(F.col(col), F.current_timezone()))
 
 
-def committed_deliveries(spark: SparkSession, target: str) -> set[tuple[dt.date, str]]:
-    """Arrival days and content marks already recorded in the commit log (one value per delivery)."""
+def committed_deliveries(spark: SparkSession, target: str, batch: str = "ingest_day") -> set[tuple]:
+    """Batches and content marks already recorded in the commit log (one value per delivery)."""
     log = os.path.join(target, "_commits")
     try:
-        rows = spark.read.parquet(log).select("ingest_day", "delivery").distinct().collect()
+        rows = spark.read.parquet(log).select(batch, "delivery").distinct().collect()
     except Exception as err:  # the log does not exist before the first commit
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return set()
@@ -47,57 +49,70 @@ def committed_deliveries(spark: SparkSession, target: str) -> set[tuple[dt.date,
     return {(r[0], r[1]) for r in rows}
 
 
-def apply_batches(
-    spark: SparkSession,
-    orders: DataFrame,
+def apply_deliveries(
+    staged: DataFrame,
+    batch: str,
     target: str,
-    days: list[dt.date] | None = None,
-    days_per_commit: int = 31,
-) -> list[dt.date]:
-    """Apply the uncommitted batch days of ``orders`` (or the given ``days``) in day order.
-
-    Returns the days applied by this call. What a day delivered is marked by its
-    number of rows and a checksum over them: the same delivery is applied once,
-    and a day that brings other rows later is applied again beside its earlier
-    ones.
+    only: Sequence | None = None,
+    per_commit: int = 31,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> list:
+    """Write the batches of ``staged`` (rows sharing a value of ``batch``) that ``target`` lacks, in ascending order.
+
+    Returns the batches written by this call. What a batch delivered is marked by
+    its number of rows and a checksum over them: the same delivery is applied
+    once, and a batch that brings other rows later is applied again beside its
+    earlier ones.
     """
-    staged = orders.select(*ORDER_COLUMNS).withColumn("ingest_day", ingest_day())
-    mark = F.concat_ws("-", F.count("*"), F.sum(F.xxhash64(*ORDER_COLUMNS).cast("decimal(38,0)")))
-    # One row per arrival day: the batch list.
-    found = staged.groupBy("ingest_day").agg(mark.alias("delivery")).collect()
-    done = committed_deliveries(spark, target)
-    wanted = None if days is None else set(days)
-    fresh = sorted((r["ingest_day"], r["delivery"]) for r in found if (r["ingest_day"], r["delivery"]) not in done)
-    fresh = [d for d in fresh if wanted is None or d[0] in wanted]
-    pending = [day for day, _ in fresh]
-    for start in range(0, len(fresh), days_per_commit):
-        group = fresh[start : start + days_per_commit]
-        log = spark.createDataFrame(group, "ingest_day date, delivery string")
-        # A day's rows go to several tasks, so a busy day is no bottleneck.
-        spread = F.pmod(F.xxhash64("order_id"), F.lit(FILES_PER_DAY))
+    spark = staged.sparkSession
+    mark = F.concat_ws("-", F.count("*"), F.sum(F.xxhash64(*[c for c in staged.columns if c != batch]).cast("decimal(38,0)")))
+    # One row per batch: the list of what was delivered.
+    found = staged.groupBy(batch).agg(mark.alias("delivery")).collect()
+    done = committed_deliveries(spark, target, batch)
+    fresh = sorted((r[0], r[1]) for r in found if (r[0], r[1]) not in done and (only is None or r[0] in only))
+    for start in range(0, len(fresh), per_commit):
+        log = spark.createDataFrame(
+            fresh[start : start + per_commit], StructType([staged.schema[batch], StructField("delivery", StringType())])
+        )
         (
-            staged.join(F.broadcast(log), "ingest_day")
-            .repartition("ingest_day", spread)
+            staged.join(F.broadcast(log), batch)
+            .repartition(batch, F.pmod(F.xxhash64("order_id"), F.lit(files_per_batch)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingest_day", "delivery")
+            .partitionBy(batch, "delivery")
             .parquet(os.path.join(target, "batches"))
         )
         log.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(os.path.join(target, "_commits"))
-    return pending
+    return [value for value, _ in fresh]
+
+
+def committed_rows(spark: SparkSession, target: str, batch: str) -> DataFrame:
+    """All rows of the committed deliveries; what a stopped run left uncommitted is ignored."""
+    committed = spark.read.parquet(os.path.join(target, "_commits")).select(batch, "delivery").distinct()
+    return spark.read.parquet(os.path.join(target, "batches")).join(committed, [batch, "delivery"], "left_semi")
+
+
+def apply_batches(
+    spark: SparkSession,
+    orders: DataFrame,
+    target: str,
+    days: list[dt.date] | None = None,
+    days_per_commit: int = 31,
+) -> list[dt.date]:
+    """Apply the uncommitted arrival days of ``orders`` (or those among ``days``) in day order and return them."""
+    staged = orders.select(*ORDER_COLUMNS).withColumn("ingest_day", ingest_day())
+    return apply_deliveries(staged, "ingest_day", target, days, days_per_commit)
 
 
 def merged_view(spark: SparkSession, target: str) -> DataFrame:
     """The target as of the committed batches: per ``order_id``, the row with the latest ``ingested_at``.
 
-    Ties keep the row of the earliest batch. Uncommitted partitions are ignored.
+    Ties keep the row of the earliest batch.
     """
-    batches = spark.read.parquet(os.path.join(target, "batches"))
-    committed = spark.read.parquet(os.path.join(target, "_commits")).select("ingest_day", "delivery").distinct()
-    rows = batches.join(committed, ["ingest_day", "delivery"], "left_semi")
     rank = Window.partitionBy("order_id").orderBy(
         F.col("ingested_at").desc(), F.col("ingest_day").asc(), *[F.col(c).asc_nulls_first() for c in ORDER_COLUMNS]
     )
+    rows = committed_rows(spark, target, "ingest_day")
     return rows.withColumn("__r", F.row_number().over(rank)).where(F.col("__r") == 1).select(*ORDER_COLUMNS)
 
 

@@ -53,6 +53,11 @@ PRODUCT_LISTINGS = T.StructType(
     ]
 )
 
+# Later versions of orders, in producer files.
+ORDER_REVISIONS = T.StructType(
+    [T.StructField("revision_id", T.StringType()), *SELLER_ORDERS.fields, T.StructField("file_id", T.StringType())]
+)
+
 TABLE_SCHEMAS = {
     "sellers": SELLERS,
     "seller_orders": SELLER_ORDERS,

@@ -1,4 +1,4 @@
-"""Loading the four input tables and exposing them to SQL.
+"""Loading the four input tables.
 
 Tables are read with their declared schemas (see ``schemas``), so Parquet column
 pruning and filter pushdown work from the first operator on, and a file whose
@@ -11,8 +11,10 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellerpulse.sources import schemas
+from sellerpulse.sources.csv_files import read_csv
 
 
 @dataclass(frozen=True)
@@ -24,13 +26,6 @@ class SellerTables:
     returns: DataFrame
     listings: DataFrame
 
-    def register(self, prefix: str = "") -> None:
-        """Expose the tables as temporary views for SQL, replacing earlier ones."""
-        self.sellers.createOrReplaceTempView(f"{prefix}sellers")
-        self.orders.createOrReplaceTempView(f"{prefix}seller_orders")
-        self.returns.createOrReplaceTempView(f"{prefix}order_returns")
-        self.listings.createOrReplaceTempView(f"{prefix}product_listings")
-
 
 def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     """Location of one table under a base folder: ``<base>/<name>.<fmt>``."""
@@ -40,16 +35,15 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
 def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one input table with its declared schema.
 
-    ``fmt`` is ``parquet`` (the default) or ``csv`` (headed files, rejecting
-    malformed rows).
+    ``fmt`` is ``parquet`` (the default) or ``csv``: headed files as
+    ``csv_files.write_csv`` writes them, where malformed rows are an error.
     """
     schema = schemas.TABLE_SCHEMAS[name]
-    reader = spark.read.schema(schema)
     path = table_path(base, name, fmt)
     if fmt == "parquet":
-        return reader.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "FAILFAST").csv(path)
+        return read_csv(spark, path, schema)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -61,3 +55,12 @@ def load_tables(spark: SparkSession, base: str, fmt: str = "parquet") -> SellerT
         returns=read_table(spark, base, "order_returns", fmt),
         listings=read_table(spark, base, "product_listings", fmt),
     )
+
+
+def delivery_mark(tables: SellerTables) -> str:
+    """A checksum of the files behind the tables; it changes when any file is added, replaced or removed."""
+    files = None
+    for table in (tables.sellers, tables.orders, tables.returns, tables.listings):
+        found = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        files = found if files is None else files.union(found)
+    return str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])

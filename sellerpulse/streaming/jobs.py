@@ -9,6 +9,7 @@ row twice; the functions return the sink's current contents.
   append-only Parquet sink whose commit log keeps restarts exactly-once.
 * ``seller_daily_gmv`` keeps daily GMV and order counts per seller, counting a
   row only if it arrived within seven days after the end of its order day.
+* ``corrected_gmv`` keeps monthly GMV per seller right while later versions of orders arrive.
 * ``return_reason_counts`` counts distinct returns per week and normalised reason.
 """
 
@@ -20,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerpulse.operators.cleaning import normalised_reason
-from sellerpulse.streaming import feeds
+from sellerpulse.plans.revisions import NEWEST_ORDERS_SQL, newest
 from sellerpulse.plans.upsert import ORDER_COLUMNS
+from sellerpulse.sources import schemas
+from sellerpulse.streaming import feeds
 
 LATE_DAYS = 7
 
@@ -77,6 +80,33 @@ def seller_daily_gmv(spark: SparkSession, base: str, work: str | None = None) ->
     return result.select("seller_id", "order_date", F.col("orders").cast("long"), F.col("gmv").cast("decimal(18,2)"))
 
 
+def corrected_gmv(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Per (seller, month): orders and their GMV, each order counted once in its newest version.
+
+    State keeps the newest version per order, so a correction that moves an order
+    takes it away from the seller and month it was counted for.
+    """
+    work = work or feeds.stream_dir(spark, "streaming_corrected_gmv", base)
+    target, checkpoint = os.path.join(work, "updates"), os.path.join(work, "checkpoint")
+    feeds.use_rocksdb_state(spark)
+    orders = feeds.read_feed(spark, base, "seller_orders").withColumn("revision_id", F.lit(None).cast("string"))
+    revisions = feeds.read_feed(spark, base, "order_revisions", schemas.ORDER_REVISIONS).select(*orders.columns)
+    versions = orders.union(revisions).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+    latest = versions.groupBy("order_id").agg(newest("seller_id", "order_month", "gmv").alias("row"))
+    query = (
+        latest.select("order_id", "row.*")
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(feeds.upsert_batches(target))
+        .trigger(availableNow=True)
+        .start()
+    )
+    feeds.run_to_end(query)
+    current = feeds.latest_per_key(spark, target, ["order_id"], ["seller_id", "order_month", "gmv"])
+    total = F.coalesce(F.sum("gmv"), F.lit(0)).cast("decimal(38,2)")
+    return current.where("seller_id is not null").groupBy("seller_id", "order_month").agg(F.count("*").alias("orders"), total.alias("gmv"))
+
+
 def return_reason_counts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Per (week starting Monday, normalised reason): distinct returns. Null reasons form their own group."""
     work = work or feeds.stream_dir(spark, "streaming_return_reason_counts", base)
@@ -131,3 +161,8 @@ SELECT CAST(date_trunc('week', return_date) AS DATE) AS week_start, lower(trim(r
        CAST(count(*) AS BIGINT) AS returns
 FROM r GROUP BY 1, 2
 """
+
+CORRECTED_GMV_SQL = f"""
+SELECT seller_id, strftime(order_date, '%Y-%m') AS order_month, count(*) AS orders, coalesce(sum(gmv), 0) AS gmv
+FROM ({NEWEST_ORDERS_SQL}) WHERE seller_id IS NOT NULL GROUP BY ALL
+"""

@@ -14,7 +14,7 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-TABLES = ["sellers", "seller_orders", "order_returns", "product_listings"]
+TABLES = ["sellers", "seller_orders", "order_revisions", "order_returns", "product_listings"]
 
 
 def data_root() -> str:
@@ -70,7 +70,7 @@ def odd() -> str:
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the four tables of ``base`` as views."""
+    """A DuckDB connection with the seller tables of ``base`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:

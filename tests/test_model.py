@@ -125,10 +125,10 @@ def _tiny_tree():
 @pytest.mark.parametrize("x", [[0.0, 0.0, 0.0], [1.0, 2.0, 3.0], [0.0, 2.0, 0.0], [1.0, 0.0, 2.0]])
 def test_tree_shap_equals_brute_force(x):
     tree = _tiny_tree()
-    phi = np.zeros(3)
-    explain.tree_shap(tree, np.array(x), phi)
-    assert np.allclose(phi, explain.brute_force_shap(tree, np.array(x), 3), atol=1e-12)
-    assert math.isclose(phi.sum() + tree.expected_value(), tree.predict(np.array(x)), abs_tol=1e-12)
+    phi = np.zeros((1, 3))
+    explain.tree_shap(tree, np.array([x]), phi)
+    assert np.allclose(phi[0], explain.brute_force_shap(tree, np.array(x), 3), atol=1e-12)
+    assert math.isclose(phi.sum() + tree.expected_value(), explain.tree_predictions(tree, np.array([x]))[0], abs_tol=1e-12)
 
 
 def test_tree_shap_repeated_feature_on_path():
@@ -140,11 +140,12 @@ def test_tree_shap_repeated_feature_on_path():
         value=np.array([0, 0, 4.0, 1.0, 2.0]),
         cover=np.array([10.0, 6.0, 4.0, 2.0, 4.0]),
     )
-    for x in ([1.0, 0.0], [3.0, 9.0], [7.0, 1.0]):
-        phi = np.zeros(2)
-        explain.tree_shap(tree, np.array(x), phi)
-        assert np.allclose(phi, explain.brute_force_shap(tree, np.array(x), 2), atol=1e-12)
-        assert phi[1] == 0.0
+    rows = np.array([[1.0, 0.0], [3.0, 9.0], [7.0, 1.0], [5.0, 5.0], [2.0, 2.0]])
+    phi = np.zeros((5, 2))
+    explain.tree_shap(tree, rows, phi)
+    for x, values in zip(rows, phi):
+        assert np.allclose(values, explain.brute_force_shap(tree, x, 2), atol=1e-12)
+        assert values[1] == 0.0
 
 
 def test_shap_of_fitted_model_adds_up(spark, scratch):
@@ -254,3 +255,41 @@ def test_model_run_laws(spark, sf01, scratch):
     summary = run.model_summary().collect()
     assert len(summary) == len(run.feature_names)
     assert math.isclose(sum(r.importance for r in summary), 1.0, rel_tol=1e-6)
+
+
+def test_scores_reach_the_dashboard_and_follow_the_tables(spark, sf01, scratch, monkeypatch):
+    """Short fits: score tables of the cohort and of today's sellers, the views on them, and a changed delivery."""
+    from sellerpulse import jobs
+    from sellerpulse.model.churn import ChurnModelRun
+    from sellerpulse.sources import schemas
+    from sellerpulse.sources.tables import load_tables
+
+    prepare = ChurnModelRun.prepare
+    monkeypatch.setattr(ChurnModelRun, "prepare", lambda s, t: prepare(s, t, settings=training.GBTSettings(rounds=8)))
+    base = f"{scratch}/tables"
+    for name in schemas.TABLE_SCHEMAS:
+        spark.read.parquet(f"{sf01}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    scores = {r.seller_id: r for r in jobs.model_risk_scores(spark, base).collect()}
+    stand_in = {r.seller_id: r for r in jobs.seller_risk_scores(spark, base).collect()}
+    assert set(scores) == set(stand_in)
+    assert all(scores[k][:5] == stand_in[k][:5] for k in scores)
+
+    figures = {(r.view, r.item, r.series): r.value for r in jobs.portfolio_views_on_model_scores(spark, base).collect()}
+    assert {k[1]: v for k, v in figures.items() if k[0] == "model_risk_scores"} == {k: r.churn_probability for k, r in scores.items()}
+    assert figures["portfolio_kpis", "sellers", ""] == len(scores)
+    for tier in ("High", "Medium", "Low"):
+        assert figures["tier_distribution", tier, ""] == sum(r.risk_tier == tier for r in scores.values())
+    watched = sorted((r for r in scores.values() if r.risk_tier != "Low"), key=lambda r: (-r.churn_probability, r.seller_id))
+    for place, r in enumerate(watched, 1):
+        assert figures["watchlist", str(place), r.seller_id] == r.churn_probability
+
+    current = jobs.score_current_sellers(spark, base)
+    active = {r.seller_id: r.is_active for r in load_tables(spark, base).sellers.collect()}
+    labelled = current.select("churn_probability", F.col("seller_id").isin([k for k, v in active.items() if v == 0]).cast("int").alias("churned"))
+    assert exact_auc(labelled, "churned", "churn_probability").first()[0] >= 0.75
+
+    gone = sorted(scores)[0]
+    spark.read.parquet(f"{sf01}/sellers.parquet").where(F.col("seller_id") != gone).write.mode("overwrite").parquet(f"{base}/sellers.parquet")
+    assert {r.seller_id for r in jobs.churn_model_run(spark, base).collect()} == set(scores) - {gone}
+    drivers = jobs.churn_drivers(spark, base).collect()
+    assert sorted(r["rank"] for r in drivers) == list(range(1, len(drivers) + 1))
