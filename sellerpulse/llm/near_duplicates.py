@@ -11,20 +11,23 @@ are linked when their sets of runs really overlap enough.
 Large groups never meet pairwise. Texts with equal sets of runs are merged
 first. Then the most central text of every band bucket is compared with the
 others and joins most of them into one class. Only pairs from different classes
-are still open after that. A bucket with few of them compares them all; a
-crowded one compares its next centre and is then split by the texts' next bands, again
-and again until its parts are small. So a link between two texts that are
-both unlike every centre is found where they agree on several bands in a row.
+are still open after that. A bucket with few of them compares them all. The texts
+of crowded buckets, say of all documents with one common passage, are filed anew under
+their rarest runs: linked texts differ in so few runs that they must share one of
+these, while texts that only have the passage in common do not meet there. Where
+even such a bucket is crowded, say by copies with many small changes each, it is dealt
+out in blocks, and every pair of blocks is compared as a whole within one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerpulse import session
@@ -35,6 +38,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 # A bucket with more open pairs than this per text is crowded.
 OPEN_PAIRS = 5
+# Texts of a crowded bucket that are compared with as many others at a time.
+BLOCK = 500
 # Runs are told apart by 48 bits; the other 16 number the texts that are sorted together.
 RUN_BITS = 48
 
@@ -151,16 +156,69 @@ def _centred(members: DataFrame) -> DataFrame:
     return members.join(named, "bucket")
 
 
-def _split(members: DataFrame, bands: DataFrame, first: int) -> DataFrame:
-    """The same texts in finer buckets: those that also agree on as many bands more as they agreed on before, ``first``."""
-    more = [F.col("bands")[(F.col("band") + step) % BANDS] for step in range(first, min(2 * first, BANDS))]
-    return members.join(bands, "doc_id").withColumn("bucket", F.xxhash64("bucket", *more)).select("bucket", "band", "doc_id", "weight")
+def _by_rarest_runs(members: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """The same texts in buckets of runs, so that any two texts that qualify for a link share a bucket.
+
+    A text with n runs shares at least ``similarity * n`` of them with a linked
+    one. So in any common order of runs, here the rarest first, the first
+    ``n - similarity * n + 1`` runs of both have one in common. The text with fewer
+    runs shares even more of them, so it has that run further in front, where
+    its row is marked ``front``; without such a row a bucket holds no link.
+    """
+    texts = members.select("doc_id", "weight").distinct()
+    filed = runs.join(texts, "doc_id").select("doc_id", "weight", F.size("runs").alias("n"), F.explode("runs").alias("bucket"))
+    shared = filed.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
+    own = Window.partitionBy("doc_id")
+    # Runs that no other text has come first and open no bucket.
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("texts", "bucket"))
+    rows = filed.join(shared, "bucket").withColumn("place", place)
+
+    def within(share: float) -> Column:
+        return F.col("place") <= F.col("n") - F.ceil(F.lit(share) * F.col("n") - 1e-6) + 1
+
+    return rows.where(within(similarity)).select("bucket", "doc_id", "weight", within(2 * similarity / (1 + similarity)).alias("front"))
 
 
 def _open_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of a bucket whose texts are in different classes."""
-    others = members.select("bucket", F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"))
-    return members.join(others, "bucket").where("doc_id < other and class_id != other_class").select("doc_id", "other")
+    """All pairs of a bucket whose texts are in different classes and of which one is in front."""
+    others = members.select("bucket", F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"), F.col("front").alias("other_front"))
+    pairs = members.where("front").join(others, "bucket").where("class_id != other_class and (doc_id < other or not other_front)")
+    return pairs.select("doc_id", "other")
+
+
+def _links_within(similarity: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function that finds the links between texts of different classes among rows of ``doc_id, class_id, runs``."""
+
+    def links(texts: pd.DataFrame) -> pd.DataFrame:
+        ids, classes = texts["doc_id"].to_numpy(), texts["class_id"].to_numpy()
+        sizes = texts["runs"].str.len().to_numpy()
+        _, run, spread = np.unique(np.concatenate(texts["runs"].to_list()), return_inverse=True, return_counts=True)
+        shared = spread[run] > 1
+        run = (np.cumsum(spread > 1) - 1)[run[shared]]
+        text = np.repeat(np.arange(len(ids)), sizes)[shared]
+        order = np.argsort(run, kind="stable")
+        run, text = run[order], text[order]
+        common = np.zeros((len(ids), len(ids)), np.float32)
+        width = 2048
+        for first in range(0, int(run[-1]) + 1 if len(run) else 0, width):
+            at = slice(*np.searchsorted(run, [first, first + width]))
+            has = np.zeros((len(ids), width), np.float32)
+            has[text[at], run[at] - first] = 1
+            common += has @ has.T
+        alike = common >= similarity * (sizes[:, None] + sizes - common.astype(np.float64))
+        one, other = np.nonzero(np.triu(alike & (classes[:, None] != classes), 1))
+        return pd.DataFrame({"a": np.minimum(ids[one], ids[other]), "b": np.maximum(ids[one], ids[other])})
+
+    return links
+
+
+def _links_in_blocks(members: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """Links between different classes in the buckets of ``members`` (with their size ``n``), however large they are."""
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = members.withColumns({"blocks": blocks, "own": F.pmod(F.xxhash64("doc_id"), blocks)})
+    met = own.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = met.select("bucket", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "doc_id", "class_id")
+    return cells.join(runs, "doc_id").groupBy("bucket", "low", "high").applyInPandas(_links_within(similarity), "a long, b long").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -180,46 +238,44 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     # One representative per set of runs stands for all its copies.
     kept = sketched.where("content is not null").groupBy("content").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("rep_id"))
     kept = _written(kept, folder, "representatives")
-    rows = kept.select(F.posexplode("bands").alias("band", "bucket"), F.col("rep_id").alias("doc_id"))
+    rows = kept.select(F.explode("bands").alias("bucket"), F.col("rep_id").alias("doc_id"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = _written(rows.join(shared, "bucket"), folder, "members")
     company = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     company = _written(company, folder, "company")
-    members = _written(members.select("bucket", "band", "doc_id").join(company, "doc_id"), folder, "weighted")
+    members = _written(members.select("bucket", "doc_id", F.lit(True).alias("front")).join(company, "doc_id"), folder, "weighted")
 
     candidates = company.select(F.col("doc_id").alias("candidate"))
     wanted = texts.join(candidates.hint("shuffle_hash"), texts["doc_id"] == candidates["candidate"], "left_semi")
     runs = _written(wanted.mapInArrow(_shingle_sets, "doc_id long, runs array<long>"), folder, "runs")
 
-    bands = kept.select(F.col("rep_id").alias("doc_id"), "bands")
     links = classes = None
-    turn, agreed = 0, 1
-    while True:
+    # The centres of all buckets, then all pairs of small buckets, then what is left of the crowded ones.
+    for turn in range(3):
         if classes is None:
             placed = members.withColumn("class_id", F.col("doc_id"))
         else:
             placed = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        spread = placed.groupBy("bucket", "class_id").agg(F.count("*").alias("n")).groupBy("bucket")
-        spread = spread.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("settled")).where("n * n > settled")
-        crowded = (F.col("n") * F.col("n") - F.col("settled")) / 2 > OPEN_PAIRS * F.col("n") if 0 < turn and agreed < BANDS else F.lit(turn == 0)
-        placed = _written(placed.join(spread.select("bucket", crowded.alias("crowded")), "bucket"), folder, f"open-{turn}")
-        if placed.isEmpty():
-            break
-        centred = _centred(placed.where("crowded"))
-        pairs = centred.where("class_id != other_class").select("doc_id", "other").union(_open_pairs(placed.where("not crowded")))
+        spread = placed.groupBy("bucket", "class_id").agg(F.count("*").alias("n"), F.count_if("front").alias("m")).groupBy("bucket")
+        spread = spread.agg(F.sum("n").alias("n"), F.sum("m").alias("m"), F.sum(F.col("n") * F.col("m")).alias("settled")).where("n * m > settled")
+        crowded = (F.col("n") * F.col("m") - F.col("settled")) / 2 > OPEN_PAIRS * F.col("n")
+        placed = _written(placed.join(spread.select("bucket", "n", crowded.alias("crowded")), "bucket"), folder, f"open-{turn}")
+        small, large = placed.where("not crowded"), placed.where("crowded")
         if turn == 0:
-            members = placed.select("bucket", "band", "doc_id", "weight")
+            members = placed.select("bucket", "doc_id", "weight", "front")
+            pairs = _centred(placed).where("class_id != other_class").select("doc_id", "other")
         else:
-            rest = centred.where("doc_id != other").select("bucket", "band", "doc_id", "weight")
-            members = _written(_split(rest, bands, agreed), folder, f"members-{turn}")
-            agreed *= 2
-        turn += 1
+            pairs = _open_pairs(small)
         pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
         pairs = pairs.join(runs.select(F.col("doc_id").alias("a"), F.col("runs").alias("runs_a")), "a")
         pairs = pairs.join(runs.select(F.col("doc_id").alias("b"), F.col("runs").alias("runs_b")), "b")
         common = F.size(F.array_intersect("runs_a", "runs_b"))
-        alike = common >= F.lit(similarity) * (F.size("runs_a") + F.size("runs_b") - common)
-        found = _written(pairs.where(alike).select("a", "b"), folder, f"links-{turn}")
+        found = pairs.where(common >= F.lit(similarity) * (F.size("runs_a") + F.size("runs_b") - common)).select("a", "b")
+        if turn == 1:
+            members = _written(_by_rarest_runs(large, runs, similarity), folder, "refiled")
+        if turn == 2:
+            found = found.union(_links_in_blocks(large, runs, similarity)).distinct()
+        found = _written(found, folder, f"links-{turn}")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             classes = connected_components(spark, links, f"{folder}/classes-{turn}")

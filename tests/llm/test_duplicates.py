@@ -92,3 +92,25 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     docs = spark.createDataFrame([(i, t, "clash", "") for i, t in enumerate(texts)], "doc_id long, text string, class_id string, bands string")
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs.repartition(4)).collect()}
     assert found == brute_classes(texts)
+
+
+def test_dense_group_around_the_threshold_loses_no_link(spark, monkeypatch):
+    """Made-up copies with a few changed words each: many pairs are just above the threshold, many just below."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 60)
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for n in range(240):
+        changed = set(rng.sample(range(120), rng.randint(1, 4)))
+        texts.append([f"x{n}y{i}" if i in changed else w for i, w in enumerate(base)])
+    runs = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    label = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b]) and label[a] != label[b]:
+                low, high = sorted((label[a], label[b]))
+                label = [low if c == high else c for c in label]
+    assert 10 < len(set(label)) < 200
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == dict(enumerate(label))
