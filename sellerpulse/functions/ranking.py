@@ -61,7 +61,7 @@ def with_position(
     )
     return (
         ranged.join(F.broadcast(offsets), _PID)
-        .withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL) + 1).cast("int"))
+        .withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL) + 1).cast("long"))
         .drop(_PID, _LOCAL, _OFFSET)
     )
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sellerpulse import session
 from sellerpulse.functions.ranking import with_running_total
 
 
@@ -33,7 +34,8 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: Column, name: str =
     # Running count over (keys, value) across all groups, then each group's own start.
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("__v").asc()]
     running = with_running_total(hist, order, "__c", "__run")
-    sizes = hist.groupBy(*keys).agg(F.sum("__c").alias("__n"))
+    # From the ranges as written, so the input is read once.
+    sizes = running.groupBy(*keys).agg(F.sum("__c").alias("__n"))
     # One row per group (a category domain); the start of each group is a prefix sum over them.
     group_order = [F.col(k).asc_nulls_first() for k in keys]
     starts = sizes.withColumn(
@@ -64,6 +66,7 @@ def exact_auc(df: DataFrame, label: str, score: str, buckets: int = 64) -> DataF
     """
     # One row per distinct score, written once to the checkpoint folder so the
     # quantile pass and the main pass do not both recompute the inputs.
+    session.work_dir(df.sparkSession)
     per_score = df.groupBy(F.col(score).alias("__s")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("__pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("__neg"),

@@ -8,25 +8,32 @@ partitioning, never by collecting ids or sorting a class in one task.
 Oversampling follows SMOTE (Chawla et al., 2002): each synthetic row lies on the
 segment between a minority row and one of its nearest minority neighbours,
 using unscaled Euclidean distance. Neighbours are found exactly without
-comparing all pairs: rows are sorted along the feature with the largest spread,
-each row's distance to its sort neighbours bounds how far its true nearest
-neighbours can lie along that feature, and only rows inside that band are
-compared.
+comparing all pairs: space is cut into cells of about equally many rows, the
+nearest rows of its own cell bound how far a row's true neighbours can lie, and
+only the cells within that distance are searched.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sellerpulse import session
 from sellerpulse.functions.ranking import with_position
 
 SEED = 42
 TEST_FRACTION = 0.2
 FOLDS = 5
 NEIGHBOURS = 5
+# Rows per cell of the neighbour search, and how many rows decide where cells are cut; neither changes the result.
+CELL_ROWS = 256
+CUT_SAMPLE = 100_000
 
 
 def seeded_hash(seed: int, *cols: Column | str) -> Column:
@@ -106,60 +113,110 @@ def _distance(a: Column, b: Column) -> Column:
     return F.sqrt(sq)
 
 
-def nearest_neighbours(points: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+class Cuts(NamedTuple):
+    """Feature and value at which each cell is halved, and the box of every cell; cells are numbered like a binary heap."""
+
+    feature: np.ndarray
+    value: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def _balanced_cuts(rows: np.ndarray, depth: int) -> Cuts:
+    """Cells that hold about equally many of ``rows``, ``depth`` cuts deep.
+
+    A cell is cut near the median of its widest feature; one whose rows are all
+    equal stays whole.
+    """
+    feature, value = np.zeros(2**depth - 1, np.int64), np.full(2**depth - 1, np.inf)
+    lowest = np.full((2 ** (depth + 1) - 1, rows.shape[1]), -np.inf)
+    highest = -lowest
+    parts = {0: rows}
+    for cell in range(2**depth - 1):
+        part = parts.pop(cell)
+        low = np.ones(len(part), bool)
+        if len(part) and np.ptp(part, axis=0).any():
+            feature[cell] = part.std(axis=0).argmax()
+            column = part[:, feature[cell]]
+            value[cell] = min(np.median(column), column[column < column.max()].max())
+            low = column <= value[cell]
+        below, above = 2 * cell + 1, 2 * cell + 2
+        parts[below], parts[above] = part[low], part[~low]
+        lowest[[below, above]], highest[[below, above]] = lowest[cell], highest[cell]
+        highest[below, feature[cell]] = lowest[above, feature[cell]] = value[cell]
+    return Cuts(feature, value, lowest, highest)
+
+
+def _cells_within(x: np.ndarray, radius: np.ndarray, cuts: Cuts) -> tuple[np.ndarray, np.ndarray]:
+    """All cells that may hold a point within ``radius`` of each row: row numbers and cells. A radius of 0 gives its own."""
+    row, cell = np.arange(len(x)), np.zeros(len(x), np.int64)
+    while len(cell) and cell[0] < len(cuts.value):
+        beyond = x[row, cuts.feature[cell]] - cuts.value[cell]
+        low, high = beyond <= radius[row], beyond > -radius[row]
+        row, cell = np.concatenate((row[low], row[high])), np.concatenate((2 * cell[low] + 1, 2 * cell[high] + 2))
+        outside = np.maximum(np.maximum(cuts.low[cell] - x[row], x[row] - cuts.high[cell]), 0)
+        near = np.linalg.norm(outside, axis=1) <= radius[row]
+        row, cell = row[near], cell[near]
+    return row, cell
+
+
+def _in_cells(spots: DataFrame, cuts: Cuts, reach: str) -> DataFrame:
+    """A row per spot and cell within the distance ``reach`` of it."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                row, cell = _cells_within(np.stack(batch["features"]), batch["reach"].to_numpy(), cuts)
+                yield pd.DataFrame({"spot": batch["spot"].to_numpy()[row], "cell": cell})
+
+    session.ship_package(spots.sparkSession)
+    kind = spots.schema["spot"].dataType.simpleString()
+    return spots.select("spot", "features", F.expr(reach).alias("reach")).mapInPandas(run, f"spot {kind}, cell long")
+
+
+def nearest_neighbours(points: DataFrame, k: int = NEIGHBOURS, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Exact ``k`` nearest other points by Euclidean distance.
 
     ``points`` has ``pid`` (unique) and ``features``. Returns ``pid, rank,
     nid, nfeatures`` with ranks 1..min(k, n − 1), ties broken by ``nid``.
+
+    Equal points are searched for once, as one spot that knows its ``k + 1``
+    smallest ids. Dense regions are cut into more cells, so a cell holds about
+    ``cell_rows`` spots everywhere.
     """
-    dims = len(points.select("features").first()[0])
-    spreads = points.agg(*[F.stddev_pop(F.col("features")[i]).alias(f"s{i}") for i in range(dims)]).first()
-    axis = max(range(dims), key=lambda i: (spreads[i] or 0.0, -i))
-    proj = points.withColumn("p", F.col("features")[axis])
-    ordered = with_position(proj, [F.col("p").asc(), F.col("pid").asc()], "pos")
-    # Distance to the k sort neighbours on each side bounds the k-th nearest distance.
-    offsets = F.array(*[F.lit(o) for o in range(-k, k + 1) if o != 0])
-    probes = ordered.select("pid", "pos", "features", F.explode(offsets).alias("off")).withColumn(
-        "npos", F.col("pos") + F.col("off")
-    )
-    near = probes.join(
-        ordered.select(F.col("pos").alias("npos"), F.col("features").alias("nf")), "npos", "inner"
-    ).withColumn("d", _distance(F.col("features"), F.col("nf")))
-    rank_w = Window.partitionBy("pid").orderBy("d")
-    bound = (
-        near.withColumn("r", F.row_number().over(rank_w))
-        .where(F.col("r") <= k)
-        .groupBy("pid")
-        .agg(F.max("d").alias("radius"))
-    )
-    # Band width: typical radius, a scalar; every pair within a row's radius along the axis is compared.
-    width = bound.agg(F.percentile_approx("radius", 0.5, 1000)).first()[0] or 1.0
-    width = width if width > 0 else 1.0
-    queries = ordered.join(bound, "pid").select(
-        "pid",
-        "features",
-        "p",
-        "radius",
-        F.explode(
-            F.sequence(
-                F.floor((F.col("p") - F.col("radius")) / width).cast("long"),
-                F.floor((F.col("p") + F.col("radius")) / width).cast("long"),
-            )
-        ).alias("band"),
-    )
-    targets = ordered.select(
-        F.col("pid").alias("nid"),
-        F.col("features").alias("nfeatures"),
-        F.col("p").alias("np"),
-        F.floor(F.col("p") / width).cast("long").alias("band"),
-    )
-    candidates = (
-        queries.join(targets, "band", "inner")
-        .where((F.col("nid") != F.col("pid")) & (F.abs(F.col("np") - F.col("p")) <= F.col("radius")))
-        .withColumn("d", _distance(F.col("features"), F.col("nfeatures")))
-    )
-    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("pid").orderBy("d", "nid")))
-    return ranked.where(F.col("rank") <= k).select("pid", F.col("rank").cast("int"), "nid", "nfeatures")
+    folder = session.fresh_dir(points.sparkSession, "neighbours")
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+    first = points.withColumn("r", F.row_number().over(Window.partitionBy("features").orderBy("pid"))).where(F.col("r") <= k + 1)
+    spots = first.groupBy("features").agg(F.min("pid").alias("spot"), F.sort_array(F.collect_list("pid")).alias("pids"))
+    spots = written(spots, "spots")
+    total = spots.count()
+    chance = min(1.0, CUT_SAMPLE / max(total, 1))
+    sample = spots.where(unit_uniform(SEED, "spot") < chance).select("features").collect()
+    depth = max(0, math.ceil(math.log2(max(1.0, min(total / cell_rows, len(sample) / 8)))))
+    cuts = _balanced_cuts(np.array([r[0] for r in sample], ndmin=2), depth)
+    placed = written(spots.join(_in_cells(spots, cuts, "0D"), "spot"), "cells")
+
+    # The nearest spots of the own cell bound how far the true neighbours can lie.
+    there = placed.select("cell", F.col("features").alias("nfeatures"), F.col("pids").alias("npids"))
+    d = _distance(F.col("features"), F.col("nfeatures"))
+    by_distance = Window.partitionBy("spot").orderBy("d")
+    near = placed.join(there, "cell").select("spot", d.alias("d")).withColumn("r", F.row_number().over(by_distance))
+    reach = near.where(F.col("r") == k + 1).select("spot", F.col("d").alias("radius"))
+    reached = spots.join(reach, "spot", "left").withColumn("radius", F.coalesce("radius", F.lit(math.inf)))
+    reached = written(reached, "reach")
+    met = _in_cells(reached, cuts, "radius * (1 + 1e-9)").join(reached.select("spot", "features", "radius"), "spot").join(there, "cell")
+    found = met.withColumn("d", d).where(F.col("d") <= F.col("radius")).select("spot", "d", "nfeatures", F.explode("npids").alias("nid"))
+    ranked = found.withColumn("r", F.row_number().over(Window.partitionBy("spot").orderBy("d", "nid"))).where(F.col("r") <= k + 1)
+    lists = ranked.groupBy("spot").agg(F.sort_array(F.collect_list(F.struct("r", "nid", "nfeatures"))).alias("near"))
+
+    lists = lists.join(spots.select("spot", "features"), "spot").select("features", "near")
+    others = F.slice(F.filter("near", lambda n: n.nid != F.col("pid")), 1, k)
+    rows = points.join(lists, "features").select("pid", F.posexplode(others).alias("place", "n"))
+    return rows.select("pid", (F.col("place") + 1).alias("rank"), F.col("n.nid").alias("nid"), F.col("n.nfeatures").alias("nfeatures"))
 
 
 def smote_oversample(

@@ -30,10 +30,13 @@ def distinct_orders(orders: DataFrame, *columns: str, unique: bool = False) -> D
     return orders.select(*cols).repartition("order_id").distinct()
 
 
-def distinct_returns(returns: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``return_id`` with the requested columns (copies are identical)."""
+def distinct_returns(returns: DataFrame, *columns: str, by: str = "return_id") -> DataFrame:
+    """One row per ``return_id`` with the requested columns (copies are identical).
+
+    Rows are shuffled on ``by``, so a later step on that column needs no further shuffle.
+    """
     cols = ["return_id", *[c for c in columns if c != "return_id"]]
-    return returns.select(*cols).repartition("return_id").distinct()
+    return returns.select(*cols).repartition(by).distinct()
 
 
 def normalised_reason(col: Column | str = "return_reason") -> Column:

@@ -239,9 +239,7 @@ def category_return_rate(return_rates: DataFrame, selected: DataFrame) -> DataFr
 
 def pricing_with_competitor_median(listings: DataFrame) -> DataFrame:
     """The category pricing benchmark plus the median competitor price per category."""
-    return reports.category_pricing_benchmark(listings).join(
-        reports.competitor_median_price(listings), "category", "left"
-    )
+    return reports.pricing_with_competitor_median(listings)
 
 
 def _restrict(pricing: DataFrame, categories: Sequence[str]) -> DataFrame:
@@ -282,7 +280,8 @@ def watchlist(selected: DataFrame) -> DataFrame:
         "risk_tier",
         "recommended_action",
     )
-    return with_position(rows, [F.col("churn_probability").desc(), F.col("seller_id").asc()], "position")
+    placed = with_position(rows, [F.col("churn_probability").desc(), F.col("seller_id").asc()], "position")
+    return placed.withColumn("position", F.col("position").cast("int"))
 
 
 # Reference statements in DuckDB SQL over views named after the input tables,

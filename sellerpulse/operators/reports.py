@@ -10,6 +10,7 @@ The report anchor is the latest order date unless a caller passes one.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ def returns_per_order(returns: DataFrame) -> DataFrame:
     """One row per returned ``order_id``: its returns and those for quality, size and damage."""
     reason = normalised_reason()
     return (
-        distinct_returns(returns, "order_id", "return_reason")
+        distinct_returns(returns.where("order_id is not null"), "order_id", "return_reason", by="order_id")
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("n_returns"),
@@ -154,8 +155,11 @@ def category_pricing_benchmark(listings: DataFrame) -> DataFrame:
     / mean competitor`` from the unrounded means (a ratio of means), null when
     the competitor mean is null or zero.
     """
+    return _benchmark(listings, exact_median(listings, ["category"], rounding.cents(F.col("listed_price")), "median_cents"))
+
+
+def _benchmark(listings: DataFrame, median: DataFrame) -> DataFrame:
     stats = _category_price_stats(listings)
-    median = exact_median(listings, ["category"], rounding.cents(F.col("listed_price")), "median_cents")
     n = F.col("num_listings")
     sl, sc, nc = F.col("listed_cents"), F.col("comp_cents"), F.col("n_comp")
     return stats.join(median, "category", "left").select(
@@ -171,10 +175,22 @@ def category_pricing_benchmark(listings: DataFrame) -> DataFrame:
     )
 
 
-def competitor_median_price(listings: DataFrame) -> DataFrame:
-    """Per category, the median non-null competitor price (zeros included), half to even to 2 places."""
-    median = exact_median(listings, ["category"], rounding.cents(F.col("competitor_price")), "median_cents")
-    return median.select("category", (F.bround(F.col("median_cents"), 0) / 100.0).alias("competitor_median_price"))
+def pricing_with_competitor_median(listings: DataFrame) -> DataFrame:
+    """The pricing benchmark plus each category's median non-null competitor price, half to even to 2 places.
+
+    Zero competitor prices count. Both medians come from one count of prices.
+    """
+    prices = F.array(
+        F.struct(F.lit("listed").alias("kind"), rounding.cents(F.col("listed_price")).alias("cents")),
+        F.struct(F.lit("competitor").alias("kind"), rounding.cents(F.col("competitor_price")).alias("cents")),
+    )
+    both = exact_median(listings.select("category", F.inline(prices)), ["category", "kind"], F.col("cents"), "median")
+    medians = both.groupBy("category").agg(
+        F.max(F.when(F.col("kind") == "listed", F.col("median"))).alias("median_cents"),
+        F.max(F.when(F.col("kind") == "competitor", F.col("median"))).alias("competitor_cents"),
+    )
+    competitor = medians.select("category", (F.bround("competitor_cents", 0) / 100.0).alias("competitor_median_price"))
+    return _benchmark(listings, medians.drop("competitor_cents")).join(competitor, "category", "left")
 
 
 def seller_monthly_trend(
@@ -240,25 +256,17 @@ def seller_catalogue_health(sellers: DataFrame, listings: DataFrame) -> DataFram
 def dataset_summary(sellers: DataFrame, orders: DataFrame, returns: DataFrame, listings: DataFrame) -> DataFrame:
     """One-row profile: rows of each input (distinct keys for the feeds), return share, active sellers.
 
-    The four tables are tagged and stacked into one narrow stream so a single
-    aggregate computes every figure.
+    Each table is counted by itself, the feeds after a distinct on their key, and
+    the one-row counts are added up.
     """
-    none = F.lit(None).cast("string")
-    no_flag = F.lit(None).cast("int")
-    stacked = (
-        sellers.select(F.lit("s").alias("t"), none.alias("k"), F.col("is_active").alias("f"))
-        .unionByName(orders.select(F.lit("o").alias("t"), F.col("order_id").alias("k"), no_flag.alias("f")))
-        .unionByName(returns.select(F.lit("r").alias("t"), F.col("return_id").alias("k"), no_flag.alias("f")))
-        .unionByName(listings.select(F.lit("l").alias("t"), none.alias("k"), no_flag.alias("f")))
-    )
-    t = F.col("t")
-    counts = stacked.agg(
-        F.count_if(t == "s").alias("sellers"),
-        F.count_distinct(F.when(t == "o", F.col("k"))).alias("orders"),
-        F.count_distinct(F.when(t == "r", F.col("k"))).alias("returns"),
-        F.count_if(t == "l").alias("listings"),
-        F.count_if((t == "s") & (F.col("f") == 1)).alias("active_sellers"),
-    )
+    parts = [
+        sellers.agg(F.count("*").alias("sellers"), F.count_if(F.col("is_active") == 1).alias("active_sellers")),
+        orders.select("order_id").distinct().agg(F.count("order_id").alias("orders")),
+        returns.select("return_id").distinct().agg(F.count("return_id").alias("returns")),
+        listings.agg(F.count("*").alias("listings")),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    counts = stacked.agg(*[F.sum(name).alias(name) for name in stacked.columns])
     return counts.select(
         F.col("sellers").cast("long"),
         F.col("orders").cast("long"),

@@ -82,6 +82,36 @@ def test_nearest_neighbours_are_exact(spark):
         assert [nid for _, nid in sorted(got[pid])] == [nid for _, nid in d[:5]], pid
 
 
+def test_neighbours_across_cells_and_among_equal_points(spark):
+    rng = random.Random(11)
+    pts = [(f"p{i:03d}", [rng.expovariate(1.0) ** 3 * 100, rng.uniform(0, 3), float(rng.randint(0, 1))]) for i in range(300)]
+    pts += [(f"same{i}", [0.0, 0.0, 0.0]) for i in range(40)]
+    df = spark.createDataFrame(pts, "pid string, features array<double>")
+    got = {}
+    for r in sampling.nearest_neighbours(df, 5, cell_rows=8).collect():
+        got.setdefault(r.pid, []).append((r.rank, r.nid))
+    for pid, x in pts:
+        d = sorted((math.dist(x, z), nid) for nid, z in pts if nid != pid)
+        assert [nid for _, nid in sorted(got[pid])] == [nid for _, nid in d[:5]], pid
+
+
+def test_share_of_compared_pairs_falls_as_points_grow():
+    shares = []
+    for n in (1000, 4000, 16000):
+        rng = np.random.default_rng(3)
+        x = np.column_stack((rng.lognormal(8, 2, n), rng.uniform(0, 100, n), rng.uniform(0, 10, n)))
+        cuts = sampling._balanced_cuts(x, int(math.log2(n / 125)))
+        row, cell = sampling._cells_within(x, np.zeros(n), cuts)
+        own = cell[np.argsort(row)]
+        radius = np.zeros(n)
+        for cell in np.unique(own):
+            at = np.flatnonzero(own == cell)
+            radius[at] = np.sort(np.linalg.norm(x[at, None] - x[at], axis=2), axis=1)[:, 5]
+        sizes = np.bincount(own)
+        shares.append(sizes[sampling._cells_within(x, radius, cuts)[1]].sum() / n**2)
+    assert shares[1] < shares[0] / 2 and shares[2] < shares[1] / 2
+
+
 def test_smote_balances_with_points_on_neighbour_segments(spark):
     train = _cohort(spark, 8, 30)
     out = sampling.smote_oversample(train, True)

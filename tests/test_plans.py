@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sellerpulse import jobs
+from sellerpulse.functions import ranking
 
 
 def _plan(df) -> str:
@@ -34,8 +35,11 @@ def test_no_python_evaluation(spark, sf01, name):
         assert marker not in plan, (name, marker)
 
 
-def test_watchlist_positions_use_a_range_exchange(spark, sf01):
-    plan = _plan(jobs.watchlist(spark, sf01)).lower()
+def test_watchlist_positions_use_a_range_exchange(spark, sf01, monkeypatch):
+    plans, write = [], ranking._written_ranges
+    monkeypatch.setattr(ranking, "_written_ranges", lambda ranged: plans.append(_plan(ranged)) or write(ranged))
+    jobs.watchlist(spark, sf01)
+    plan = plans[-1].lower()
     assert "rangepartitioning(churn_probability" in plan
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert f"rangepartitioning(churn_probability#" in plan and f", {n})" in plan
