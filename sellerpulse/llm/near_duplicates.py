@@ -6,7 +6,9 @@ more weight, to the registers of a signature; a register keeps the run that
 arrives first, and a run stops once it can no longer win anywhere. Two
 signatures then agree per register with the texts' probability Jaccard
 similarity. Texts that agree on a whole band become candidates, and candidates
-are linked when their sets of runs really overlap enough.
+are linked when their sets of runs really overlap enough. That overlap does not
+depend on how often a run occurs, so a text with repeated runs also has the bands
+of a second signature, in which every run counts once.
 
 Large groups never meet pairwise. Texts with equal sets of runs are merged
 first. Then the most central text of every band bucket is compared with the
@@ -105,10 +107,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs, text, counts = weighted_sets(part.hashes, part.bounds)
             ends = np.searchsorted(text, np.arange(n + 1))
             content = [xxhash.xxh3_128_digest(runs[b:e].tobytes()) if e > b else None for b, e in zip(ends[:-1], ends[1:], strict=True)]
-            keys = _band_keys(signatures(runs, text, counts, n))
+            keys = _band_keys(signatures(runs, text, np.ones(len(runs)), n))
             bands = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
+            repeats = np.zeros(n, bool)
+            repeats[text[counts > 1]] = True
+            own = repeats[text]
+            weighted = _band_keys(signatures(runs[own], (np.cumsum(repeats) - 1)[text[own]], counts[own], int(repeats.sum())))
+            differs = np.zeros((n, BANDS), bool)
+            differs[repeats] = weighted != keys[repeats]
+            ends = np.concatenate(([0], np.cumsum(differs.sum(axis=1))))
+            more = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(weighted[differs[repeats]]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(part.first, n), pa.array(content, pa.binary()), bands], ["doc_id", "content", "bands"]
+                [batch.column(0).slice(part.first, n), pa.array(content, pa.binary()), bands, more], ["doc_id", "content", "bands", "weighted_bands"]
             )
 
 
@@ -233,12 +243,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     spark = docs.sparkSession
     folder = session.fresh_dir(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    sketched = _written(texts.mapInArrow(_sketch, "doc_id long, content binary, bands array<long>"), folder, "sketches")
+    sketched = _written(texts.mapInArrow(_sketch, "doc_id long, content binary, bands array<long>, weighted_bands array<long>"), folder, "sketches")
 
     # One representative per set of runs stands for all its copies.
     kept = sketched.where("content is not null").groupBy("content").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("rep_id"))
     kept = _written(kept, folder, "representatives")
     rows = kept.select(F.explode("bands").alias("bucket"), F.col("rep_id").alias("doc_id"))
+    # Copies with equal sets of runs may repeat them differently; the representative gets the weighted bands of all.
+    weighted = sketched.select("content", F.explode("weighted_bands").alias("bucket")).distinct()
+    rows = rows.union(weighted.join(kept.select("content", "rep_id"), "content").select("bucket", "rep_id"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = _written(rows.join(shared, "bucket"), folder, "members")
     company = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))

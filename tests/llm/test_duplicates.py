@@ -114,3 +114,14 @@ def test_dense_group_around_the_threshold_loses_no_link(spark, monkeypatch):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert found == dict(enumerate(label))
+
+
+def test_near_copies_that_repeat_a_passage_differently_are_linked(spark):
+    """Made-up pairs that share nearly all runs, while one text repeats a passage a hundred times."""
+    texts = []
+    for n in range(12):
+        common, passage = [f"c{n}w{i}" for i in range(400)], [f"p{n}w{i}" for i in range(20)]
+        texts += [" ".join([*common, *passage * times, f"end{n}x{times}"]) for times in (100, 2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == brute_classes(texts) == {i: i - i % 2 for i in range(24)}
