@@ -232,7 +232,7 @@ def _links_in_blocks(members: DataFrame, runs: DataFrame, similarity: float) ->
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` (smallest id of its class) and ``n_links`` of its text.
+    """One row per document: ``doc_id`` and ``class_id`` (smallest id of its class).
 
     ``docs`` has unique ``doc_id`` and ``text``; other columns are ignored, and
     rows without an id are left out. Two texts are linked when they share at
@@ -295,14 +295,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     reps = kept.select("content", "rep_id")
     if classes is None:
-        reps = reps.withColumns({"class_id": F.col("rep_id"), "n_links": F.lit(0).cast("long")})
+        reps = reps.withColumn("class_id", F.col("rep_id"))
     else:
-        ends = links.select(F.col("a").alias("rep_id")).union(links.select("b")).groupBy("rep_id").agg(F.count("*").alias("n_links"))
-        reps = reps.join(classes.withColumnRenamed("doc_id", "rep_id"), "rep_id", "left").join(ends, "rep_id", "left")
+        reps = reps.join(classes.withColumnRenamed("doc_id", "rep_id"), "rep_id", "left")
     rows = sketched.select("doc_id", "content").join(reps, "content", "left")
-    return rows.select(
-        "doc_id", F.coalesce("class_id", "rep_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links")
-    )
+    return rows.select("doc_id", F.coalesce("class_id", "rep_id", "doc_id").alias("class_id"))
 
 
 def keep_one_per_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -125,3 +125,12 @@ def test_near_copies_that_repeat_a_passage_differently_are_linked(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert found == brute_classes(texts) == {i: i - i % 2 for i in range(24)}
+
+
+def test_near_duplicate_classes_are_all_that_is_returned(spark):
+    """Links inside a class are only searched until it is complete, so there is no count of them to report."""
+    common = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(i, f"{common} end{i}") for i in range(3)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(docs)
+    assert found.columns == ["doc_id", "class_id"]
+    assert sorted(map(tuple, found.collect())) == [(0, 0), (1, 0), (2, 0)]
