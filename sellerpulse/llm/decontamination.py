@@ -124,6 +124,29 @@ def _matcher(items: Suffixes, window: int) -> Callable[[Iterator[pa.RecordBatch]
     return run
 
 
+def _finder(items: Suffixes, window: int) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            hit = np.zeros(len(texts), bool)
+            for part in words(texts):
+                if len(part.hashes) and len(items.keys):
+                    hit[part.first + longest_matches(part.hashes, part.bounds, items, window)[0]] = True
+            yield pa.array(hit)
+
+    return run
+
+
+def _suffix_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Suffixes]:
+    """The suffixes of all items that have an id and a text, in blocks of about ``block_bytes`` of text."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
+    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    blocks = max(1, math.ceil(size / block_bytes))
+    for block in range(blocks):
+        part = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        listed = part.orderBy("item_id", "text").collect()
+        yield benchmark_suffixes([r.item_id for r in listed], [r.text for r in listed], window)
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per document, the longest verbatim matches with benchmark items of at least ``window`` words.
 
@@ -133,17 +156,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     and an empty benchmark matches nothing. A benchmark over ``block_bytes`` is
     searched block by block, so tasks never hold more than one block.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
-    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    blocks = max(1, math.ceil(size / block_bytes))
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    found = []
-    for block in range(blocks):
-        part = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        listed = part.orderBy("item_id", "text").collect()
-        suffixes = benchmark_suffixes([r.item_id for r in listed], [r.text for r in listed], window)
-        found.append(rows.mapInArrow(_matcher(suffixes, window), MATCHES))
-    if blocks == 1:
+    found = [rows.mapInArrow(_matcher(suffixes, window), MATCHES) for suffixes in _suffix_blocks(benchmark, window, block_bytes)]
+    if len(found) == 1:
         return found[0]
     every = found[0]
     for more in found[1:]:
@@ -170,7 +185,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     return benchmark_matches(docs, benchmark, window).select("doc_id", "n_words", covered.alias("n_hit"), items.alias("items"))
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` without those that hold a benchmark passage of ``window`` words; all columns stay as they are."""
-    hit = contamination(docs, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("contaminated_id"))
-    return docs.join(hit, docs["doc_id"] == hit["contaminated_id"], "left_anti")
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` without those that hold a benchmark passage of ``window`` words; all columns stay as they are.
+
+    Every row is judged by its own text, so missing and repeated ids make no difference.
+    """
+    for suffixes in _suffix_blocks(benchmark, window, block_bytes):
+        docs = docs.where(~F.arrow_udf(_finder(suffixes, window), "boolean")("text"))
+    return docs

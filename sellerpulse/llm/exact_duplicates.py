@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerpulse import session
+from sellerpulse.llm import rows
 from sellerpulse.streaming.feeds import use_rocksdb_state
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -77,11 +78,11 @@ def exact_duplicates(docs: DataFrame, folder: str | None = None, digest=sha256)
     # Almost every digest has one text; the texts themselves only decide where several share a digest.
     texts = groups.groupBy("digest").agg(F.count("*").alias("n"), F.min("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
     clash = texts.where("n > 1").select("digest")
-    rows = content.select("doc_id", "digest")
+    arrived = content.select("doc_id", "digest")
     if clash.isEmpty():
-        found = rows.join(texts.drop("n"), "digest", "left")
+        found = arrived.join(texts.drop("n"), "digest", "left")
     else:
-        plain = rows.join(clash, "digest", "left_anti").join(texts.drop("n"), "digest", "left")
+        plain = arrived.join(clash, "digest", "left_anti").join(texts.drop("n"), "digest", "left")
         split = content.join(clash, "digest", "left_semi").join(groups, ["digest", "body"]).drop("body")
         found = plain.unionByName(split)
     keep_id = F.coalesce("keep_id", "doc_id")
@@ -91,6 +92,10 @@ def exact_duplicates(docs: DataFrame, folder: str | None = None, digest=sha256)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document per text, the one with the smallest ``doc_id``; all columns stay as they are."""
-    dropped = exact_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``docs`` with one document per text, the one with the smallest ``doc_id``; all columns stay as they are.
+
+    Documents without an id or with a repeated one are told apart by their rows.
+    """
+    table = rows.keyed(docs)
+    found = exact_duplicates(table.select(F.col("row_id").alias("doc_id"), "doc.text"))
+    return rows.one_per_class(table, found.select(F.col("doc_id").alias("row_id"), F.col("keep_id").alias("class_id")))

@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerpulse import session
+from sellerpulse.llm.rows import keyed, one_per_class
 from sellerpulse.llm.words import mix, words
 
 SHINGLE_WORDS = 5
@@ -303,6 +304,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
 
 def keep_one_per_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with the smallest ``doc_id`` of every class of near-duplicates; all columns stay as they are."""
-    dropped = near_duplicate_classes(docs, similarity).where("doc_id != class_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``docs`` with the smallest ``doc_id`` of every class of near-duplicates; all columns stay as they are.
+
+    Documents without an id or with a repeated one are told apart by their rows.
+    """
+    table = keyed(docs)
+    found = near_duplicate_classes(table.select(F.col("row_id").alias("doc_id"), "doc.text"), similarity)
+    return one_per_class(table, found.withColumnRenamed("doc_id", "row_id"))

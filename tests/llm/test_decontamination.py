@@ -48,3 +48,13 @@ def test_a_copied_passage_is_one_match_at_full_length(spark):
     assert [tuple(m) for m in row.matches] == [(2, 40, 9, 0)]
     assert decontamination.remove_contaminated(docs, benchmark).count() == 0
     assert decontamination.remove_contaminated(docs, benchmark.where("false")).collect() == docs.collect()
+
+
+def test_contaminated_rows_go_whatever_their_ids(spark):
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(12))) for n in range(4)]
+    rows = [(None, items[0][1]), (None, "clean"), (5, items[1][1]), (5, "clean too"), (None, items[3][1]), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for block_bytes in (decontamination.BLOCK_BYTES, 100):
+        kept = decontamination.remove_contaminated(docs, benchmark, block_bytes=block_bytes).collect()
+        assert [tuple(r) for r in kept] == [(None, "clean"), (5, "clean too"), (6, None)]

@@ -134,3 +134,11 @@ def test_near_duplicate_classes_are_all_that_is_returned(spark):
     found = near_duplicates.near_duplicate_classes(docs)
     assert found.columns == ["doc_id", "class_id"]
     assert sorted(map(tuple, found.collect())) == [(0, 0), (1, 0), (2, 0)]
+
+
+@pytest.mark.parametrize("drop", [exact_duplicates.drop_exact_duplicates, near_duplicates.keep_one_per_class])
+def test_one_document_stays_where_ids_are_missing_or_repeated(spark, drop):
+    ids = {"a": [None, None], "b": [4, 4, 4], "c": [None, 7, 6, 6], "d": [None], "e": [4], "f": [9, None]}
+    docs = spark.createDataFrame([(i, f"text {name}", "", "") for name, of in ids.items() for i in of], SCHEMA)
+    stays = sorted((r.text[-1], r.doc_id) for r in drop(docs.repartition(3)).collect())
+    assert stays == [("a", None), ("b", 4), ("c", 6), ("d", None), ("e", 4), ("f", 9)]
