@@ -125,6 +125,6 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", personal_data.personal_data("text").alias("found"))
     sure = [kind.name for kind in personal_data.KINDS if kind.always]
     told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in sure]
-    base = F.filter("found", lambda s: s.kind.isin(*sure))
-    return docs.select("doc_id", *counts, F.sha2(told(base), 256).alias("base_sha256"), told(F.col("found")).alias("spans"))
+    of = lambda *kinds: F.filter("found", lambda s: s.kind.isin(*kinds))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in sure]
+    return docs.select("doc_id", *counts, F.sha2(told(of(*sure)), 256).alias("base_sha256"), told(F.col("found")).alias("spans"))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
+import duckdb
+import pytest
+
+from sellerpulse.llm import jobs
 from sellerpulse.llm import personal_data as pd
 
 PLAIN = {
@@ -60,3 +65,16 @@ def test_odd_texts(spark):
     assert result[2] == [("email", 0, size + 4)] and result[7] == [("email", 2, 7)]
     assert len(result[4]) == size // 4 and not any(result[i] for i in (0, 1, 3, 5, 6, 8))
     assert rows.where("false").select(pd.personal_data("text")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_every_document_is_reported(spark, folder, request):
+    path = request.getfixturevalue(folder)
+    result = {r.doc_id: r for r in jobs.find_personal_data(spark, path).collect()}
+    texts = duckdb.sql(f"SELECT doc_id, text FROM '{path}/documents.parquet'").fetchall()
+    assert len(result) == len(texts)
+    for doc_id, text in texts:
+        spans, row = by_patterns(text or ""), result[doc_id]
+        told = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        assert [row[f"n_{kind}"] for kind in PLAIN] == [sum(s[0] == kind for s in spans) for kind in PLAIN]
+        assert row.base_sha256 == hashlib.sha256(told.encode()).hexdigest() and row.spans.startswith(told)
