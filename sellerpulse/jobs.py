@@ -30,6 +30,7 @@ from sellerpulse.plans import ingest as P_ingest
 from sellerpulse.plans import input_profile as P_profile
 from sellerpulse.plans import report_stage as P_reports
 from sellerpulse.plans import revisions as P_revisions
+from sellerpulse.plans import saved_tables as P_saved
 from sellerpulse.plans import sql_reports as P_sql
 from sellerpulse.plans import upsert as P_upsert
 from sellerpulse.sources import schemas
@@ -316,9 +317,8 @@ def out_of_fold_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def train_and_evaluate(spark: SparkSession, base: str) -> DataFrame:
-    run = churn_run(spark, base)
-    run.fit_all()
-    return run.evaluation()
+    """How well the fold models and the hold-out model predict, as written beside the model run's other results."""
+    return P_churn.write_metrics(churn_run(spark, base), SF.stream_dir(spark, "churn_model_run", base))
 
 
 def shap_values(spark: SparkSession, base: str) -> DataFrame:
@@ -388,6 +388,12 @@ def orders_upsert_merge_replay(spark: SparkSession, base: str) -> DataFrame:
     return P_revisions.merge_revisions(spark, _t(spark, base).orders, revisions, target)
 
 
+def net_gmv_after_returns(spark: SparkSession, base: str) -> DataFrame:
+    """What each seller's monthly sales are worth after returns, asked of the saved named tables."""
+    P_saved.save_tables(_t(spark, base), SF.stream_dir(spark, "saved_tables", base))
+    return P_saved.net_gmv_after_returns(spark)
+
+
 def csv_inputs_profile(spark: SparkSession, base: str) -> DataFrame:
     """Profile of every input column after a trip through CSV files."""
     return P_profile.csv_inputs_profile(spark, base, SF.stream_dir(spark, "csv_inputs_profile", base))

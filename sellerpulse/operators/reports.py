@@ -24,8 +24,8 @@ TREND_MONTHS = 6
 
 
 def latest_order_date(orders: DataFrame) -> dt.date:
-    """The report anchor: the latest ``order_date`` in the order feed (one scalar)."""
-    return orders.agg(F.max("order_date")).first()[0]
+    """The report anchor: the latest ``order_date`` in the order feed (one scalar), or today while there are no orders."""
+    return orders.agg(F.max("order_date")).first()[0] or dt.date.today()
 
 
 def _money(col) -> F.Column:

@@ -4,8 +4,8 @@ The point-in-time matrix of the training cohort is persisted first. The five
 fold models and the hold-out model are fitted side by side; out-of-fold
 probabilities become the scores, so no seller is scored by a model that saw
 it, while the attributions explain the hold-out model on the held-out rows.
-Metrics, attributions, drivers and scores are written with overwrite, the
-scores replacing the previous table.
+Metrics, attributions, drivers and scores each replace the table of the last run
+as a whole.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from sellerpulse.model import explain, training
 from sellerpulse.model.churn import ChurnModelRun
 from sellerpulse.operators import features as X
 from sellerpulse.operators import scoring as R
+from sellerpulse.plans.versions import replace_table
 from sellerpulse.sources.tables import SellerTables
 
 
@@ -31,9 +32,7 @@ def model_scores(run: ChurnModelRun, tables: SellerTables) -> DataFrame:
 
 def write_scores(spark: SparkSession, tables: SellerTables, run: ChurnModelRun, out_dir: str) -> DataFrame:
     """Write the score table to ``out_dir/scores``, replacing the previous one, and return it read back."""
-    path = os.path.join(out_dir, "scores")
-    model_scores(run, tables).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(model_scores(run, tables), os.path.join(out_dir, "scores"))
 
 
 def score_sellers(spark: SparkSession, tables: SellerTables, run: ChurnModelRun, as_of: dt.date, out_dir: str) -> DataFrame:
@@ -45,20 +44,19 @@ def score_sellers(spark: SparkSession, tables: SellerTables, run: ChurnModelRun,
     probabilities = training.score(run.cohort_model(), matrix.select("seller_id", "features"))
     inputs = R.scoring_inputs(tables.sellers, tables.orders, tables.returns, tables.listings, as_of)
     scores = R.score_table(inputs, probabilities)
-    path = os.path.join(out_dir, "current_scores")
-    scores.select("seller_id", F.lit(as_of).alias("as_of"), *scores.columns[1:]).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    scores = scores.select("seller_id", F.lit(as_of).alias("as_of"), *scores.columns[1:])
+    return replace_table(scores, os.path.join(out_dir, "current_scores"))
+
+
+def write_metrics(run: ChurnModelRun, out_dir: str) -> DataFrame:
+    """Fit all models of the run, write how well they predict, and return it read back."""
+    run.fit_all()
+    return replace_table(run.evaluation(), os.path.join(out_dir, "metrics"))
 
 
 def churn_model_run(spark: SparkSession, tables: SellerTables, run: ChurnModelRun, out_dir: str) -> DataFrame:
     """Fit, evaluate, explain and score; write every output under ``out_dir``; return the scores read back."""
-    run.fit_all()
-    outputs = {
-        "metrics": run.evaluation(),
-        "shap_values": run.shap_values(),
-    }
-    for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
-    drivers = explain.churn_drivers(spark.read.parquet(os.path.join(out_dir, "shap_values")))
-    drivers.write.mode("overwrite").parquet(os.path.join(out_dir, "churn_drivers"))
+    write_metrics(run, out_dir)
+    attributions = replace_table(run.shap_values(), os.path.join(out_dir, "shap_values"))
+    replace_table(explain.churn_drivers(attributions), os.path.join(out_dir, "churn_drivers"))
     return write_scores(spark, tables, run, out_dir)

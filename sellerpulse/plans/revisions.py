@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sellerpulse.plans import upsert
 from sellerpulse.plans.upsert import ORDER_COLUMNS
+from sellerpulse.plans.versions import replace_table
 
 ORDER_FEED = "order-feed"
 
@@ -28,14 +29,11 @@ def newest(*columns: str) -> Column:
 def merge_revisions(spark: SparkSession, orders: DataFrame, revisions: DataFrame, target: str) -> DataFrame:
     """Apply what ``target`` lacks of the order feed and the revision files; return the newest version of every order."""
     feed = orders.select(*ORDER_COLUMNS, F.lit(None).cast("string").alias("revision_id"), F.lit(ORDER_FEED).alias("file_id"))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    upsert.apply_deliveries(feed, "file_id", target, files_per_batch=tasks)
+    upsert.apply_deliveries(feed, "file_id", target)
     upsert.apply_deliveries(revisions.select(*feed.columns), "file_id", target)
     versions = upsert.committed_rows(spark, target, "file_id")
     latest = versions.groupBy("order_id").agg(newest(*ORDER_COLUMNS).alias("row")).select("row.*")
-    snapshot = os.path.join(target, "snapshot")
-    latest.write.mode("overwrite").parquet(snapshot)
-    return spark.read.parquet(snapshot)
+    return replace_table(latest, os.path.join(target, "snapshot"))
 
 
 NEWEST_ORDERS_SQL = f"""

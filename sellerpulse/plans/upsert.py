@@ -10,10 +10,11 @@ maximum per key, so the target is kept merge-on-read:
 * ``_commits`` is an append-only log of committed batch days; a restart
   skips them and resumes with the first uncommitted day;
 * ``snapshot`` is the compacted target: per ``order_id`` the winning row over
-  all committed batches, rewritten after each run.
+  all committed batches. Each run publishes a new version of it (see
+  ``versions``), so readers keep the old one until the new one is complete.
 
-Batches are applied in day order, in groups of ``days_per_commit`` days per
-write job.
+All pending batches are written in one pass over the feed; with
+``days_per_commit`` they are committed in groups of so many days, in day order.
 """
 
 from __future__ import annotations
@@ -24,12 +25,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from sellerpulse.plans.versions import replace_table
 
 ORDER_COLUMNS = ["order_id", "seller_id", "order_date", "gmv", "num_items", "category", "ingested_at"]
 
-# A batch's rows go to several tasks, so a busy day is no bottleneck.
-FILES_PER_BATCH = 4
+# A busy day's rows go to several tasks.
+ROWS_PER_FILE = 1_000_000
 
 
 def ingest_day(col: str = "ingested_at") -> F.Column:
@@ -54,8 +57,7 @@ def apply_deliveries(
     batch: str,
     target: str,
     only: Sequence | None = None,
-    per_commit: int = 31,
-    files_per_batch: int = FILES_PER_BATCH,
+    per_commit: int | None = None,
 ) -> list:
     """Write the batches of ``staged`` (rows sharing a value of ``batch``) that ``target`` lacks, in ascending order.
 
@@ -67,23 +69,26 @@ def apply_deliveries(
     spark = staged.sparkSession
     mark = F.concat_ws("-", F.count("*"), F.sum(F.xxhash64(*[c for c in staged.columns if c != batch]).cast("decimal(38,0)")))
     # One row per batch: the list of what was delivered.
-    found = staged.groupBy(batch).agg(mark.alias("delivery")).collect()
+    found = staged.groupBy(batch).agg(mark.alias("delivery"), F.ceil(F.count("*") / ROWS_PER_FILE).alias("files")).collect()
     done = committed_deliveries(spark, target, batch)
-    fresh = sorted((r[0], r[1]) for r in found if (r[0], r[1]) not in done and (only is None or r[0] in only))
+    fresh = sorted((r[0], r[1], r[2]) for r in found if (r[0], r[1]) not in done and (only is None or r[0] in only))
+    schema = StructType([staged.schema[batch], StructField("delivery", StringType()), StructField("files", LongType())])
+    per_commit = per_commit or max(1, len(fresh))
     for start in range(0, len(fresh), per_commit):
-        log = spark.createDataFrame(
-            fresh[start : start + per_commit], StructType([staged.schema[batch], StructField("delivery", StringType())])
-        )
+        pending = spark.createDataFrame(fresh[start : start + per_commit], schema)
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            staged.join(F.broadcast(log), batch)
-            .repartition(batch, F.pmod(F.xxhash64("order_id"), F.lit(files_per_batch)))
+            staged.join(F.broadcast(pending), batch)
+            .repartition(tasks, batch, F.pmod(F.xxhash64("order_id"), F.col("files")))
+            .drop("files")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(batch, "delivery")
             .parquet(os.path.join(target, "batches"))
         )
+        log = pending.drop("files")
         log.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(os.path.join(target, "_commits"))
-    return [value for value, _ in fresh]
+    return [value for value, _, _ in fresh]
 
 
 def committed_rows(spark: SparkSession, target: str, batch: str) -> DataFrame:
@@ -97,7 +102,7 @@ def apply_batches(
     orders: DataFrame,
     target: str,
     days: list[dt.date] | None = None,
-    days_per_commit: int = 31,
+    days_per_commit: int | None = None,
 ) -> list[dt.date]:
     """Apply the uncommitted arrival days of ``orders`` (or those among ``days``) in day order and return them."""
     staged = orders.select(*ORDER_COLUMNS).withColumn("ingest_day", ingest_day())
@@ -117,10 +122,8 @@ def merged_view(spark: SparkSession, target: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, target: str) -> DataFrame:
-    """Rewrite ``snapshot`` from the committed batches and return it read back."""
-    snapshot = os.path.join(target, "snapshot")
-    merged_view(spark, target).write.mode("overwrite").parquet(snapshot)
-    return spark.read.parquet(snapshot)
+    """Publish a new ``snapshot`` of the committed batches and return it read back."""
+    return replace_table(merged_view(spark, target), os.path.join(target, "snapshot"))
 
 
 def orders_upsert_merge(spark: SparkSession, orders: DataFrame, target: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -31,27 +31,39 @@ CSV_OPTIONS = {
 }
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, dots and all."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
     """``df`` with ``change`` applied to every text column."""
-    return df.select(*[change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else f.name for f in df.schema])
+    return df.select(*[change(column(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else column(f.name) for f in df.schema])
+
+
+def unguarded(text: Column) -> Column:
+    """A text as it was before ``write_csv`` set it apart from the null marker."""
+    return F.when(text.startswith("\\"), F.substr(text, F.lit(2))).otherwise(text)
+
 
+def write_csv(df: DataFrame, path: str, file_by: str | None = None) -> None:
+    """Write a headed CSV folder at ``path``, replacing earlier output.
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder at ``path``, replacing earlier output."""
+    With ``file_by``, every value of that column gets a file of its own, and the
+    column itself is left out.
+    """
     guarded = _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
-    guarded.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = (guarded.repartition(tasks, file_by) if file_by else guarded).write.mode("overwrite").options(**CSV_OPTIONS)
+    (writer.partitionBy(file_by) if file_by else writer).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a folder written by ``write_csv`` with a declared schema, failing on malformed rows."""
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Reads what ``write_csv`` writes, also in subfolders, failing on malformed rows and on files with another header."""
     options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("quoteAll", "emptyValue")}
-    rows = (
-        spark.read.schema(schema)
-        .options(**options)
-        .option("emptyValue", "")
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", "false")
-        .csv(path)
-    )
-    return _texts(rows, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
+    return spark.read.options(**options, emptyValue="", multiLine="true", mode="FAILFAST", enforceSchema="false", recursiveFileLookup="true")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a folder written by ``write_csv`` with a declared schema."""
+    return _texts(csv_reader(spark).schema(schema).csv(path), unguarded)

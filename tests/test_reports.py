@@ -154,3 +154,10 @@ def test_approximate_monthly_counts_within_five_percent(spark, sf01):
     for month, s, o in got:
         es, eo = exact[month]
         assert abs(s - es) <= 0.05 * es and abs(o - eo) <= 0.05 * eo
+
+
+def test_reports_without_any_order(spark, sf001):
+    t = load_tables(spark, sf001)
+    none = t.orders.where("false")
+    assert {(r.gmv_30d, r.orders_30d) for r in reports.seller_gmv_summary(t.sellers, none).collect()} == {(0.0, 0)}
+    assert reports.seller_monthly_trend(none).count() == 0
