@@ -14,7 +14,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from sellerpulse import session
-from sellerpulse.model import explain
+from sellerpulse.model import backtest, explain
 from sellerpulse.model import sampling as S
 from sellerpulse.model.churn import ChurnModelRun
 from sellerpulse.operators import cohorts as C
@@ -381,6 +381,16 @@ def score_current_sellers(spark: SparkSession, base: str) -> DataFrame:
     return P_churn.score_sellers(spark, t, churn_run(spark, base), Q.latest_order_date(t.orders), target)
 
 
+def churn_model_trees(spark: SparkSession, base: str) -> DataFrame:
+    """The trees of the whole cohort's saved model, so that sellers can be scored and scores audited anywhere."""
+    return churn_run(spark, base).cohort_trees()
+
+
+def churn_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """What the churn model would have foreseen at past month ends."""
+    return backtest.churn_backtest(_t(spark, base), SF.stream_dir(spark, "churn_backtest", base))
+
+
 def orders_upsert_merge_replay(spark: SparkSession, base: str) -> DataFrame:
     """The newest version of every order, from the order feed and the files of revisions."""
     revisions = spark.read.schema(schemas.ORDER_REVISIONS).parquet(table_path(base, "order_revisions"))

@@ -23,11 +23,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.ml.classification import GBTClassificationModel
-
 from sellerpulse import session
-from sellerpulse.model import explain, sampling, training
-from sellerpulse.model.training import FittedModel, GBTSettings
+from sellerpulse.model import boosting, explain, sampling, training
+from sellerpulse.model.boosting import GBTSettings
+from sellerpulse.model.training import FittedModel
 from sellerpulse.operators import features as X
 from sellerpulse.sources.tables import SellerTables
 
@@ -153,34 +152,35 @@ class ChurnModelRun:
         return training.evaluation_table(self.out_of_fold(), self.holdout_predictions())
 
     def shap_values(self) -> DataFrame:
-        return explain.shap_values(
-            self.spark, self.holdout_model(), self.test_rows(), self.feature_names, f"{self.scratch}/holdout_model"
-        )
+        return explain.shap_values(self.holdout_model(), self.test_rows(), self.feature_names)
 
     def model_summary(self) -> DataFrame:
-        """Per feature of the hold-out model: MLlib's importance and how many tree nodes split on it."""
-        fitted = self.holdout_model()
-        names = F.array(*[F.lit(n) for n in self.feature_names])
-        if fitted.model is None:
-            return self.cohort.limit(0).select(
-                F.lit("").alias("feature"), F.lit(0.0).alias("importance"), F.lit(0).cast("long").alias("split_nodes")
-            )
-        path = f"{self.scratch}/holdout_model"
-        fitted.model.write().overwrite().save(path)
-        importances = F.array(*[F.lit(float(v)) for v in fitted.model.featureImportances.toArray()])
-        nodes = self.spark.read.parquet(f"{path}/data").select(F.col("nodeData.split.featureIndex").alias("i"))
-        per_feature = nodes.where(F.col("i") >= 0).groupBy("i").agg(F.count(F.lit(1)).alias("split_nodes"))
-        # One row per feature index of the model: a bounded table.
-        all_features = self.cohort.limit(1).select(F.posexplode(names).alias("i", "feature"))
-        return all_features.join(per_feature, "i", "left").select(
-            "feature",
-            F.element_at(importances, F.col("i") + 1).alias("importance"),
-            F.coalesce(F.col("split_nodes"), F.lit(0)).cast("long").alias("split_nodes"),
-        )
+        """Per feature of the hold-out model: its share of what all splits gained, and how many nodes split on it."""
+        nodes = self.holdout_model().nodes
+        schema = "feature string, importance double, split_nodes long"
+        if nodes is None:
+            return self.spark.createDataFrame([], schema)
+        gained = explain.split_gains(nodes, len(self.feature_names))
+        rows = [(name, float(gained[i] / max(gained.sum(), 1e-300)), int((nodes["feature"] == i).sum())) for i, name in enumerate(self.feature_names)]
+        return self.spark.createDataFrame(rows, schema)
+
+    def cohort_trees(self) -> DataFrame:
+        """The trees of the whole cohort's model, one row per node, with features by name.
+
+        A seller's log-odds of churn are the sum of the leaves it reaches, from
+        node 1 on: below the threshold to node 2n, else to 2n + 1. A cohort of one
+        class has a single leaf.
+        """
+        fitted = self.cohort_model()
+        if fitted.nodes is None:
+            schema = "tree int, node int, feature string, threshold double, gradient double, hessian double, leaf_value double"
+            return self.spark.createDataFrame([(0, 1, None, None, None, None, explain.prior_log_odds(fitted))], schema)
+        names = F.array(*[F.lit(name) for name in self.feature_names])
+        return boosting.as_table(self.spark, fitted.nodes).withColumn("feature", F.get(names, F.col("feature")))
 
 
 # Raise when the way models are trained changes, so stored models of the old way are not reused.
-MODEL_FORMAT = 1
+MODEL_FORMAT = 2
 
 
 def model_store(spark: SparkSession, cohort: DataFrame, settings: GBTSettings) -> str:
@@ -201,11 +201,10 @@ def model_store(spark: SparkSession, cohort: DataFrame, settings: GBTSettings) -
 
 def save_fitted(spark: SparkSession, fitted: FittedModel, path: str) -> None:
     """Save a fitted model (or the prior of a one-class model) and mark it complete."""
-    if fitted.model is not None:
-        fitted.model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame(
-        [(fitted.model is not None, fitted.prior, fitted.n_rows)], "has_model boolean, prior double, n_rows long"
-    ).coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
+    if fitted.nodes is not None:
+        boosting.as_table(spark, fitted.nodes).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
+    meta = spark.createDataFrame([(fitted.nodes is not None, fitted.prior, fitted.n_rows)], "has_nodes boolean, prior double, n_rows long")
+    meta.coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
 
 
 def load_fitted(spark: SparkSession, path: str | None) -> FittedModel | None:
@@ -220,5 +219,5 @@ def load_fitted(spark: SparkSession, path: str | None) -> FittedModel | None:
         raise
     if meta is None:
         return None
-    model = GBTClassificationModel.load(f"{path}/model") if meta["has_model"] else None
-    return FittedModel(model, prior=meta["prior"], n_rows=int(meta["n_rows"]))
+    nodes = boosting.collected(spark.read.parquet(f"{path}/nodes")) if meta["has_nodes"] else None
+    return FittedModel(nodes, prior=meta["prior"], n_rows=int(meta["n_rows"]))

@@ -2,32 +2,30 @@
 
 Values are those of path-dependent TreeSHAP (Lundberg, Erion and Lee, 2018),
 computed leaf by leaf for a whole batch of rows: for each tree, the expectation of the tree given a subset of features
-follows the known features and weights the other branches by the training
-cover (``rawCount``) of each node. Values are in log-odds: MLlib's margin is
-``F = Σ w_t · tree_t(x)`` and the churn log-odds are ``2F``.
-
-The fitted trees are read back from the saved model with Spark. Their size is
-fixed by the number of rounds and the depth, not by the data, so they are
-broadcast; the sellers to explain are processed per Arrow batch with
-``mapInPandas``.
+follows the known features and weights the other branches by the hessian that
+reached each node in training. Values are in log-odds, the sum of all trees.
+
+The size of the trees is fixed by the number of rounds and the depth, not by the
+data, so they are broadcast; the sellers to explain are processed per Arrow batch
+with ``mapInPandas``.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellerpulse import session
 from sellerpulse.functions.ranking import small_position
+from sellerpulse.model.boosting import DAMPING
 from sellerpulse.model.training import FittedModel
 
 
@@ -48,44 +46,46 @@ class Tree:
         return float(np.sum(self.value[leaves] * self.cover[leaves]) / self.cover[0])
 
 
-def read_trees(spark: SparkSession, model_path: str) -> list[Tree]:
-    """The trees and weights of a saved ``GBTClassificationModel``."""
-    nodes = spark.read.parquet(f"{model_path}/data").select(
-        "treeID",
-        F.col("nodeData.id").alias("id"),
-        F.col("nodeData.prediction").alias("prediction"),
-        F.col("nodeData.rawCount").alias("cover"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold"),
-    )
-    weights = {
-        int(r[0]): float(r[1])
-        for r in spark.read.parquet(f"{model_path}/treesMetadata").select("_1", "_3").collect()
-    }
-    # Bounded by rounds × nodes per tree; collected to build the broadcast.
-    pdf = nodes.toPandas().sort_values(["treeID", "id"])
+def trees_of(nodes: pd.DataFrame) -> list[Tree]:
+    """The trees of a fitted model, from rows of ``boosting.NODES``."""
     trees = []
-    for tid, g in pdf.groupby("treeID", sort=True):
-        n = int(g["id"].max()) + 1
-        arrays = {k: np.zeros(n) for k in ("prediction", "cover", "threshold")}
-        left = np.full(n, -1, dtype=np.int64)
-        right = np.full(n, -1, dtype=np.int64)
-        feature = np.full(n, -1, dtype=np.int64)
-        ids = g["id"].to_numpy(dtype=np.int64)
-        arrays["prediction"][ids] = g["prediction"].to_numpy(dtype=float)
-        arrays["cover"][ids] = g["cover"].to_numpy(dtype=float)
-        arrays["threshold"][ids] = g["threshold"].fillna(0.0).to_numpy(dtype=float)
-        left[ids] = g["left"].to_numpy(dtype=np.int64)
-        right[ids] = g["right"].to_numpy(dtype=np.int64)
-        feature[ids] = g["feature"].to_numpy(dtype=np.int64)
+    for _, tree in nodes.groupby("tree"):
+        size = int(tree["node"].max()) + 1
+        at = np.searchsorted(tree["node"], tree["node"])
+        place = np.zeros(size, np.int64)
+        place[tree["node"]] = at
+        inner = tree["feature"].notna().to_numpy()
+        children = np.where(inner, 2 * tree["node"], 0)
         trees.append(
-            Tree(left, right, feature, arrays["threshold"], arrays["prediction"], arrays["cover"], weights[int(tid)])
+            Tree(
+                left=np.where(inner, place[children], -1),
+                right=np.where(inner, place[children + inner], -1),
+                feature=tree["feature"].astype(float).fillna(-1).to_numpy(np.int64),
+                # Rows below a threshold go left; the trees here send those up to it left.
+                threshold=np.nextafter(tree["threshold"].fillna(0).to_numpy(float), -np.inf),
+                value=tree["leaf_value"].fillna(0).to_numpy(float),
+                cover=tree["hessian"].astype(float).fillna(1).to_numpy(),
+            )
         )
     return trees
 
 
+def split_gains(nodes: pd.DataFrame, features: int) -> np.ndarray:
+    """What the splits of a model gained in all, by feature number."""
+    worth = nodes["gradient"] ** 2 / (nodes["hessian"] + DAMPING)
+    by_node = pd.Series(worth.to_numpy(), index=pd.MultiIndex.from_frame(nodes[["tree", "node"]]))
+    inner = nodes[nodes["feature"].notna()]
+    find = lambda node: by_node.loc[list(zip(inner["tree"], node))].to_numpy()
+    gained = find(2 * inner["node"]) + find(2 * inner["node"] + 1) - find(inner["node"])
+    return np.bincount(inner["feature"].astype(int), gained, features)
+
+
+def prior_log_odds(fitted: FittedModel) -> float:
+    """Log-odds of a model that only knows one class, kept finite."""
+    p = min(max(float(fitted.prior), 1e-12), 1 - 1e-12)
+    return math.log(p / (1 - p))
+
+
 @lru_cache(maxsize=None)
 def _subset_weights(features: int) -> np.ndarray:
     """Matrix from the payoffs of all subsets of a few features (as bit masks) to the features' Shapley values."""
@@ -147,7 +147,7 @@ def tree_predictions(tree: Tree, rows: np.ndarray) -> np.ndarray:
     return tree.value[node]
 
 
-def ensemble_shap(trees: Sequence[Tree], rows: np.ndarray, log_odds_scale: float = 2.0) -> tuple[np.ndarray, float, np.ndarray]:
+def ensemble_shap(trees: Sequence[Tree], rows: np.ndarray, log_odds_scale: float = 1.0) -> tuple[np.ndarray, float, np.ndarray]:
     """Shapley values (row by feature), base value and margins of the weighted ensemble, in log-odds."""
     phi = np.zeros(rows.shape)
     margin = np.zeros(len(rows))
@@ -182,43 +182,25 @@ def brute_force_shap(tree: Tree, x: np.ndarray, n_features: int) -> np.ndarray:
     return phi
 
 
-def shap_values(
-    spark: SparkSession,
-    fitted: FittedModel,
-    rows: DataFrame,
-    feature_names: Sequence[str],
-    model_path: str,
-) -> DataFrame:
+def shap_values(fitted: FittedModel, rows: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     """Per row of ``rows`` (``seller_id, features``) and feature: ``shap_value, base_value, margin``.
 
-    The model is saved to ``model_path`` (replacing what is there) and its trees
-    are read back and broadcast. A prior-only model has no trees: every value is
-    0 and base value and margin are the prior's log-odds.
+    A prior-only model has no trees: every value is 0 and base value and margin
+    are the prior's log-odds.
     """
     names = list(feature_names)
     schema = "seller_id string, feature string, shap_value double, base_value double, margin double"
-    if fitted.model is None:
-        p = min(max(float(fitted.prior), 1e-12), 1 - 1e-12)
-        logit = math.log(p / (1 - p))
-        return rows.select(
-            "seller_id",
-            F.explode(F.array(*[F.lit(n) for n in names])).alias("feature"),
-            F.lit(0.0).alias("shap_value"),
-            F.lit(logit).alias("base_value"),
-            F.lit(logit).alias("margin"),
-        )
-    fitted.model.write().overwrite().save(model_path)
-    # Executors rebuild the trees from plain arrays, and this module travels with
-    # the task, so nothing beyond NumPy and pandas must be installed on them.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    forest_arrays = [t.__dict__.copy() for t in read_trees(spark, model_path)]
-    trees = spark.sparkContext.broadcast(forest_arrays)
+    if fitted.nodes is None:
+        logit = F.lit(prior_log_odds(fitted))
+        every = F.explode(F.array(*[F.lit(n) for n in names])).alias("feature")
+        return rows.select("seller_id", every, F.lit(0.0).alias("shap_value"), logit.alias("base_value"), logit.alias("margin"))
+    session.ship_package(rows.sparkSession)
+    trees = rows.sparkSession.sparkContext.broadcast(trees_of(fitted.nodes))
 
     def explain_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        forest = [Tree(**arrays) for arrays in trees.value]
         for pdf in batches:
             values = np.array(pdf["features"].tolist(), dtype=float).reshape(len(pdf), len(names))
-            phi, base, margin = ensemble_shap(forest, values)
+            phi, base, margin = ensemble_shap(trees.value, values)
             yield pd.DataFrame(
                 {
                     "seller_id": np.repeat(pdf["seller_id"].to_numpy(), len(names)),

@@ -1,9 +1,8 @@
 """Boosted-tree churn model: fitting, scoring, out-of-fold predictions and evaluation.
 
-The learner is MLlib's ``GBTClassifier`` with log loss. Training rows are the
-cohort's feature arrays, oversampled inside each training set when the class
-ratio calls for it; evaluation rows are never oversampled. MLlib's margin ``F``
-gives the churn probability ``1 / (1 + e^(−2F))``, so its log-odds are ``2F``.
+Training rows are the cohort's feature arrays, oversampled inside each training
+set when the class ratio calls for it; evaluation rows are never oversampled.
+The sum ``F`` of a row's leaves gives the churn probability ``1 / (1 + e^(−F))``.
 
 The five fold models are independent, so their fits are submitted to Spark
 from separate driver threads and run side by side.
@@ -12,67 +11,25 @@ from separate driver threads and run side by side.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerpulse.model import sampling
+from sellerpulse import session
+from sellerpulse.model import boosting, sampling
+from sellerpulse.model.boosting import GBTSettings
 from sellerpulse.operators import evaluation as E
 
-ROWS_PER_PARTITION = 100_000
-
-
-@dataclass(frozen=True)
-class GBTSettings:
-    """Boosting settings: 300 rounds of depth-4 trees, step 0.05, row and feature sampling 0.9."""
-
-    rounds: int = 300
-    depth: int = 4
-    step: float = 0.05
-    row_sampling: float = 0.9
-    feature_sampling: float = 0.9
-    seed: int = sampling.SEED
-    # Rounds between checkpoints of the boosting state: bounds the lineage a lost
-    # executor must recompute without paying a checkpoint every few rounds.
-    checkpoint_every: int = 50
-
-    def estimator(self) -> GBTClassifier:
-        return GBTClassifier(
-            featuresCol="fv",
-            labelCol="y",
-            maxIter=self.rounds,
-            maxDepth=self.depth,
-            stepSize=self.step,
-            subsamplingRate=self.row_sampling,
-            featureSubsetStrategy=str(self.feature_sampling),
-            lossType="logistic",
-            seed=self.seed,
-            checkpointInterval=self.checkpoint_every,
-        )
-
 
 @dataclass
 class FittedModel:
-    """A fitted classifier, or the class prior when the training rows hold one class."""
+    """The nodes of a fitted model (see ``boosting.NODES``), or the class prior when the training rows hold one class."""
 
-    model: GBTClassificationModel | None
+    nodes: pd.DataFrame | None
     prior: float | None = None
     n_rows: int = 0
-    extra: dict = field(default_factory=dict)
-
-
-def _training_frame(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Rows in a fixed order, few partitions for small sets, so a seeded fit is repeatable."""
-    parts = max(1, -(-n_rows // ROWS_PER_PARTITION))
-    order_key = F.coalesce(F.col("seller_id"), F.concat(F.lit("~synthetic-"), F.sha2(F.to_json(F.col("features")), 256)))
-    return (
-        rows.select(order_key.alias("__k"), F.col("label").cast("double").alias("y"), array_to_vector("features").alias("fv"))
-        .repartitionByRange(parts, "__k")
-        .sortWithinPartitions("__k")
-    )
 
 
 def fit_churn_model(train: DataFrame, settings: GBTSettings = GBTSettings()) -> FittedModel:
@@ -82,25 +39,19 @@ def fit_churn_model(train: DataFrame, settings: GBTSettings = GBTSettings()) ->
     if len(counts) < 2:
         prior = 1.0 if counts.get(1, 0) > 0 else 0.0
         return FittedModel(None, prior=prior, n_rows=n)
-    frame = _training_frame(train, n).persist()
-    try:
-        model = settings.estimator().fit(frame)
-    finally:
-        frame.unpersist()
-    return FittedModel(model, n_rows=n)
+    nodes = boosting.fit_groups(train.withColumn("model", F.lit(0)), ["model"], settings).drop("model")
+    return FittedModel(boosting.collected(nodes), n_rows=n)
 
 
 def score(fitted: FittedModel, rows: DataFrame) -> DataFrame:
     """Add ``churn_probability`` and ``margin`` (log-odds) to rows with ``features``."""
-    if fitted.model is None:
+    if fitted.nodes is None:
         p = float(fitted.prior)
         return rows.withColumn("churn_probability", F.lit(p)).withColumn("margin", F.lit(None).cast("double"))
-    scored = fitted.model.transform(rows.withColumn("fv", array_to_vector("features")))
-    return scored.select(
-        *rows.columns,
-        vector_to_array("probability")[1].alias("churn_probability"),
-        (vector_to_array("rawPrediction")[1] * 2.0).alias("margin"),
-    )
+    session.ship_package(rows.sparkSession)
+    margin = boosting.log_odds(boosting.Forest.of(fitted.nodes))("features")
+    scored = rows.withColumn("margin", margin)
+    return scored.select(*rows.columns, (1 / (1 + F.exp(-F.col("margin")))).alias("churn_probability"), "margin")
 
 
 def oversampled(train: DataFrame, use_oversampling: bool, seed: int = sampling.SEED) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sellerpulse import session
 from sellerpulse.functions.ranking import with_running_total
 from sellerpulse.operators import features as X
+from sellerpulse.operators.feature_history import feature_matrices
 
 
 def _month(day: str) -> F.Column:
@@ -76,7 +77,10 @@ def feature_drift_report(
 ) -> DataFrame:
     """Drift of every model feature between the training cohort at ``cutoff`` and the sellers of ``today``."""
     categories = X.seller_categories(sellers)
-    past, now = (X.cohort_matrix(X.feature_matrix(sellers, orders, returns, listings, day, categories)) for day in (cutoff, today))
+    path = session.fresh_dir(sellers.sparkSession, "feature-drift")
+    X.cohort_matrix(feature_matrices(sellers, orders, returns, listings, [cutoff, today], categories)).write.parquet(path)
+    both = sellers.sparkSession.read.parquet(path)
+    past, now = (both.where(F.col("cutoff") == F.lit(day)) for day in (cutoff, today))
     return feature_drift(past, now, X.feature_names(categories))
 
 

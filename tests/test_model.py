@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sellerpulse.functions.ranking import with_position, with_running_total
 from sellerpulse.functions.stats import exact_auc
-from sellerpulse.model import explain, sampling, training
+from sellerpulse.model import boosting, explain, sampling, training
 from sellerpulse.operators import evaluation as E
 from sellerpulse.operators import portfolio as D
 from sellerpulse.operators import scoring as R
@@ -178,11 +178,11 @@ def test_tree_shap_repeated_feature_on_path():
         assert values[1] == 0.0
 
 
-def test_shap_of_fitted_model_adds_up(spark, scratch):
+def test_shap_of_fitted_model_adds_up(spark):
     train = _cohort(spark, 20, 40, dims=4)
     fitted = training.fit_churn_model(train, training.GBTSettings(rounds=8))
     names = ["a", "b", "c", "d"]
-    shap = explain.shap_values(spark, fitted, train, names, f"{scratch}/m")
+    shap = explain.shap_values(fitted, train, names)
     scored = training.score(fitted, train).select("seller_id", F.col("margin").alias("model_margin"))
     per = shap.groupBy("seller_id").agg(
         F.sum("shap_value").alias("s"), F.first("base_value").alias("b"), F.first("margin").alias("m")
@@ -192,6 +192,47 @@ def test_shap_of_fitted_model_adds_up(spark, scratch):
         assert math.isclose(r.m, r.model_margin, rel_tol=1e-6, abs_tol=1e-9)
 
 
+def _log_odds(nodes, x):
+    """One row's sum of leaves, followed node by node."""
+    total = 0.0
+    for _, tree in nodes.groupby("tree"):
+        rows, at = tree.set_index("node"), 1
+        while not np.isnan(rows.loc[at, "threshold"]):
+            at = 2 * at + (x[int(rows.loc[at, "feature"])] >= rows.loc[at, "threshold"])
+        total += rows.loc[at, "leaf_value"]
+    return total
+
+
+def test_trees_keep_their_sums_and_scores(spark):
+    train = _cohort(spark, 40, 80, dims=4)
+    nodes = training.fit_churn_model(train, training.GBTSettings(rounds=12)).nodes
+    by_node = nodes.set_index(["tree", "node"])
+    for (tree, node), row in by_node.iterrows():
+        if not np.isnan(row.threshold):
+            for part in ("gradient", "hessian"):
+                children = by_node.loc[(tree, 2 * node), part] + by_node.loc[(tree, 2 * node + 1), part]
+                assert math.isclose(row[part], children, abs_tol=1e-9)
+        elif tree:
+            assert math.isclose(row.leaf_value, -0.05 * row.gradient / (row.hessian + 1), abs_tol=1e-12)
+    assert nodes["node"].max() < 32 and set(nodes["tree"]) == set(range(13))
+    scored = training.score(training.FittedModel(nodes), train).collect()
+    assert all(math.isclose(r.margin, _log_odds(nodes, r.features), abs_tol=1e-9) for r in scored)
+    assert rows_of(training.score(training.fit_churn_model(train.repartition(3), training.GBTSettings(rounds=12)), train)) == rows_of(spark.createDataFrame(scored, training.score(training.FittedModel(nodes), train).schema))
+
+
+def test_splits_are_the_best_of_all(spark):
+    """The first tree's root against every split of every drawn column."""
+    draw = np.random.default_rng(4)
+    x, y = draw.normal(size=(200, 3)).round(1), (draw.random(200) < 0.3).astype(float)
+    y[x[:, 1] > 0.5] = 1.0
+    settings = training.GBTSettings(rounds=1, row_sampling=1.1, feature_sampling=1.0)
+    root = boosting.fit_trees(x, y, settings)[1]
+    g, h = y.mean() - y, np.full(200, y.mean() * (1 - y.mean()))
+    worth = lambda rows: g[rows].sum() ** 2 / (h[rows].sum() + 1)
+    splits = {(j, t): worth(x[:, j] < t) + worth(x[:, j] >= t) for j in range(3) for t in np.unique(x[:, j])[1:] if min(h[x[:, j] < t].sum(), h[x[:, j] >= t].sum()) >= 1}
+    assert math.isclose(max(splits.values()), worth(x[:, root[2]] < root[3]) + worth(x[:, root[2]] >= root[3]))
+
+
 def test_auc_hand_case_and_brute_force(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9)], "label int, churn_probability double")
     assert exact_auc(df, "label", "churn_probability").first().auc == 0.875
@@ -236,7 +277,7 @@ def test_probability_bins(spark):
 def test_single_class_fold_scores_with_prior(spark):
     train = spark.createDataFrame([("a", 0, [1.0]), ("b", 0, [2.0])], "seller_id string, label int, features array<double>")
     fitted = training.fit_churn_model(train)
-    assert fitted.model is None and fitted.prior == 0.0
+    assert fitted.nodes is None and fitted.prior == 0.0
     scored = training.score(fitted, train).select("churn_probability").collect()
     assert [r[0] for r in scored] == [0.0, 0.0]
 

@@ -12,6 +12,7 @@ from helpers import assert_same, rows_of
 from sellerpulse import jobs
 from sellerpulse.operators import reports as Q
 from sellerpulse.sources import schemas
+from sellerpulse.sources.tables import load_tables
 
 
 @pytest.mark.parametrize(
@@ -159,5 +160,7 @@ def test_approximate_monthly_counts_within_five_percent(spark, sf01):
 def test_reports_without_any_order(spark, sf001):
     t = load_tables(spark, sf001)
     none = t.orders.where("false")
-    assert {(r.gmv_30d, r.orders_30d) for r in reports.seller_gmv_summary(t.sellers, none).collect()} == {(0.0, 0)}
-    assert reports.seller_monthly_trend(none).count() == 0
+    found = Q.seller_gmv_summary(t.sellers, none).collect()
+    numbers = [f.name for f in Q.seller_gmv_summary(t.sellers, none).schema if f.dataType.simpleString() != "string"]
+    assert len(found) == t.sellers.count() and all(r[c] in (0, None) for r in found for c in numbers)
+    assert Q.seller_monthly_trend(none).count() == 0
