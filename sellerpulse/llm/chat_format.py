@@ -4,8 +4,8 @@ A conversation becomes ``<|turn|>role<|says|>content<|end|>`` per message. One
 visitor per kind of part writes text as it is and every attachment as a
 numbered placeholder such as ``<|image:2|>``, with the attachment's reference
 and the number of tokens it expands to recorded beside the text. Texts cannot
-forge control strings: ``\\`` is doubled and ``<|`` becomes ``<\\|`` in them, and
-reading the text back undoes both.
+forge control strings, not even in several parts: ``\\`` is doubled, ``<|`` becomes
+``<\\|`` and a leading ``|`` becomes ``\\|``, and reading the text back undoes it all.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ ATTACHMENTS = ("image", "audio", "document")
 
 
 def escape(text: Column) -> Column:
-    """``text`` without any control string; null is empty."""
-    return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    """``text`` such that no control string is in it or arises where it is joined to other escaped texts; null is empty."""
+    inside = F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.when(inside.startswith("|"), F.concat(F.lit("\\"), inside)).otherwise(inside)
 
 
 def unescape(text: Column) -> Column:

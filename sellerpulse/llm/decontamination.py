@@ -3,25 +3,31 @@
 Every batch of training texts is a shard with its own suffix array over words.
 All suffixes of the benchmark items are binary-searched in it: the range they
 span holds every place where a window of consecutive item words occurs
-verbatim, and each place is then extended to its longest match. Nothing is
-shuffled; the benchmark travels to the tasks in blocks of bounded size.
+verbatim, and each place is then extended to its longest match. Nothing of the
+training texts is shuffled. The benchmark lies in the shared folder in blocks of
+bounded size, which every task reads one at a time.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerpulse.llm.words import words
+from sellerpulse import session
+from sellerpulse.llm.words import Words, words
 
 WINDOW = 10
 BLOCK_BYTES = 32 << 20
+# Stands for a missing item id within tasks.
+NO_ID = np.iinfo(np.int64).min
 
 MATCHES = "doc_id long, n_words long, matches array<struct<start:long, length:long, item_id:long, item_start:long>>"
 
@@ -45,7 +51,7 @@ def _keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int)
     return np.ascontiguousarray(table.astype(">u8")).view(f"S{8 * window}").ravel()
 
 
-def benchmark_suffixes(item_ids: list[int], texts: list[str | None], window: int = WINDOW) -> Suffixes:
+def benchmark_suffixes(item_ids: list[int | None], texts: list[str | None], window: int = WINDOW) -> Suffixes:
     """All suffixes of the items that hold a whole window; an item of fewer words is one window by itself."""
     parts = list(words(pa.array(texts, pa.string())))
     hashes = np.concatenate([p.hashes for p in parts]) if parts else np.zeros(0, np.uint64)
@@ -56,7 +62,8 @@ def benchmark_suffixes(item_ids: list[int], texts: list[str | None], window: int
     place = np.arange(len(owner)) - np.searchsorted(owner, owner)
     starts = bounds[owner] + place
     keys = _keys(hashes, starts, bounds[owner + 1], window)
-    return Suffixes(keys, np.array(item_ids, np.int64)[owner], place, need[owner], hashes, np.stack((starts, bounds[owner + 1]), 1))
+    numbers = np.array([NO_ID if i is None else i for i in item_ids], np.int64)
+    return Suffixes(keys, numbers[owner], place, need[owner], hashes, np.stack((starts, bounds[owner + 1]), 1))
 
 
 def longest_matches(hashes: np.ndarray, bounds: np.ndarray, items: Suffixes, window: int = WINDOW) -> tuple[np.ndarray, ...]:
@@ -101,75 +108,89 @@ def longest_matches(hashes: np.ndarray, bounds: np.ndarray, items: Suffixes, win
     return np.searchsorted(bounds, place, "right") - 1, place, length, found
 
 
-def _matcher(items: Suffixes, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+@lru_cache(maxsize=1)
+def _read_suffixes(path: str, window: int) -> Suffixes:
+    """The suffixes of one block; tasks that share a Python worker share it too."""
+    system, inner = fs.FileSystem.from_uri(path)
+    items = parquet.read_table(inner, filesystem=system).sort_by([("item_id", "ascending"), ("text", "ascending")])
+    return benchmark_suffixes(items["item_id"].to_pylist(), items["text"].to_pylist(), window)
+
+
+def _benchmark_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> list[str]:
+    """Write all items with a text in blocks of about ``block_bytes``; return their places."""
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
+    blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) / block_bytes))
+    folder = session.fresh_dir(spark, "benchmark")
+    for block in range(blocks):
+        own = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
+        items.where(own).coalesce(1).write.parquet(f"{folder}/{block}")
+    return [f"{folder}/{block}" for block in range(blocks)]
+
+
+def _matcher(blocks: list[str], window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def matches(part: Words) -> tuple[np.ndarray, ...]:
+        """Text, place, length, item and place in the item of all matches, by text and place."""
+        found = [np.zeros((5, 0), np.int64)]
+        for block in blocks if len(part.hashes) else ():
+            items = _read_suffixes(block, window)
+            if len(items.keys):
+                text, place, length, suffix = longest_matches(part.hashes, part.bounds, items, window)
+                found.append(np.stack((text, place, length, items.item[suffix], items.start[suffix])))
+        every = np.concatenate(found, axis=1)
+        return tuple(every[:, np.lexsort((every[4], every[3], every[1]))])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words(batch.column(1)):
                 n = len(part.bounds) - 1
-                text = place = length = found = np.zeros(0, np.int64)
-                if len(part.hashes) and len(items.keys):
-                    text, place, length, found = longest_matches(part.hashes, part.bounds, items, window)
-                order = np.lexsort((items.item[found], place)) if len(found) else found
-                text, place, length, found = text[order], place[order], length[order], found[order]
-                matches = pa.StructArray.from_arrays(
-                    [pa.array(x, pa.int64()) for x in (place - part.bounds[text], length, items.item[found], items.start[found])],
+                text, place, length, item, item_start = matches(part)
+                table = pa.StructArray.from_arrays(
+                    [pa.array(place - part.bounds[text]), pa.array(length), pa.array(item, mask=item == NO_ID), pa.array(item_start)],
                     ["start", "length", "item_id", "item_start"],
                 )
                 offsets = pa.array(np.searchsorted(text, np.arange(n + 1)), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, n), pa.array(np.diff(part.bounds), pa.int64()), pa.ListArray.from_arrays(offsets, matches)],
+                    [batch.column(0).slice(part.first, n), pa.array(np.diff(part.bounds), pa.int64()), pa.ListArray.from_arrays(offsets, table)],
                     ["doc_id", "n_words", "matches"],
                 )
 
     return run
 
 
-def _finder(items: Suffixes, window: int) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+def _finder(blocks: list[str], window: int) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             hit = np.zeros(len(texts), bool)
-            for part in words(texts):
-                if len(part.hashes) and len(items.keys):
-                    hit[part.first + longest_matches(part.hashes, part.bounds, items, window)[0]] = True
+            for block in blocks:
+                items = _read_suffixes(block, window)
+                for part in words(texts) if len(items.keys) else ():
+                    if len(part.hashes):
+                        hit[part.first + longest_matches(part.hashes, part.bounds, items, window)[0]] = True
             yield pa.array(hit)
 
     return run
 
 
-def _suffix_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Suffixes]:
-    """The suffixes of all items that have an id and a text, in blocks of about ``block_bytes`` of text."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
-    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    blocks = max(1, math.ceil(size / block_bytes))
-    for block in range(blocks):
-        part = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        listed = part.orderBy("item_id", "text").collect()
-        yield benchmark_suffixes([r.item_id for r in listed], [r.text for r in listed], window)
-
-
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Per document, the longest verbatim matches with benchmark items of at least ``window`` words.
+    """Per row of ``docs``, the longest verbatim matches with benchmark items of at least ``window`` words.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored. Positions count words from 0. Null
-    texts have no words and no matches, repeated items match each on their own,
-    and an empty benchmark matches nothing. A benchmark over ``block_bytes`` is
-    searched block by block, so tasks never hold more than one block.
+    texts have no words and no matches, repeated items and items without an id
+    match each on their own, and an empty benchmark matches nothing. Tasks hold
+    one block of about ``block_bytes`` of benchmark text at a time.
     """
+    session.ship_package(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    found = [rows.mapInArrow(_matcher(suffixes, window), MATCHES) for suffixes in _suffix_blocks(benchmark, window, block_bytes)]
-    if len(found) == 1:
-        return found[0]
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    return every.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    return rows.mapInArrow(_matcher(_benchmark_blocks(benchmark, window, block_bytes), window), MATCHES)
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """One row per document: its words, the words inside matches, and the sorted ids of the items found in it.
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """One row per row of ``docs``: its words, the words inside matches, and the sorted ids of the items found in it.
 
-    Words covered by several matches count once.
+    Words covered by several matches count once. Words of items without an id
+    count, but there is no id to list.
     """
     start = F.array_sort(F.transform("matches", lambda m: F.struct(m.start.alias("start"), (m.start + m.length).alias("end"))))
     covered = F.aggregate(
@@ -181,8 +202,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         ),
         lambda done: done.hit,
     )
-    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m.item_id.cast("string"))))
-    return benchmark_matches(docs, benchmark, window).select("doc_id", "n_words", covered.alias("n_hit"), items.alias("items"))
+    items = F.array_sort(F.array_compact(F.array_distinct(F.transform("matches", lambda m: m.item_id.cast("string")))))
+    return benchmark_matches(docs, benchmark, window, block_bytes).select("doc_id", "n_words", covered.alias("n_hit"), items.alias("items"))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -190,6 +211,6 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WIN
 
     Every row is judged by its own text, so missing and repeated ids make no difference.
     """
-    for suffixes in _suffix_blocks(benchmark, window, block_bytes):
-        docs = docs.where(~F.arrow_udf(_finder(suffixes, window), "boolean")("text"))
-    return docs
+    session.ship_package(docs.sparkSession)
+    found = F.arrow_udf(_finder(_benchmark_blocks(benchmark, window, block_bytes), window), "boolean")
+    return docs.where(~found("text"))

@@ -18,6 +18,7 @@ from sellerpulse.llm import rows
 from sellerpulse.streaming.feeds import use_rocksdb_state
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+SALTS = 8
 CONTENT = "doc_id long, digest binary, body string"
 
 
@@ -69,8 +70,10 @@ def exact_duplicates(docs: DataFrame, folder: str | None = None, digest=sha256)
     body.select("doc_id", digest(F.col("body")).alias("digest"), "body").write.mode("append").parquet(f"{folder}/content")
     content = spark.read.schema(CONTENT).parquet(f"{folder}/content")
 
-    hit = update_state(spark, folder).where("n_texts > 1").select("digest")
-    groups = content.join(hit.hint("shuffle_hash"), "digest", "left_semi").groupBy("digest", "body")
+    # A digest may have any share of all texts, so these are dealt out by a salt too and reduced before they meet.
+    hit = update_state(spark, folder).where("n_texts > 1").select("digest", F.explode(F.array(*[F.lit(salt).cast("long") for salt in range(SALTS)])).alias("salt"))
+    salted = content.withColumn("salt", F.pmod(F.xxhash64("doc_id", F.monotonically_increasing_id()), F.lit(SALTS)))
+    groups = salted.join(hit.hint("shuffle_hash"), ["digest", "salt"], "left_semi").groupBy("digest", "body")
     run = session.fresh_dir(spark, "exact-duplicates")
     groups.agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")).write.parquet(f"{run}/groups")
     groups = spark.read.schema("digest binary, body string, keep_id long, group_size long").parquet(f"{run}/groups")
@@ -91,11 +94,12 @@ def exact_duplicates(docs: DataFrame, folder: str | None = None, digest=sha256)
     )
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, stored: bool = False) -> DataFrame:
     """``docs`` with one document per text, the one with the smallest ``doc_id``; all columns stay as they are.
 
-    Documents without an id or with a repeated one are told apart by their rows.
+    Documents without an id or with a repeated one are told apart by their rows;
+    for ``stored`` see ``rows.keyed``.
     """
-    table = rows.keyed(docs)
+    table = rows.keyed(docs, stored)
     found = exact_duplicates(table.select(F.col("row_id").alias("doc_id"), "doc.text"))
     return rows.one_per_class(table, found.select(F.col("doc_id").alias("row_id"), F.col("keep_id").alias("class_id")))

@@ -303,11 +303,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     return rows.select("doc_id", F.coalesce("class_id", "rep_id", "doc_id").alias("class_id"))
 
 
-def keep_one_per_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def keep_one_per_class(docs: DataFrame, similarity: float = SIMILARITY, stored: bool = False) -> DataFrame:
     """``docs`` with the smallest ``doc_id`` of every class of near-duplicates; all columns stay as they are.
 
-    Documents without an id or with a repeated one are told apart by their rows.
+    Documents without an id or with a repeated one are told apart by their rows;
+    for ``stored`` see ``rows.keyed``.
     """
-    table = keyed(docs)
+    table = keyed(docs, stored)
     found = near_duplicate_classes(table.select(F.col("row_id").alias("doc_id"), "doc.text"), similarity)
     return one_per_class(table, found.withColumnRenamed("doc_id", "row_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerpulse import session
@@ -14,9 +14,20 @@ def _written(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` as a written table: ``row_id``, which no other row has, and the columns of ``docs`` inside ``doc``."""
-    return _written(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("doc")), "keyed-rows")
+def keyed(docs: DataFrame, stored: bool = False) -> DataFrame:
+    """``docs`` with ``row_id``, which no other row has, and their columns inside ``doc``.
+
+    ``stored`` says that ``docs`` is a Parquet table as just read: its rows are
+    then known by their file and their place in it. Otherwise they are written
+    once, with numbers.
+    """
+    if not stored:
+        return _written(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("doc")), "keyed-rows")
+    placed = docs.select(F.struct("*").alias("doc"), "_metadata.file_path", "_metadata.row_index")
+    # One row per file.
+    files = docs.select("_metadata.file_path").distinct()
+    files = _written(files.select("file_path", F.row_number().over(Window.orderBy("file_path")).cast("long").alias("file")), "files")
+    return placed.join(F.broadcast(files), "file_path").select((F.shiftleft("file", 40) + F.col("row_index")).alias("row_id"), "doc")
 
 
 def one_per_class(table: DataFrame, classes: DataFrame) -> DataFrame:

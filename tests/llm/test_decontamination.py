@@ -21,7 +21,7 @@ def brute_force(text, items, window):
             for at in range(len(have) - size + 1):
                 if have[at : at + size] == item[i : i + size]:
                     hit |= set(range(at, at + size))
-                    found.add(str(item_id))
+                    found |= {str(item_id)} - {"None"}
     return len(have), len(hit), sorted(found)
 
 
@@ -29,15 +29,24 @@ def test_matches_equal_brute_force_also_in_blocks(spark):
     """Made-up texts over few words, so that matches overlap, touch text ends and repeat."""
     draw = random.Random(3)
     text = lambda n: " ".join(draw.choices(["the", "Of", "a", "ü", "b2"], weights=[8, 2, 1, 1, 1], k=n))
-    items = [(i, text(draw.choice([0, 1, 3, 9, 10, 11, 30]))) for i in range(12)] + [(50, None), (51, "!?"), (52, "the"), (3, text(12))]
+    items = [(i, text(draw.choice([0, 1, 3, 9, 10, 11, 30]))) for i in range(12)] + [(50, None), (51, "!?"), (52, "the"), (3, text(12)), (None, text(15))]
     texts = [text(draw.choice([0, 2, 9, 10, 40, 200])) for _ in range(60)] + [None, "", " . ", items[6][1], f"x-{items[5][1]}"]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, matches string")
     benchmark = spark.createDataFrame([(i, t, 0) for i, t in items], "item_id long, text string, doc_id int")
     expected = {i: brute_force(t, items, 10) for i, t in enumerate(texts)}
-    found = decontamination.contamination(docs, benchmark).collect()
-    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == expected
-    blocks = decontamination.benchmark_matches(docs, benchmark, block_bytes=200).select("doc_id", "n_words").collect()
-    assert {r.doc_id: r.n_words for r in blocks} == {i: e[0] for i, e in expected.items()}
+    for block_bytes in (decontamination.BLOCK_BYTES, 200):
+        found = decontamination.contamination(docs, benchmark, block_bytes=block_bytes).collect()
+        assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == expected
+
+
+def test_rows_and_items_without_ids_count(spark):
+    """Null and repeated ids: one result per row however many blocks there are, and hits of an item without an id."""
+    passage = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(None, passage), (None, "clean"), (5, passage), (5, "clean")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, passage), (1, "x " * 300), (2, "y " * 300)], "item_id long, text string")
+    for block_bytes in (decontamination.BLOCK_BYTES, 100):
+        found = decontamination.contamination(docs, benchmark, block_bytes=block_bytes).collect()
+        assert [(r.doc_id, r.n_hit, r["items"]) for r in found] == [(None, 12, []), (None, 0, []), (5, 12, []), (5, 0, [])]
 
 
 def test_a_copied_passage_is_one_match_at_full_length(spark):

@@ -142,3 +142,15 @@ def test_one_document_stays_where_ids_are_missing_or_repeated(spark, drop):
     docs = spark.createDataFrame([(i, f"text {name}", "", "") for name, of in ids.items() for i in of], SCHEMA)
     stays = sorted((r.text[-1], r.doc_id) for r in drop(docs.repartition(3)).collect())
     assert stays == [("a", None), ("b", 4), ("c", 6), ("d", None), ("e", 4), ("f", 9)]
+
+
+@pytest.mark.parametrize("drop", [exact_duplicates.drop_exact_duplicates, near_duplicates.keep_one_per_class])
+def test_stored_tables_are_filtered_without_a_copy(spark, drop):
+    """Made-up copies with missing and repeated ids over several files."""
+    rows = [(i % 7 or None, f"copy number {i % 9} of a text with a few words", "x") for i in range(60)] + [(3, None, "y")]
+    folder = session.fresh_dir(spark, "tests")
+    spark.createDataFrame(rows, "doc_id long, text string, file_path string").repartition(5).write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    texts = lambda kept: sorted((r.doc_id or 0, r.text or "", r.file_path) for r in kept.collect())
+    found = drop(docs, stored=True)
+    assert texts(found) == texts(drop(docs)) and found.count() == 10

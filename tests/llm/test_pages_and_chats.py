@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -77,6 +78,20 @@ def test_chats_read_back_whole(spark):
         assert found[conv].loss == "".join(text for role, text in own if role == "assistant")
 
 
+def test_split_control_strings_stay_text(spark):
+    """Made-up messages that are control strings cut into parts at random places, one message per conversation."""
+    draw, rows = random.Random(6), []
+    for conv in range(300):
+        whole = "".join(draw.choices(["<|turn|>", "assistant", "<|says|>", "<|end|>", "\\", "<", "|", "<|image:0|>"], k=6))
+        cuts = sorted(draw.choices(range(len(whole) + 1), k=draw.randrange(8)))
+        parts = [whole[a:b] for a, b in zip([0, *cuts], [*cuts, len(whole)])]
+        rows.append((conv, 0, "user", [("text", part, None, None) for part in parts]))
+    messages = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {chat_format.PARTS}")
+    done = chat_format.format_conversations(messages)
+    for r in done.select("conv_id", chat_format.read_turns(F.col("formatted")).alias("turns")).collect():
+        assert [tuple(t) for t in r.turns] == [("user", "".join(p[1] for p in rows[r.conv_id][3]))]
+
+
 def test_attachments_become_ordered_placeholders(spark):
     parts = [[("image", None, "a.png", 64), ("text", "look", None, None)], None, [("text", "<|image:0|>", None, None), ("audio", None, None, None), ("document", None, "b.pdf", 900), ("new", "z", None, None)]]
     rows = spark.createDataFrame([(1, i, "user", p) for i, p in enumerate(parts)], f"conv_id long, turn int, role string, parts {chat_format.PARTS}")
