@@ -1,7 +1,7 @@
 """From raw documents to training pieces, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns what it keeps of
-``docs``; its result is written and read again before the next stage. All but
+``docs``, a Parquet table; its result is written and read again before the next stage. All but
 the last return the columns of ``documents``.
 """
 
@@ -20,12 +20,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_per_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
-    return exact_duplicates.drop_exact_duplicates(docs)
+    return exact_duplicates.drop_exact_duplicates(docs, stored=True)
 
 
 def one_per_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near-duplicates."""
-    return near_duplicates.keep_one_per_class(docs)
+    return near_duplicates.keep_one_per_class(docs, stored=True)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
