@@ -42,5 +42,6 @@ def one_per_class(table: DataFrame, classes: DataFrame) -> DataFrame:
     ids = table.select("row_id", F.col("doc.doc_id").alias("doc_id"))
     place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_id")
     first = members.join(ids, "row_id").groupBy("class_id").agg(F.min(place).alias("first")).select(F.col("first.row_id").alias("row_id"))
-    dropped = members.join(first, "row_id", "left_anti").select("row_id")
+    # What is dropped grows with the table, so it is never sent to every task.
+    dropped = members.join(first, "row_id", "left_anti").select("row_id").hint("shuffle_hash")
     return table.join(dropped, "row_id", "left_anti").select("doc.*")
