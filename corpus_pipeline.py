@@ -1,8 +1,8 @@
 """From raw documents to training pieces, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and returns what it keeps of
-``docs``, a Parquet table; its result is written and read again before the next stage. All but
-the last return the columns of ``documents``.
+Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is a Parquet table as
+just read, and returns what it keeps of it. The result is written and read again
+before the next stage. All but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
