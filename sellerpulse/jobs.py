@@ -22,6 +22,7 @@ from sellerpulse.operators import evaluation as E
 from sellerpulse.operators import features as X
 from sellerpulse.operators import portfolio as D
 from sellerpulse.operators import reports as Q
+from sellerpulse.operators import restatements
 from sellerpulse.operators import scoring as R
 from sellerpulse.plans import churn_run as P_churn
 from sellerpulse.plans import csv_export as P_csv
@@ -37,6 +38,7 @@ from sellerpulse.sources import schemas
 from sellerpulse.sources.tables import SellerTables, delivery_mark, load_tables, table_path
 from sellerpulse.streaming import feeds as SF
 from sellerpulse.streaming import jobs as SJ
+from sellerpulse.streaming import silences
 
 # The selection shown by the filtered portfolio view.
 EXAMPLE_CATEGORIES = ("Footwear", "Kidswear")
@@ -47,6 +49,10 @@ def _t(spark: SparkSession, base: str) -> SellerTables:
     return load_tables(spark, base)
 
 
+def _revisions(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.schema(schemas.ORDER_REVISIONS).parquet(table_path(base, "order_revisions"))
+
+
 # Reports
 
 
@@ -83,6 +89,11 @@ def feature_drift_report(spark: SparkSession, base: str) -> DataFrame:
     return C.feature_drift_report(t.sellers, t.orders, t.returns, t.listings, Q.latest_order_date(t.orders))
 
 
+def gmv_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """What each month's GMV was at every month end since, so that published figures can be explained."""
+    return restatements.gmv_restatements(_t(spark, base).orders, _revisions(spark, base))
+
+
 def dataset_summary(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return Q.dataset_summary(t.sellers, t.orders, t.returns, t.listings)
@@ -393,9 +404,8 @@ def churn_backtest(spark: SparkSession, base: str) -> DataFrame:
 
 def orders_upsert_merge_replay(spark: SparkSession, base: str) -> DataFrame:
     """The newest version of every order, from the order feed and the files of revisions."""
-    revisions = spark.read.schema(schemas.ORDER_REVISIONS).parquet(table_path(base, "order_revisions"))
     target = SF.stream_dir(spark, "orders_upsert_merge_replay", base)
-    return P_revisions.merge_revisions(spark, _t(spark, base).orders, revisions, target)
+    return P_revisions.merge_revisions(spark, _t(spark, base).orders, _revisions(spark, base), target)
 
 
 def net_gmv_after_returns(spark: SparkSession, base: str) -> DataFrame:
@@ -432,3 +442,8 @@ def streaming_corrected_gmv(spark: SparkSession, base: str) -> DataFrame:
 
 def streaming_return_reason_counts(spark: SparkSession, base: str) -> DataFrame:
     return SJ.return_reason_counts(spark, base)
+
+
+def streaming_silent_sellers(spark: SparkSession, base: str) -> DataFrame:
+    """Sellers who have stopped selling, or had for a while, with the sales at stake."""
+    return silences.silent_sellers(spark, base)

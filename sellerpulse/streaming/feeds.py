@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sellerpulse import session
 from sellerpulse.sources import schemas
@@ -65,9 +65,10 @@ def upsert_batches(target: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, target: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The row of the latest micro-batch for each key of an upsert target."""
-    rows = spark.read.parquet(target)
+def latest_per_key(updates: DataFrame, target: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The row of the latest micro-batch for each key of the upsert target that ``updates`` was written to."""
+    schema = StructType([*updates.schema, StructField("batch_id", LongType())])
+    rows = updates.sparkSession.read.schema(schema).parquet(target)
     latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return rows.withColumn("__r", F.row_number().over(latest)).where(F.col("__r") == 1).select(*columns)
 

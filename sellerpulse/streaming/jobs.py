@@ -49,7 +49,7 @@ def orders_dedup(spark: SparkSession, base: str, work: str | None = None) -> Dat
         .start()
     )
     feeds.run_to_end(query)
-    return spark.read.parquet(sink).select(*ORDER_COLUMNS)
+    return spark.read.schema(stream.schema).parquet(sink).select(*ORDER_COLUMNS)
 
 
 def seller_daily_gmv(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def seller_daily_gmv(spark: SparkSession, base: str, work: str | None = None) ->
         .start()
     )
     feeds.run_to_end(query)
-    result = feeds.latest_per_key(spark, target, ["seller_id", "order_date"], ["seller_id", "order_date", "orders", "gmv"])
+    result = feeds.latest_per_key(daily, target, ["seller_id", "order_date"], ["seller_id", "order_date", "orders", "gmv"])
     return result.select("seller_id", "order_date", F.col("orders").cast("long"), F.col("gmv").cast("decimal(18,2)"))
 
 
@@ -93,16 +93,16 @@ def corrected_gmv(spark: SparkSession, base: str, work: str | None = None) -> Da
     revisions = feeds.read_feed(spark, base, "order_revisions", schemas.ORDER_REVISIONS).select(*orders.columns)
     versions = orders.union(revisions).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
     latest = versions.groupBy("order_id").agg(newest("seller_id", "order_month", "gmv").alias("row"))
+    latest = latest.select("order_id", "row.*")
     query = (
-        latest.select("order_id", "row.*")
-        .writeStream.outputMode("update")
+        latest.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(feeds.upsert_batches(target))
         .trigger(availableNow=True)
         .start()
     )
     feeds.run_to_end(query)
-    current = feeds.latest_per_key(spark, target, ["order_id"], ["seller_id", "order_month", "gmv"])
+    current = feeds.latest_per_key(latest, target, ["order_id"], ["seller_id", "order_month", "gmv"])
     total = F.coalesce(F.sum("gmv"), F.lit(0)).cast("decimal(38,2)")
     return current.where("seller_id is not null").groupBy("seller_id", "order_month").agg(F.count("*").alias("orders"), total.alias("gmv"))
 
@@ -132,7 +132,7 @@ def return_reason_counts(spark: SparkSession, base: str, work: str | None = None
     )
     feeds.run_to_end(query)
     result = feeds.latest_per_key(
-        spark, target, ["week_start", "return_reason"], ["week_start", "return_reason", "returns"]
+        counts, target, ["week_start", "return_reason"], ["week_start", "return_reason", "returns"]
     )
     return result.select("week_start", "return_reason", F.col("returns").cast("long"))
 
