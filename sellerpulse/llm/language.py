@@ -106,26 +106,35 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "texts"])
 
 
+def _sample(rows: DataFrame, languages: dict[str, int], sample_texts: int) -> DataFrame:
+    """About ``sample_texts`` distinct texts with their place in the order of fitting, as many per language as there are.
+
+    ``languages`` has the number of distinct texts of each. However often a text
+    is repeated, it is in the sample once at most.
+    """
+    chance = F.lit(0.0)
+    for lang, texts in languages.items():
+        chance = F.when(F.col("lang") == lang, min(1.0, sample_texts / len(languages) / texts)).otherwise(chance)
+    chosen = rows.where(F.pmod("place", F.lit(1 << 30)) < chance * (1 << 30))
+    return chosen.groupBy("lang", "place").agg(F.first("text").alias("text"))
+
+
 def train(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
     """Fit on ``text`` and ``lang`` of ``labelled``; rows that lack one of them are left out.
 
     Document frequencies cover all rows. The weights are fitted on about
-    ``sample_texts`` whole texts, as many of each language as there are, chosen
-    by a hash of the text.
+    ``sample_texts`` whole texts, all different, as many of each language as
+    there are, chosen by a hash of the text.
     """
-    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = labelled.select("text", "lang", F.xxhash64("text").alias("place")).where("text is not null and lang is not null")
+    sizes = rows.groupBy("lang", "place").count().groupBy("lang").agg(F.count("*").alias("texts"), F.sum("count").alias("rows")).collect()
     frequency = np.zeros(1 << BUCKET_BITS)
     counted = rows.select("text").mapInArrow(_document_frequencies, "bucket long, texts long")
     for row in counted.groupBy("bucket").agg(F.sum("texts").alias("texts")).collect():
         frequency[row["bucket"]] = row["texts"]
-    idf = np.log((1 + sum(sizes.values())) / (1 + frequency)) + 1
+    idf = np.log((1 + sum(r["rows"] for r in sizes)) / (1 + frequency)) + 1
 
-    chance = F.lit(0.0)
-    for lang, size in sizes.items():
-        chance = F.when(F.col("lang") == lang, min(1.0, sample_texts / len(sizes) / size)).otherwise(chance)
-    place = F.xxhash64("text")
-    sample = rows.where(F.pmod(place, F.lit(1 << 30)) < chance * (1 << 30)).select("text", "lang", place.alias("place")).collect()
+    sample = _sample(rows, {r["lang"]: r["texts"] for r in sizes}, sample_texts).collect()
     sample.sort(key=lambda r: (r["place"], r["lang"]))
     return fit([r["text"] for r in sample], [r["lang"] for r in sample], idf)
 

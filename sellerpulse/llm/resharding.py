@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import deque
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -92,30 +92,39 @@ def place_large(documents: list[tuple[int, int, int]], shards: int, capacity: fl
     return place, loads
 
 
-def assign_shards(docs: DataFrame, old_shard: Column, size: Column, shards: int) -> DataFrame:
-    """``docs`` with ``size`` and ``shard``, near equal in bytes and with few bytes moved from ``old_shard``.
+def assign_shards(docs: DataFrame, old_shard: Column, size: Column, shards: int, capacity: int | None = None) -> DataFrame:
+    """``docs`` with ``size``, ``old_shard`` and ``shard``, with few bytes moved from ``old_shard``.
 
-    ``docs`` has unique ``doc_id``. Old shards are numbered from 0; a shard
-    beyond the new number is emptied. Sizes are positive. Nothing but the new
-    columns is added, and columns of ``docs`` with these names are replaced.
+    Without ``capacity``, shards become near equal in bytes. With it, documents
+    leave only shards that hold more bytes than that, or that no longer exist;
+    a shard may exceed it by part of a document.
+
+    ``docs`` has ``doc_id``. Old shards are numbered from 0; a shard beyond the
+    new number is emptied. Sizes are positive. Columns of ``docs`` with the
+    names of the new ones are replaced, and all others are left as they are.
     """
     spark = docs.sparkSession
-    named = docs.withColumns({"size": size.cast("long"), "shard": old_shard.cast("int")})
+    new = ("size", "old_shard", "shard")
+    others = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns if name.lower() not in new]
+    # The columns of ``docs`` travel inside one, where their names can't clash with those below.
+    named = docs.select(F.struct(*others).alias("doc"), "doc_id", size.cast("long").alias("size"), old_shard.cast("int").alias("shard"))
     # Larger documents first; documents of one size are told apart by a hash of their id.
     rank = -F.col("size") * TIE_BUCKETS + F.pmod(F.xxhash64("doc_id"), F.lit(TIE_BUCKETS))
     narrow = named.select("doc_id", F.col("shard").alias("old"), "size", rank.alias("rank"))
     total = narrow.agg(F.sum("size")).first()[0] or 0
-    limit = total / shards
-    is_large = F.col("size") > limit * LARGE_SHARE
+    if capacity is not None and capacity * shards < total:
+        raise ValueError(f"{shards} shards of {capacity} bytes can't hold {total} bytes")
+    is_large = F.col("size") > total / shards * LARGE_SHARE
     large = narrow.where(is_large).where("doc_id is not null").select("doc_id", "old", "size").collect()
-    place, loads = place_large([tuple(row) for row in large], shards, limit)
+    place, loads = place_large([tuple(row) for row in large], shards, capacity or total / shards)
 
     ranked = narrow.where(~is_large | F.col("doc_id").isNull()).groupBy("old", "rank").agg(F.sum("size").alias("bytes"))
     supply = [0] * max(shards, 1)
     for row in ranked.groupBy("old").agg(F.sum("bytes").alias("bytes")).collect():
         supply += [0] * (row["old"] + 1 - len(supply))
         supply[row["old"]] = row["bytes"]
-    flow = cheapest_flow(supply, level_room(loads, sum(supply)))
+    room = level_room(loads, sum(supply)) if capacity is None else [max(0, capacity - load) for load in loads]
+    flow = cheapest_flow(supply, room)
     cuts = []
     for old in range(len(supply)):
         at = 0
@@ -142,24 +151,45 @@ def assign_shards(docs: DataFrame, old_shard: Column, size: Column, shards: int)
         runs, (F.col("shard") == F.col("run_old")) & (rank >= F.col("run_from")) & (rank < F.col("run_to")), "left"
     )
     shard = F.coalesce("large_shard", "run_shard", F.pmod("shard", F.lit(shards)))
-    return joined.withColumn("shard", shard).drop("large_id", "large_shard", "run_old", "run_from", "run_to", "run_shard")
+    return joined.select("doc.*", "size", F.col("shard").alias("old_shard"), shard.alias("shard"))
+
 
+def rewrite_shards(assigned: DataFrame, folder: str, stored: str | None = None) -> DataFrame:
+    """Write documents with their ``shard`` into one folder per shard and return them read back with their ``slot``.
 
-def rewrite_shards(assigned: DataFrame, folder: str) -> DataFrame:
-    """Write documents with their ``shard`` into one folder per shard and read them back with their ``slot``.
+    ``stored`` is the folder of an earlier call whose shards are the
+    ``old_shard`` of ``assigned``. Shards that neither gain nor lose a document
+    are then read from there and not written again.
 
     A large shard gets several files. ``slot`` counts a shard's rows from 0, in
     the order of its files and of the rows inside them.
     """
-    spark = assigned.sparkSession
-    sizes = assigned.groupBy("shard").agg(F.sum("size").alias("bytes"))
+    docs = assigned.drop("slot", "old_shard")
+    if stored is None:
+        return _numbered(_write(docs, folder))
+    moved = assigned.where("old_shard != shard").select(F.explode(F.array("old_shard", "shard")).alias("shard"))
+    affected = F.col("shard").isin([row["shard"] for row in moved.distinct().collect()])
+    kept = _read(assigned.sparkSession, docs.schema, stored).where(~affected)
+    return _numbered(_write(docs.where(affected), folder).union(kept))
+
+
+def _write(docs: DataFrame, folder: str) -> DataFrame:
+    sizes = docs.groupBy("shard").agg(F.sum("size").alias("bytes"))
     files = max(1, -(-(sizes.agg(F.max("bytes")).first()[0] or 0) // FILE_BYTES))
     shards = sizes.count() or 1
     part = F.pmod(F.xxhash64("doc_id"), F.lit(files))
-    assigned.repartition(int(shards * files), "shard", part).write.partitionBy("shard").parquet(folder)
-    schema = StructType([*assigned.drop("shard").schema, StructField("shard", IntegerType())])
-    written = spark.read.schema(schema).parquet(folder).select("*", F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.row_index").alias("row_index"))
+    docs.repartition(int(shards * files), "shard", part).write.partitionBy("shard").parquet(folder)
+    return _read(docs.sparkSession, docs.schema, folder)
+
+
+def _read(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
+    """Rows of all shards in ``doc``, each with its file and its place there."""
+    schema = StructType([*(field for field in schema if field.name != "shard"), StructField("shard", IntegerType())])
+    return spark.read.schema(schema).parquet(folder).select(F.struct("*").alias("doc"), "shard", "_metadata.file_name", "_metadata.row_index")
+
+
+def _numbered(written: DataFrame) -> DataFrame:
     counts = written.groupBy("shard", "file_name").agg(F.count("*").alias("rows"))
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("file_name")) - F.col("rows")
     starts = counts.select("shard", "file_name", before.alias("before"))
-    return written.join(starts, ["shard", "file_name"]).withColumn("slot", F.col("before") + F.col("row_index")).drop("file_name", "row_index", "before")
+    return written.join(starts, ["shard", "file_name"]).select("doc.*", (F.col("before") + F.col("row_index")).alias("slot"))
