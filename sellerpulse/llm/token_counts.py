@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 PRE_TOKEN = re.compile(r" *[^ \n]+|\n| +")
 LINE_BREAK = "<0x0A>"
-KNOWN_PRE_TOKENS = 1_000_000
+# Longer pre-tokens, such as lines of scripts without spaces, rarely return and are not kept, which bounds the memory.
+KNOWN_PRE_TOKENS, KNOWN_LENGTH = 1_000_000, 32
 
 
 def load_pieces(model: bytes) -> sentencepiece.SentencePieceProcessor:
@@ -58,13 +59,16 @@ def count_texts(texts: Iterable[str | None], model: bytes) -> list[int]:
     for text in texts:
         # The vocabulary puts one space before a text and writes spaces as SPACE.
         frequency = Counter(PRE_TOKEN.findall(" " + text.replace(SPACE, " "))) if text else Counter()
-        if new := set(frequency).difference(known):
+        new = list(set(frequency).difference(known))
+        if new:
             if len(known) > KNOWN_PRE_TOKENS:
                 known.clear()
-                new = set(frequency)
-            new = list(new)
+                new = list(frequency)
             known.update(zip(new, count_pieces(pieces, new), strict=True))
         totals.append(sum(map(mul, frequency.values(), map(known.__getitem__, frequency))))
+        for word in new:
+            if len(word) > KNOWN_LENGTH:
+                del known[word]
     return totals
 
 

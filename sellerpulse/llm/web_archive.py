@@ -10,6 +10,7 @@ the committed index belong to the archive, so lost or repeated tasks do no harm.
 
 from __future__ import annotations
 
+import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
@@ -113,7 +114,7 @@ def warc_record(page_id: int | None, url: str | None, digest: str, size: int, fi
 
 
 def parse_record(record: bytes) -> tuple:
-    """The fields of ``RECORDS`` from one record's bytes."""
+    """The fields of ``RECORDS`` from one record's bytes; a payload that doesn't match its digest is an error."""
     head, _, rest = record.partition(b"\r\n\r\n")
     field = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(field["Content-Length"])].partition(b"\r\n\r\n")
@@ -121,6 +122,8 @@ def parse_record(record: bytes) -> tuple:
     page = lambda name: int(field[name][10:-1]) if len(field.get(name, "")) > 11 else None
     kind = field["WARC-Type"]
     digest = field["WARC-Payload-Digest"].removeprefix("sha256:")
+    if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
+        raise ValueError(f"damaged payload in record {field['WARC-Record-ID']}")
     return page("WARC-Record-ID"), kind, digest, size, page("WARC-Refers-To"), field.get("WARC-Target-URI"), payload if kind == "response" else None
 
 
@@ -130,14 +133,16 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored.
     The payload is the HTML in UTF-8; null is empty. Of pages with equal
     payloads of at least ``LEAST_REVISIT_BYTES`` the smallest ``page_id`` holds
-    the payload and the others revisit it.
+    the payload and the others revisit it, those without a ``page_id`` too. Rows
+    that repeat the smallest one all hold the payload, and so do all rows where
+    no page of the group has an id, as there is nothing to refer to.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select(F.col("page_id").cast("long"), "url", F.sha2(payload, 256).alias("digest"), payload.alias("payload"))
     long = F.octet_length("payload") >= LEAST_REVISIT_BYTES
     copies = rows.where(long).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     found = rows.join(copies.drop("n").hint("shuffle_hash"), "digest", "left")
-    first_id = F.when(F.col("page_id") != F.col("first_id"), F.col("first_id"))
+    first_id = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
     found = found.select("page_id", "url", "digest", F.octet_length("payload").cast("long").alias("size"), first_id.alias("first_id"), F.when(first_id.isNull(), F.col("payload")).alias("payload"))
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     system, inner = fs.FileSystem.from_uri(folder)

@@ -74,3 +74,9 @@ def test_segmentations_come_up_with_their_own_probability(model):
     for pieces, weight in chance.items():
         share = weight / total
         assert abs(seen[pieces] / draws - share) < 5 * np.sqrt(share / draws) + 1e-4
+
+
+def test_long_pre_tokens_are_counted_but_not_kept(model, library):
+    texts = ["漢字" * n + " ab" for n in range(1, 60)] * 2
+    assert token_counts.count_texts(texts, model) == [len(library.encode(text)) for text in texts]
+    assert max(map(len, token_counts._vocabulary(model)[1])) <= token_counts.KNOWN_LENGTH
