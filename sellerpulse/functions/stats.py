@@ -2,8 +2,9 @@
 
 Both helpers first collapse equal values into (value, count) pairs with a
 partial aggregate, so a hot group costs one row per distinct value rather than
-one row per input row, and then order those pairs with range partitioning, so
-even a group with very many distinct values is spread over many tasks.
+one row per input row. Medians are then selected from counts by leading digits,
+and scores are split into value ranges, so even a group with very many distinct
+values is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -14,46 +15,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerpulse import session
-from sellerpulse.functions.ranking import with_running_total
+
+# Medians of 64-bit numbers are selected in three digits of this many bits.
+DIGITS, DIGIT_BITS = 3, 22
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: Column, name: str = "median") -> DataFrame:
-    """Per group of ``keys``, the exact median of the non-null ``value``.
+    """Per group of ``keys``, the exact median of the non-null whole number ``value``.
 
     For an even count it is the mean of the two middle values (1, 2, 3, 10 give
-    2.5). ``value`` should be integer-valued (cents) so the mean of two middles
-    is exact in a double. Groups with no non-null value get no row.
+    2.5). Groups with no non-null value get no row; null keys form groups too.
+
+    The middle values are selected digit by digit: values are counted, then
+    counted by ever fewer leading digits. Starting from the first digit, the
+    counts tell which digit holds the middle row, and only values that begin with
+    the digits found so far are looked at next. No step orders more rows than a digit has values.
     """
     keys = list(keys)
-    hist = (
-        df.select(*keys, value.alias("__v"))
-        .where(F.col("__v").isNotNull())
-        .groupBy(*keys, "__v")
-        .agg(F.count(F.lit(1)).alias("__c"))
-    )
-    # Running count over (keys, value) across all groups, then each group's own start.
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("__v").asc()]
-    running = with_running_total(hist, order, "__c", "__run")
-    # From the ranges as written, so the input is read once.
-    sizes = running.groupBy(*keys).agg(F.sum("__c").alias("__n"))
-    # One row per group (a category domain); the start of each group is a prefix sum over them.
-    group_order = [F.col(k).asc_nulls_first() for k in keys]
-    starts = sizes.withColumn(
-        "__start",
-        F.coalesce(F.sum("__n").over(Window.orderBy(*group_order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    ranked = running.join(starts, keys, "inner").withColumn("__cum", F.col("__run") - F.col("__start"))
-    lo_rank = F.floor((F.col("__n") + 1) / 2)
-    hi_rank = F.floor(F.col("__n") / 2) + 1
-    return ranked.groupBy(*keys).agg(
-        (
-            (
-                F.min(F.when(F.col("__cum") >= lo_rank, F.col("__v")))
-                + F.min(F.when(F.col("__cum") >= hi_rank, F.col("__v")))
-            ).cast("double")
-            / 2.0
-        ).alias(name)
-    )
+    group = F.struct(*keys)
+    counts = [
+        df.select(group.alias("__group"), value.cast("long").alias("__value"))
+        .where(F.col("__value").isNotNull())
+        .groupBy("__group", "__value")
+        .agg(F.count(F.lit(1)).alias("__rows"))
+    ]
+    for _ in range(DIGITS - 1):
+        leading = F.shiftright("__value", DIGIT_BITS).alias("__value")
+        counts.append(counts[-1].groupBy("__group", leading).agg(F.sum("__rows").alias("__rows")))
+
+    n = F.sum("__rows")
+    middles = F.array(F.floor((n + 1) / 2), F.floor(n / 2) + 1)
+    wanted = counts[-1].groupBy("__group").agg(middles.alias("__middles")).select("__group", F.posexplode("__middles").alias("__side", "__place"))
+    by_value = Window.partitionBy("__group", "__side").orderBy("__value").rowsBetween(Window.unboundedPreceding, 0)
+    found = ["__group"]
+    for level in reversed(counts):
+        if len(found) == 2:
+            level = level.withColumn("__found", F.shiftright("__value", DIGIT_BITS))
+        up_to = level.join(wanted, found).withColumn("__up_to", F.sum("__rows").over(by_value))
+        before = F.col("__up_to") - F.col("__rows")
+        wanted = up_to.where((before < F.col("__place")) & (F.col("__place") <= F.col("__up_to"))).select(
+            "__group", "__side", (F.col("__place") - before).alias("__place"), F.col("__value").alias("__found")
+        )
+        found = ["__group", "__found"]
+    median = wanted.groupBy("__group").agg((F.sum("__found").cast("double") / 2.0).alias("__median"))
+    return median.select(*[F.col("__group")[k].alias(k) for k in keys], F.col("__median").alias(name))
 
 
 def exact_auc(df: DataFrame, label: str, score: str, buckets: int = 64) -> DataFrame:

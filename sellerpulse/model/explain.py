@@ -16,7 +16,6 @@ import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -86,18 +85,24 @@ def prior_log_odds(fitted: FittedModel) -> float:
     return math.log(p / (1 - p))
 
 
-@lru_cache(maxsize=None)
-def _subset_weights(features: int) -> np.ndarray:
-    """Matrix from the payoffs of all subsets of a few features (as bit masks) to the features' Shapley values."""
-    weights = np.zeros((1 << features, features))
-    for subset in range(1 << features):
-        size = subset.bit_count()
-        for i in range(features):
-            if subset >> i & 1:
-                weights[subset, i] = 1 / (features * math.comb(features - 1, size - 1))
-            else:
-                weights[subset, i] = -1 / (features * math.comb(features - 1, size))
-    return weights
+def _leaf_shares(passes: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Shapley values of a leaf worth 1, for rows that pass (True) or fail its features.
+
+    A set of known features pays 1 or 0 for each feature in it and ``share`` for each
+    other one. A feature's Shapley value is its own difference times the mean payoff of
+    the others when each is known with probability p, over all p from 0 to 1. That
+    payoff is a polynomial in p, so a few Gauss points give its mean exactly, and the
+    work grows with the square of the path's length.
+    """
+    points, weights = np.polynomial.legendre.leggauss((len(share) + 1) // 2)
+    mean = np.zeros(passes.shape)
+    for p, weight in zip((points + 1) / 2, weights / 2):
+        paid = passes * p + share * (1 - p)
+        others = np.ones(passes.shape)
+        others[:, 1:] = np.cumprod(paid[:, :-1], axis=1)
+        others[:, :-1] *= np.cumprod(paid[:, :0:-1], axis=1)[:, ::-1]
+        mean += weight * others
+    return (passes - share) * mean
 
 
 def _leaf_paths(tree: Tree) -> Iterator[tuple[int, dict[int, tuple[float, float, float]]]]:
@@ -120,9 +125,9 @@ def tree_shap(tree: Tree, rows: np.ndarray, phi: np.ndarray, scale: float = 1.0)
 
     A leaf pays its value times, for each feature on its path, whether the row
     passes (feature known) or the share of the cover that does (unknown). The
-    Shapley values of that small game depend only on which features pass, so they
-    are tabled once per leaf and looked up for all rows. The table grows with two
-    to the power of twice the depth: this is made for shallow trees.
+    Shapley values of that small game depend only on which features pass. On short
+    paths they are tabled for every case and looked up; where a path has more cases
+    than there are rows, each row is worked out by itself.
     """
     for leaf, asked in _leaf_paths(tree):
         if not asked or tree.value[leaf] == 0:
@@ -130,12 +135,14 @@ def tree_shap(tree: Tree, rows: np.ndarray, phi: np.ndarray, scale: float = 1.0)
         count = len(asked)
         features = np.array(list(asked))
         above, up_to, share = np.array(list(asked.values())).T
-        bits = np.arange(1 << count)[:, None] >> np.arange(count) & 1
-        payoff = np.where(bits[None, :, :] == 1, bits[:, None, :], share).prod(axis=2)
-        table = scale * tree.value[leaf] * (payoff @ _subset_weights(count))
         values = rows[:, features]
-        passing = ((values > above) & (values <= up_to)) @ (1 << np.arange(count))
-        phi[:, features] += table[passing]
+        passes = (values > above) & (values <= up_to)
+        if 1 << count <= len(rows):
+            cases = np.arange(1 << count)[:, None] >> np.arange(count) & 1
+            shares = _leaf_shares(cases, share)[passes @ (1 << np.arange(count))]
+        else:
+            shares = _leaf_shares(passes, share)
+        phi[:, features] += scale * tree.value[leaf] * shares
 
 
 def tree_predictions(tree: Tree, rows: np.ndarray) -> np.ndarray:

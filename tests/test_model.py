@@ -178,6 +178,54 @@ def test_tree_shap_repeated_feature_on_path():
         assert values[1] == 0.0
 
 
+def _full_tree(depth: int, features: int, seed: int) -> explain.Tree:
+    rng = np.random.default_rng(seed)
+    inner, size = 2**depth - 1, 2 ** (depth + 1) - 1
+    nodes = np.arange(size)
+    cover = np.ones(size)
+    cover[inner:] = rng.integers(1, 9, size - inner)
+    for node in range(inner - 1, -1, -1):
+        cover[node] = cover[2 * node + 1] + cover[2 * node + 2]
+    return explain.Tree(
+        left=np.where(nodes < inner, 2 * nodes + 1, -1),
+        right=np.where(nodes < inner, 2 * nodes + 2, -1),
+        feature=rng.integers(0, features, size),
+        threshold=rng.random(size),
+        value=rng.normal(size=size),
+        cover=cover,
+    )
+
+
+def test_tree_shap_of_a_tree_of_depth_twelve():
+    tree, rows = _full_tree(12, 4, seed=5), np.random.default_rng(6).random((3, 4))
+    phi = np.zeros(rows.shape)
+    explain.tree_shap(tree, rows, phi)
+    for x, values in zip(rows, phi):
+        assert np.allclose(values, explain.brute_force_shap(tree, x, 4), atol=1e-10)
+
+
+@pytest.mark.parametrize("copies", [1, 5000])
+def test_tree_shap_of_a_path_with_many_features(copies):
+    """Each of eleven splits asks for another feature; few rows and many take different ways to the same values."""
+    depth = 11
+    inner = np.arange(depth)
+    leaves = np.full(depth + 1, -1)
+    rng = np.random.default_rng(7)
+    tree = explain.Tree(
+        left=np.concatenate([depth + inner, leaves]),
+        right=np.concatenate([np.append(inner[1:], 2 * depth), leaves]),
+        feature=np.concatenate([inner, leaves]),
+        threshold=np.full(2 * depth + 1, 0.4),
+        value=rng.normal(size=2 * depth + 1),
+        cover=np.concatenate([2.0 * (depth - inner) + 1, np.full(depth, 2.0), [1.0]]),
+    )
+    x = rng.random(depth)
+    x[:8] = 0.9
+    phi = np.zeros((copies, depth))
+    explain.tree_shap(tree, np.tile(x, (copies, 1)), phi)
+    assert np.allclose(phi, explain.brute_force_shap(tree, x, depth), atol=1e-12)
+
+
 def test_shap_of_fitted_model_adds_up(spark):
     train = _cohort(spark, 20, 40, dims=4)
     fitted = training.fit_churn_model(train, training.GBTSettings(rounds=8))

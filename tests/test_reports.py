@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import statistics
 from decimal import Decimal
 
 import pytest
 from conftest import duck
 from helpers import assert_same, rows_of
+from pyspark.sql import functions as F
 
 from sellerpulse import jobs
+from sellerpulse.functions.stats import exact_median
 from sellerpulse.operators import reports as Q
 from sellerpulse.sources import schemas
 from sellerpulse.sources.tables import load_tables
@@ -114,6 +118,24 @@ def test_median_interpolates_and_gap_is_ratio_of_means(spark):
     assert out["B"].price_gap_pct == -8.18
 
 
+def test_medians_of_whole_numbers_of_any_size(spark):
+    """Negative, huge, repeated and missing values, a null group and a group without values."""
+    rng = random.Random(3)
+    groups = {
+        "one": [7],
+        "even": [1, 2, 3, 10],
+        "signs": [-(2**40), -1, 0, 1, 2**40],
+        "hot": [5] * 900 + [70_000] * 901,
+        "wide": [rng.randrange(-(2**50), 2**50) for _ in range(400)],
+        None: [3, 9],
+    }
+    rows = [(k, v) for k, values in groups.items() for v in [*values, None]] + [("nothing", None)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    got = {r.k: r.m for r in exact_median(df, ["k"], F.col("v"), "m").collect()}
+    assert got == {k: statistics.median(values) for k, values in groups.items()}
+    assert exact_median(df.limit(0), ["k"], F.col("v")).count() == 0
+
+
 def test_catalogue_shares_keep_equal_prices_in_denominator(spark):
     sellers = _sellers(spark, ["S", "T"])
     listings = _listings(spark, [("S", "A", "2.00", "1.00"), ("S", "A", "1.00", "2.00"), ("S", "A", "1.00", "1.00")])
