@@ -369,6 +369,12 @@ def dashboard_tables_refresh(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def portfolio_selection_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and sums by category and risk tier, from which the portfolio views of any selection are answered."""
+    path = session.fresh_dir(spark, "portfolio_selection_cube")
+    return P_dashboard.stored_cube(spark, _t(spark, base), scores_enriched(spark, base), path)
+
+
 def churn_model_run(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return P_churn.churn_model_run(spark, t, churn_run(spark, base), SF.stream_dir(spark, "churn_model_run", base))

@@ -65,7 +65,12 @@ def portfolio_kpis(selected: DataFrame) -> DataFrame:
         F.count_if(high).cast("long").alias("high_sellers"),
         _double_sum(F.when(high, F.col("gmv_30d"))).alias("high_gmv_30d"),
     )
-    return agg.withColumn(
+    return with_high_share(agg)
+
+
+def with_high_share(kpis: DataFrame) -> DataFrame:
+    """Add the percent of the total GMV that High-tier sellers hold; 0 without any GMV."""
+    return kpis.withColumn(
         "high_gmv_pct",
         F.when(
             F.col("gmv_30d_total") != 0, F.lit(100.0) * F.col("high_gmv_30d") / F.col("gmv_30d_total")
@@ -89,6 +94,11 @@ def tier_distribution(selected: DataFrame) -> DataFrame:
         F.count_if(tier == LOW).alias("l"),
         F.count(F.lit(1)).alias("n"),
     )
+    return tier_rows(agg)
+
+
+def tier_rows(counts: DataFrame) -> DataFrame:
+    """One row per tier from a single row with the High, Medium, Low and total counts ``h, m, l, n``."""
     cells = F.array(
         *[
             F.struct(F.lit(name).alias("risk_tier"), F.col(col).alias("sellers"), F.lit(order).alias("tier_order"))
@@ -96,7 +106,7 @@ def tier_distribution(selected: DataFrame) -> DataFrame:
         ]
     )
     n = F.col("n")
-    return agg.select(n, F.explode(cells).alias("c")).select(
+    return counts.select(n, F.explode(cells).alias("c")).select(
         F.col("c.risk_tier").alias("risk_tier"),
         F.col("c.sellers").cast("long").alias("sellers"),
         F.when(n > 0, F.lit(100.0) * F.col("c.sellers").cast("double") / n.cast("double"))
@@ -146,11 +156,16 @@ def revenue_at_risk_by_category(selected: DataFrame) -> DataFrame:
         _double_sum(F.col("gmv_30d")).alias("total"),
         _double_sum(F.when(F.col("risk_tier") == HIGH, F.col("gmv_30d"))).alias("at_risk"),
     )
+    return risk_series(agg)
+
+
+def risk_series(per_category: DataFrame) -> DataFrame:
+    """The columns ``total`` and ``at_risk`` of each category as two labelled rows."""
     series = F.array(
         F.struct(F.lit(TOTAL_SERIES).alias("series"), F.col("total").alias("gmv")),
         F.struct(F.lit(AT_RISK_SERIES).alias("series"), F.col("at_risk").alias("gmv")),
     )
-    return agg.select("category", F.explode(series).alias("s")).select(
+    return per_category.select("category", F.explode(series).alias("s")).select(
         "category", F.col("s.series").alias("series"), F.col("s.gmv").alias("gmv")
     )
 
@@ -160,8 +175,13 @@ def gmv_by_account_tier(selected: DataFrame) -> DataFrame:
     agg = selected.agg(
         *[_double_sum(F.when(F.col("account_tier") == t, F.col("gmv_30d"))).alias(t) for t in ACCOUNT_TIERS]
     )
+    return account_tier_rows(agg)
+
+
+def account_tier_rows(sums: DataFrame) -> DataFrame:
+    """One row per account tier from a single row with a column for each."""
     rows = F.array(*[F.struct(F.lit(t).alias("account_tier"), F.col(t).alias("gmv_30d")) for t in ACCOUNT_TIERS])
-    return agg.select(F.explode(rows).alias("r")).select(
+    return sums.select(F.explode(rows).alias("r")).select(
         F.col("r.account_tier").alias("account_tier"), F.col("r.gmv_30d").alias("gmv_30d")
     )
 
@@ -188,6 +208,17 @@ def top_sellers_at_risk(selected: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def reasons_per_seller(returns: DataFrame) -> DataFrame:
+    """Lifetime returns per seller and normalised reason: ``seller_id, return_reason, n``."""
+    return (
+        distinct_returns(returns, "seller_id", "return_reason")
+        .select("seller_id", normalised_reason().alias("return_reason"))
+        .where(F.col("return_reason").isNotNull() & F.col("seller_id").isNotNull())
+        .groupBy("seller_id", "return_reason")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def return_reason_mix(returns: DataFrame, selected: DataFrame) -> DataFrame:
     """Lifetime count and percent share of each normalised reason among the selected sellers' returns.
 
@@ -195,18 +226,17 @@ def return_reason_mix(returns: DataFrame, selected: DataFrame) -> DataFrame:
     selection, so the join carries one row per seller and reason rather than
     every return of a large seller.
     """
-    per_seller = (
-        distinct_returns(returns, "seller_id", "return_reason")
-        .select("seller_id", normalised_reason().alias("return_reason"))
-        .where(F.col("return_reason").isNotNull() & F.col("seller_id").isNotNull())
-        .groupBy("seller_id", "return_reason")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     counts = (
-        per_seller.join(selected.select("seller_id"), "seller_id", "left_semi")
+        reasons_per_seller(returns)
+        .join(selected.select("seller_id"), "seller_id", "left_semi")
         .groupBy("return_reason")
         .agg(F.sum("n").cast("long").alias("returns"))
     )
+    return with_reason_share(counts)
+
+
+def with_reason_share(counts: DataFrame) -> DataFrame:
+    """Add each reason's percent of all ``returns``."""
     # One row per reason: a small domain, so a global total over it is cheap.
     total = F.sum("returns").over(Window.partitionBy())
     return counts.withColumn("share_pct", F.lit(100.0) * F.col("returns").cast("double") / total.cast("double"))
@@ -223,10 +253,15 @@ def category_return_rate(return_rates: DataFrame, selected: DataFrame) -> DataFr
         F.sum("total_orders").cast("long").alias("orders"),
         F.sum("total_returns").cast("long").alias("returns"),
     )
+    return pooled_rates(per_cat)
+
+
+def pooled_rates(per_category: DataFrame) -> DataFrame:
+    """Add the return rate to ``category, orders, returns``; no rows where nothing was ordered at all."""
     # One row per category: bounded, so the overall total is a cheap window.
     all_orders = F.sum("orders").over(Window.partitionBy())
     return (
-        per_cat.withColumn("__all", all_orders)
+        per_category.withColumn("__all", all_orders)
         .where(F.col("__all") > 0)
         .select(
             "category",

@@ -1,15 +1,16 @@
-"""Refresh of every table behind the seller-risk dashboard for one selection.
+"""Refresh of every table behind the seller-risk dashboard, for any selection.
 
-The views are computed from a score table, the per-seller reports and the raw
-return feed, and each is written to its own folder with overwrite. The
-returned manifest counts the rows read back from each written view. The
-pricing views ignore the tier selection, and the monthly, return-mix and
-return-rate views cover data after the scoring cutoff, as in the dashboard.
+A refresh stores what all selections share: the scores with account tiers, the
+cube of additive figures and the category prices. The order feed is deduplicated
+once for it. The views of a selection are answered from these small tables, so
+another selection needs no second refresh. All tables of a refresh are published
+together; until then readers keep the previous ones. The pricing views ignore the
+tier selection, and the monthly, return-mix and return-rate views cover data after
+the scoring cutoff, as in the dashboard.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,39 +19,52 @@ from pyspark.sql import functions as F
 from sellerpulse import session
 from sellerpulse.operators import portfolio as D
 from sellerpulse.operators import reports as Q
+from sellerpulse.operators import selection_cube as C
+from sellerpulse.operators.cleaning import distinct_orders
+from sellerpulse.plans import versions
 from sellerpulse.sources.tables import SellerTables
 
+SCORES, CUBE, PRICING = "scores", "selection_cube", "pricing"
+
+
+def _store(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def stored_cube(spark: SparkSession, tables: SellerTables, enriched: DataFrame, path: str) -> DataFrame:
+    """Write the selection cube of the scored sellers to ``path`` and return it read back."""
+    unique = _store(distinct_orders(tables.orders, "seller_id", "order_date", "gmv"), session.fresh_dir(spark, "dashboard-orders"))
+    trend = Q.seller_monthly_trend(unique, orders_unique=True)
+    rates = Q.seller_return_rates(tables.sellers, unique, tables.returns, orders_unique=True)
+    return _store(C.selection_cube(enriched, trend, rates, tables.returns), path)
+
 
 def dashboard_views(
-    tables: SellerTables,
-    scores: DataFrame,
-    categories: Sequence[str] = (),
-    tiers: Sequence[str] = (),
+    enriched: DataFrame, cube: DataFrame, pricing: DataFrame, categories: Sequence[str] = (), tiers: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
     """Every dashboard table for the selection, by name."""
-    selected = D.portfolio_filter(D.scores_enriched(scores, tables.sellers), categories, tiers)
-    pricing = D.pricing_with_competitor_median(tables.listings)
+    selected = D.portfolio_filter(enriched, categories, tiers)
     return {
-        "filter_options": D.filter_options(scores),
-        "portfolio_kpis": D.portfolio_kpis(selected),
+        **C.views_of_selection(cube, categories, tiers),
+        "filter_options": D.filter_options(enriched),
         "risk_map": D.risk_map(selected),
-        "tier_distribution": D.tier_distribution(selected),
-        "probability_histogram": D.probability_histogram(selected),
-        "action_workload": D.action_workload(selected),
-        "monthly_gmv_by_category": D.monthly_gmv_by_category(Q.seller_monthly_trend(tables.orders), selected),
-        "revenue_at_risk_by_category": D.revenue_at_risk_by_category(selected),
-        "gmv_by_account_tier": D.gmv_by_account_tier(selected),
         "top_sellers_at_risk": D.top_sellers_at_risk(selected),
-        "return_reason_mix": D.return_reason_mix(tables.returns, selected),
-        "category_return_rate": D.category_return_rate(
-            Q.seller_return_rates(tables.sellers, tables.orders, tables.returns), selected
-        ),
         "price_comparison": D.price_comparison(pricing, categories),
         "price_gap_direction": D.price_gap_direction(pricing, categories),
         "watchlist": D.watchlist(selected),
     }
 
 
+def views_for(
+    spark: SparkSession, out_dir: str, categories: Sequence[str] = (), tiers: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """The dashboard tables for another selection, from what the last refresh stored."""
+    stored = versions.published(spark, out_dir)
+    shared = [spark.read.parquet(f"{stored}/{name}") for name in (SCORES, CUBE, PRICING)]
+    return dashboard_views(*shared, categories, tiers)
+
+
 def dashboard_tables_refresh(
     spark: SparkSession,
     tables: SellerTables,
@@ -59,20 +73,16 @@ def dashboard_tables_refresh(
     categories: Sequence[str] = (),
     tiers: Sequence[str] = (),
 ) -> DataFrame:
-    """Write each view under ``out_dir/<view>``; return ``view, rows`` for what was written."""
-    # All views read the scores; written once, they are not computed again for each.
-    stored = session.fresh_dir(spark, "dashboard-scores")
-    scores.write.parquet(stored)
-    scores = spark.read.parquet(stored)
+    """Write and publish each view under ``out_dir``; return ``view, rows`` for what was written."""
+    place = versions.new_version(out_dir)
+    enriched = _store(D.scores_enriched(scores, tables.sellers), f"{place}/{SCORES}")
+    cube = stored_cube(spark, tables, enriched, f"{place}/{CUBE}")
+    pricing = _store(D.pricing_with_competitor_median(tables.listings), f"{place}/{PRICING}")
     parts = []
-    for name, df in dashboard_views(tables, scores, categories, tiers).items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        parts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
-                F.lit(name).alias("view"), "rows"
-            )
-        )
+    for name, view in dashboard_views(enriched, cube, pricing, categories, tiers).items():
+        written = _store(view, f"{place}/{name}")
+        parts.append(written.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("view"), "rows"))
+    versions.publish(spark, out_dir, place)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -105,9 +115,10 @@ def refresh_on_scores(spark: SparkSession, tables: SellerTables, scores: DataFra
     """Refresh all views from a stored score table and return the figures about sellers in one long table."""
     dashboard_tables_refresh(spark, tables, scores, out_dir)
     figures = _figures("model_risk_scores", scores, "seller_id", "risk_tier", "churn_probability")
-    headline = spark.read.parquet(os.path.join(out_dir, "portfolio_kpis"))
+    stored = versions.published(spark, out_dir)
+    headline = spark.read.parquet(f"{stored}/portfolio_kpis")
     headline = headline.select(*[F.col(c).cast("double") for c in headline.columns]).unpivot([], headline.columns, "item", "value")
     figures = figures.union(_figures("portfolio_kpis", headline, "item", "value"))
     for name, columns in FIGURES.items():
-        figures = figures.union(_figures(name, spark.read.parquet(os.path.join(out_dir, name)), *columns))
+        figures = figures.union(_figures(name, spark.read.parquet(f"{stored}/{name}"), *columns))
     return figures

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from sellerpulse import jobs
 from sellerpulse.functions.ranking import with_position
-from sellerpulse.plans import csv_export, ingest, report_stage, upsert
+from sellerpulse.operators import portfolio as D
+from sellerpulse.operators import reports as Q
+from sellerpulse.operators import scoring as R
+from sellerpulse.plans import csv_export, dashboard, ingest, report_stage, upsert, versions
 from sellerpulse.sources import schemas
 from sellerpulse.sources.tables import load_tables
 from sellerpulse.streaming import jobs as SJ
@@ -137,23 +140,41 @@ def test_streams_survive_restarts_and_batch_sizes(spark, odd, scratch):
         assert rows_of(resumed) == rows_of(whole), key
 
 
-def test_dashboard_refresh_writes_every_view(spark, sf01, scratch):
-    from sellerpulse.operators import scoring
-    from sellerpulse.plans import dashboard
-
-    t = load_tables(spark, sf01)
-    scores = scoring.stand_in_scores(t.sellers, t.orders, t.returns, t.listings)
-    manifest = {
-        r.view: r.rows
-        for r in dashboard.dashboard_tables_refresh(spark, t, scores, scratch, ["Footwear"], ["High", "Medium"]).collect()
+def _direct_views(t, scores, categories, tiers):
+    """The additive views computed from sellers and feeds for one selection."""
+    chosen = D.portfolio_filter(D.scores_enriched(scores, t.sellers), categories, tiers)
+    return {
+        "portfolio_kpis": D.portfolio_kpis(chosen),
+        "tier_distribution": D.tier_distribution(chosen),
+        "probability_histogram": D.probability_histogram(chosen),
+        "action_workload": D.action_workload(chosen),
+        "monthly_gmv_by_category": D.monthly_gmv_by_category(Q.seller_monthly_trend(t.orders), chosen),
+        "revenue_at_risk_by_category": D.revenue_at_risk_by_category(chosen),
+        "gmv_by_account_tier": D.gmv_by_account_tier(chosen),
+        "return_reason_mix": D.return_reason_mix(t.returns, chosen),
+        "category_return_rate": D.category_return_rate(Q.seller_return_rates(t.sellers, t.orders, t.returns), chosen),
     }
-    views = dashboard.dashboard_views(t, scores, ["Footwear"], ["High", "Medium"])
-    assert set(manifest) == set(views)
-    for name, df in views.items():
-        assert manifest[name] == df.count(), name
-        assert rows_of(spark.read.parquet(os.path.join(scratch, name))) == rows_of(df), name
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_dashboard_answers_every_selection_from_one_refresh(spark, request, scratch, which):
+    t = load_tables(spark, request.getfixturevalue(which))
+    path = f"{scratch}/scores-of-the-test"
+    R.stand_in_scores(t.sellers, t.orders, t.returns, t.listings).write.parquet(path)
+    scores = spark.read.parquet(path)
+    chosen = ["Footwear"], ["High", "Medium"]
+    manifest = {r.view: r.rows for r in dashboard.dashboard_tables_refresh(spark, t, scores, scratch, *chosen).collect()}
+    assert set(manifest) == set(dashboard.views_for(spark, scratch))
+    stored = versions.published(spark, scratch)
+    for name, rows in manifest.items():
+        assert spark.read.parquet(f"{stored}/{name}").count() == rows, name
     # The pricing views ignore the tier selection and keep only the chosen category.
-    assert {r.category for r in spark.read.parquet(os.path.join(scratch, "price_comparison")).collect()} == {"Footwear"}
+    assert {r.category for r in spark.read.parquet(f"{stored}/price_comparison").collect()} <= {"Footwear"}
+    for selection in [chosen, ([], []), (["Footwear", "Kidswear"], []), ([], ["Low"]), (["no such category"], [])]:
+        answers = dashboard.views_for(spark, scratch, *selection)
+        for name, direct in _direct_views(t, scores, *selection).items():
+            assert answers[name].dtypes == direct.dtypes, name
+            assert rows_of(answers[name]) == rows_of(direct), (name, selection)
 
 
 def test_upsert_keeps_rows_that_a_day_delivers_later(spark, sf001, scratch):
