@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import threading
 import uuid
 import zipfile
 
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 SHIPPED = "sellerpulse_package.zip"
+_shipping = threading.Lock()
 
 # Settings every job relies on: UTC dates, adaptive execution with skew handling.
 DEFAULT_CONF = {
@@ -68,16 +70,20 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors once per application, so their Python workers can import it."""
-    context = spark.sparkContext
-    if any(os.path.basename(path) == SHIPPED for path in context._python_includes):
-        return
-    root = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="sellerpulse-code-"), SHIPPED)
-    with zipfile.ZipFile(archive, "w") as out:
-        for folder, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py"):
-                    path = os.path.join(folder, name)
-                    out.write(path, os.path.relpath(path, os.path.dirname(root)))
-    context.addPyFile(archive)
+    """Send this package to the executors once per application, so their Python workers can import it.
+
+    Jobs that start at the same time in several threads wait for the first to have sent it.
+    """
+    with _shipping:
+        context = spark.sparkContext
+        if any(os.path.basename(path) == SHIPPED for path in context._python_includes):
+            return
+        root = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="sellerpulse-code-"), SHIPPED)
+        with zipfile.ZipFile(archive, "w") as out:
+            for folder, _, files in os.walk(root):
+                for name in files:
+                    if name.endswith(".py"):
+                        path = os.path.join(folder, name)
+                        out.write(path, os.path.relpath(path, os.path.dirname(root)))
+        context.addPyFile(archive)
