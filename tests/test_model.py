@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from decimal import Decimal
 
 import numpy as np
@@ -281,6 +282,19 @@ def test_splits_are_the_best_of_all(spark):
     assert math.isclose(max(splits.values()), worth(x[:, root[2]] < root[3]) + worth(x[:, root[2]] >= root[3]))
 
 
+def test_a_fit_takes_few_bytes_per_value():
+    draw = np.random.default_rng(3)
+    x = draw.random((20_000, 60))
+    y = (x[:, 0] + draw.random(len(x)) > 1).astype(float)
+    tracemalloc.start()
+    try:
+        boosting.fit_trees(x, y, training.GBTSettings(rounds=2))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 8 * x.size
+
+
 def test_auc_hand_case_and_brute_force(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9)], "label int, churn_probability double")
     assert exact_auc(df, "label", "churn_probability").first().auc == 0.875
