@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerpulse.operators.cleaning import normalised_reason
+from sellerpulse.operators.cleaning import normalised_reason, tasks_for
 from sellerpulse.sources.tables import SellerTables
 
 TABLE_ORDER = ["sellers", "seller_orders", "order_returns", "product_listings"]
@@ -23,7 +23,7 @@ TABLE_ORDER = ["sellers", "seller_orders", "order_returns", "product_listings"]
 
 def _one_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row per key. Repeated deliveries are exact copies, so a distinct over all columns suffices."""
-    return df.repartition(key).distinct()
+    return df.repartition(tasks_for(df), key).distinct()
 
 
 def _first_rule(rules: list[tuple[str, Column]]) -> Column:
