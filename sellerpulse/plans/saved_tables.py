@@ -23,7 +23,8 @@ from sellerpulse.plans import versions
 from sellerpulse.sources.tables import SellerTables
 
 DATABASE = "marketplace"
-ROWS_PER_BUCKET = 5_000_000
+# One task writes a bucket and holds its rows while it drops repeats.
+ROWS_PER_BUCKET = 500_000
 LEAST_BUCKETS = 8
 
 
