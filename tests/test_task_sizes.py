@@ -54,3 +54,12 @@ def test_out_of_fold_rows_are_joined_without_broadcasts(spark):
     folds = cohort.select("seller_id", F.lit(0).alias("fold"))
     found = training.out_of_fold_predictions(cohort, folds, {0: training.FittedModel(None, prior=1.0)})
     assert found.count() == 50 and "Broadcast" not in _plan(found)
+
+
+def test_compressed_csv_reads_back(spark, scratch):
+    rows = _feed(spark, "order_id").withColumn("day", F.lit("d"))
+    csv_files.write_csv(rows, scratch, file_by="day", compression="gzip")
+    read = csv_files.read_csv(spark, scratch, rows.drop("day").schema)
+    files = [r[0] for r in csv_files.csv_reader(spark).csv(scratch).select("_metadata.file_path").distinct().collect()]
+    assert rows.drop("day").exceptAll(read).isEmpty() and read.count() == 20_000
+    assert len(files) == 1 and files[0].endswith(".csv.gz")
