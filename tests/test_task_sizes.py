@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from sellerpulse.model import sampling, training
-from sellerpulse.operators import cleaning
+from sellerpulse.operators import cleaning, reports
 from sellerpulse.plans import ingest, saved_tables
 from sellerpulse.sources import csv_files
 
@@ -56,6 +56,17 @@ def test_out_of_fold_rows_are_joined_without_broadcasts(spark):
     assert found.count() == 50 and "Broadcast" not in _plan(found)
 
 
+def test_returned_orders_are_joined_without_broadcasts(spark):
+    sellers = spark.createDataFrame([("s", "Shop", "Footwear")], "seller_id string, seller_name string, category string")
+    orders = _feed(spark, "order_id")
+    returns = orders.where("order_id < 'k2'").select(F.col("order_id").alias("return_id"), "order_id", F.lit("damaged").alias("return_reason"))
+    for unique in (True, False):
+        found = reports.seller_return_rates(sellers, orders, returns, orders_unique=unique)
+        row = found.first()
+        assert (row.total_orders, row.total_returns, row.damage_returns) == (20_000, returns.count(), returns.count())
+        assert "SortMergeJoin [order_id" in _plan(found)
+
+
 def test_compressed_csv_reads_back(spark, scratch):
     rows = _feed(spark, "order_id").withColumn("day", F.lit("d"))
     csv_files.write_csv(rows, scratch, file_by="day", compression="gzip")
