@@ -295,6 +295,18 @@ def test_a_fit_takes_few_bytes_per_value():
     assert most < 8 * x.size
 
 
+def test_the_sums_of_a_split_node_are_exactly_those_of_its_sides():
+    draw = np.random.default_rng(5)
+    x = draw.random((5_000, 4))
+    y = (x[:, 0] + draw.random(len(x)) > 1).astype(float)
+    nodes = {n[:2]: n for n in boosting.fit_trees(x, y, training.GBTSettings(rounds=5))}
+    split = [n for n in nodes.values() if n[2] is not None]
+    assert len(split) > 20
+    for tree, node, *_ in split:
+        for part in (4, 5):
+            assert nodes[tree, node][part] == nodes[tree, 2 * node][part] + nodes[tree, 2 * node + 1][part]
+
+
 def test_auc_hand_case_and_brute_force(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9)], "label int, churn_probability double")
     assert exact_auc(df, "label", "churn_probability").first().auc == 0.875
