@@ -307,6 +307,21 @@ def test_the_sums_of_a_split_node_are_exactly_those_of_its_sides():
             assert nodes[tree, node][part] == nodes[tree, 2 * node][part] + nodes[tree, 2 * node + 1][part]
 
 
+def test_current_sellers_are_scored_from_one_pass_over_the_orders(spark, sf001, scratch, monkeypatch):
+    import datetime as dt
+    from types import SimpleNamespace
+
+    from sellerpulse.operators import features
+    from sellerpulse.plans.churn_run import score_sellers
+    from sellerpulse.sources.tables import load_tables
+
+    passes, activity = [], features.order_activity
+    monkeypatch.setattr(features, "order_activity", lambda *given: passes.append(given) or activity(*given))
+    run = SimpleNamespace(cohort_model=lambda: training.FittedModel(None, prior=1.0))
+    assert not score_sellers(spark, load_tables(spark, sf001), run, dt.date(2024, 3, 31), scratch).isEmpty()
+    assert len(passes) == 1
+
+
 def test_auc_hand_case_and_brute_force(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9)], "label int, churn_probability double")
     assert exact_auc(df, "label", "churn_probability").first().auc == 0.875
