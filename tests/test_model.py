@@ -307,6 +307,19 @@ def test_the_sums_of_a_split_node_are_exactly_those_of_its_sides():
             assert nodes[tree, node][part] == nodes[tree, 2 * node][part] + nodes[tree, 2 * node + 1][part]
 
 
+def test_score_tables_need_no_second_pass_over_the_feeds(spark, sf001, scratch):
+    from sellerpulse.model.churn import ChurnModelRun
+    from sellerpulse.plans.churn_run import model_scores
+    from sellerpulse.sources.tables import load_tables
+
+    t = load_tables(spark, sf001)
+    run = ChurnModelRun.prepare(spark, t, scratch=scratch)
+    run._folds = {f: training.FittedModel(None, prior=0.5) for f in range(sampling.FOLDS)}
+    scores = model_scores(run, t)
+    assert scores.count() == run.cohort.count()
+    assert not [file for file in scores.inputFiles() if "seller_orders" in file or "order_returns" in file]
+
+
 def test_current_sellers_are_scored_from_one_pass_over_the_orders(spark, sf001, scratch, monkeypatch):
     import datetime as dt
     from types import SimpleNamespace
