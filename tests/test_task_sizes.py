@@ -74,3 +74,11 @@ def test_compressed_csv_reads_back(spark, scratch):
     files = [r[0] for r in csv_files.csv_reader(spark).csv(scratch).select("_metadata.file_path").distinct().collect()]
     assert rows.drop("day").exceptAll(read).isEmpty() and read.count() == 20_000
     assert len(files) == 1 and files[0].endswith(".csv.gz")
+
+
+def test_csv_values_are_made_where_the_files_are_written(spark, scratch):
+    rows = spark.range(2_000).select(F.col("id").cast("decimal(18,2)").alias("price"), (F.col("id") % 3).alias("day"))
+    csv_files.write_csv(rows, scratch, file_by="day", values=[F.concat(F.lit("\\"), F.col("price").cast("int")).alias("price")])
+    read = csv_files.read_csv(spark, scratch, spark.createDataFrame([], "price string").schema)
+    assert {r.price for r in read.collect()} == {f"\\{i}" for i in range(2_000)}
+    assert len(read.inputFiles()) == 3
