@@ -335,6 +335,13 @@ def test_current_sellers_are_scored_from_one_pass_over_the_orders(spark, sf001,
     assert len(passes) == 1
 
 
+def test_a_fit_gets_its_rows_as_columns(spark):
+    rows = _cohort(spark, 40, 60).withColumn("model", F.lit("a"))
+    nodes = boosting.fit_groups(rows, ["model"], training.GBTSettings(rounds=3))
+    assert "FlatMapGroupsInArrow" in nodes._jdf.queryExecution().executedPlan().toString()
+    assert {(r.model, r.tree) for r in nodes.collect()} == {("a", t) for t in range(4)}
+
+
 def test_auc_hand_case_and_brute_force(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9)], "label int, churn_probability double")
     assert exact_auc(df, "label", "churn_probability").first().auc == 0.875
