@@ -295,16 +295,16 @@ def test_a_fit_takes_few_bytes_per_value():
     assert most < 8 * x.size
 
 
-def test_the_sums_of_a_split_node_are_exactly_those_of_its_sides():
+def test_counting_one_side_of_a_split_gives_the_same_trees(monkeypatch):
     draw = np.random.default_rng(5)
     x = draw.random((5_000, 4))
     y = (x[:, 0] + draw.random(len(x)) > 1).astype(float)
-    nodes = {n[:2]: n for n in boosting.fit_trees(x, y, training.GBTSettings(rounds=5))}
-    split = [n for n in nodes.values() if n[2] is not None]
-    assert len(split) > 20
-    for tree, node, *_ in split:
-        for part in (4, 5):
-            assert nodes[tree, node][part] == nodes[tree, 2 * node][part] + nodes[tree, 2 * node + 1][part]
+    whole = boosting.fit_trees(x, y, training.GBTSettings(rounds=5))
+    monkeypatch.setattr(boosting, "MANY_ROWS", 0)
+    halved = boosting.fit_trees(x, y, training.GBTSettings(rounds=5))
+    assert [n[:4] for n in whole] == [n[:4] for n in halved]
+    for one, other in zip(whole[1:], halved[1:], strict=True):
+        assert np.allclose(one[4:6], other[4:6], rtol=0, atol=1e-9)
 
 
 def test_score_tables_need_no_second_pass_over_the_feeds(spark, sf001, scratch):
