@@ -52,6 +52,17 @@ def test_fold_sizes_and_stability(spark):
     assert rows_of(folds) == rows_of(sampling.stratified_folds(cohort.repartition(5)))
 
 
+def test_few_sellers_are_numbered_in_few_ranges(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        folds = sampling.stratified_folds(_cohort(spark, 100, 400))
+        assert len(folds.inputFiles()) <= spark.sparkContext.defaultParallelism
+        assert {r["count"] for r in folds.groupBy("label", "fold").count().collect()} == {20, 80}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_position_matches_global_row_number(spark):
     rng = random.Random(1)
     df = spark.createDataFrame([(f"k{i}", rng.randint(0, 20)) for i in range(500)], "k string, v int")
@@ -342,6 +353,18 @@ def test_a_fit_gets_its_rows_as_columns(spark):
     assert {(r.model, r.tree) for r in nodes.collect()} == {("a", t) for t in range(4)}
 
 
+def test_a_fit_makes_its_training_rows_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(label):
+        made.add(1)
+        return label
+
+    rows = _cohort(spark, 40, 60).withColumn("label", F.udf(counted, "int").asNondeterministic()("label"))
+    assert training.fit_churn_model(rows, training.GBTSettings(rounds=3)).n_rows == 100
+    assert made.value == 100
+
+
 def test_auc_hand_case_and_brute_force(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9)], "label int, churn_probability double")
     assert exact_auc(df, "label", "churn_probability").first().auc == 0.875
